@@ -1,0 +1,23 @@
+"""Join helpers that keep broadcasts within a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables at or below this many rows are broadcast to every task; larger
+# ones go through a shuffle join, which adaptive execution may still turn into
+# a broadcast when runtime sizes allow it.
+DEFAULT_BROADCAST_ROWS = 500_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      known_rows: int | None = None) -> DataFrame:
+    """Mark `small` for broadcast only when its row count is at most `max_rows`.
+
+    `known_rows` may pass an upper bound that is already known (for example
+    the count of the table a lookup was deduplicated from); otherwise the
+    rows are counted.
+    """
+    rows = small.count() if known_rows is None else known_rows
+    return F.broadcast(small) if rows <= max_rows else small
