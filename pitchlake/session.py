@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every pitchlake job relies on.  Adaptive execution re-plans joins
 # from runtime sizes, coalesces small shuffle partitions and splits skewed ones.
@@ -50,3 +50,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as a Parquet table under the checkpoint folder and read it back.
+
+    This cuts the lineage: later plans read the written rows instead of
+    recomputing them, and a lost executor costs a re-read, not a recompute.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
