@@ -47,27 +47,53 @@ def silver_fixtures(responses: DataFrame, lookup: DataFrame) -> DataFrame:
     return canonical_names(flat, TEAM_COLUMNS, lookup)
 
 
-def current_fixtures(responses: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The current version of every fixture id.
+VERSION_ORDER = ["captured_at", "response_id", "element_no"]
 
-    The version kept comes from the capture with the latest `captured_at`,
-    ties going to the larger `response_id` and, within one response, to the
-    later element.  NULL ids are dropped.  The choice is a `max_by`
-    aggregation, so partial aggregation shrinks the data before the shuffle
-    and the result does not depend on the order captures are processed in.
+
+def fixture_versions(responses: DataFrame) -> DataFrame:
+    """Every fixture element with a non-NULL id as a candidate current version.
+
+    Columns: the silver fixture columns with raw names, status, season,
+    captured_at, process_date, and the ordering keys response_id and
+    element_no.  A later capture (captured_at, then response_id, then
+    position in the response) wins.
     """
     elements = fixture_elements(responses).where(F.col("f.fixture.id").isNotNull())
-    version = F.struct(
+    return elements.select(
         *flat_fixture_columns(),
         F.col("f.fixture.status").alias("status"),
         F.col("f.league.season").alias("season"),
-        F.col("captured_at"),
+        "captured_at",
         F.col("extract_date").alias("process_date"),
-    )
-    order = F.struct("captured_at", "response_id", "element_no")
-    latest = (elements.select(F.col("f.fixture.id").alias("fixture_id"), version.alias("v"), order.alias("o"))
-              .groupBy("fixture_id").agg(F.max_by("v", "o").alias("v"))
-              .select("v.*"))
+        "response_id", "element_no")
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """Keep the latest version per fixture id.
+
+    A `max_by` aggregation: partial aggregation shrinks the data before the
+    shuffle, a fixture's captures are few, and the result does not depend on
+    the order in which versions arrive, so merging is order-free and
+    idempotent.
+    """
+    value = F.struct(*[F.col(c) for c in versions.columns])
+    order = F.struct(*[F.col(c) for c in VERSION_ORDER])
+    return (versions.groupBy(F.col("id").alias("_id")).agg(F.max_by(value, order).alias("v"))
+            .select("v.*"))
+
+
+CURRENT_COLUMNS = ["id", "date", "league_id", "home_team", "away_team", "score_home_ht", "score_away_ht",
+                   "score_home_ft", "score_away_ft", "status", "season", "captured_at", "process_date"]
+
+
+def current_fixtures(responses: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The current version of every fixture id, with canonical names.
+
+    The version kept comes from the capture with the latest `captured_at`,
+    ties going to the larger `response_id` and, within one response, to the
+    later element.  NULL ids are dropped.
+    """
+    latest = latest_versions(fixture_versions(responses)).select(*CURRENT_COLUMNS)
     return canonical_names(latest, TEAM_COLUMNS, lookup)
 
 
