@@ -15,6 +15,8 @@ partition, so stale rows never survive a rerun.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,11 +64,19 @@ class Lake:
         """Replace the silver partitions of `table` for the dates in `df`.
 
         `dates` (one `process_date` column) lists every date the caller
-        processed; those among them without rows in `df` get an empty
-        partition.  A rebalance before the write lets adaptive execution
-        split a crowded date over several tasks and merge small ones, so file
-        sizes stay even without moving a whole date into one task.
+        processed.  Those that already had a partition but get no rows now
+        are replaced by an empty partition, so stale rows never survive; a
+        date without an earlier partition needs nothing, since no folder
+        reads as no rows.  A rebalance before the write lets adaptive
+        execution split a crowded date over several tasks and merge small
+        ones, so file sizes stay even without moving a whole date into one
+        task.
         """
+        existing = self.partition_dates(table)
+        rerun = []
+        if dates is not None and existing:
+            rerun = [r["process_date"] for r in dates.select("process_date").distinct().collect()
+                     if r["process_date"] in existing]
         (df.select(*[f.name for f in SILVER[table].fields])
            .hint("rebalance", "process_date")
            .write.mode("overwrite")
@@ -74,11 +84,29 @@ class Lake:
            .partitionBy("process_date")
            .format(self.fmt)
            .save(self.silver_path(table)))
-        if dates is not None:
-            written = self.read_silver(table).select("process_date").distinct()
-            empty = dates.select("process_date").distinct().join(written, "process_date", "left_anti")
-            for row in empty.collect():
-                self.empty_partition(table, row["process_date"])
+        if rerun:
+            refilled = {r["process_date"] for r in
+                        df.where(F.col("process_date").isin(rerun)).select("process_date").distinct().collect()}
+            for day in sorted(set(rerun) - refilled):
+                self.empty_partition(table, day)
+
+    def partition_dates(self, table: str) -> set:
+        """Dates that have a partition folder in `table`."""
+        path = self.silver_path(table)
+        if not path_exists(self.spark, path):
+            return set()
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = set()
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("process_date="):
+                try:
+                    found.add(dt.date.fromisoformat(name.split("=", 1)[1]))
+                except ValueError:
+                    continue
+        return found
 
     def empty_partition(self, table: str, day) -> None:
         """Replace one date of `table` by an empty partition."""
