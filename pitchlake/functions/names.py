@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchlake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
@@ -39,7 +40,7 @@ def canonical_names(df: DataFrame, columns: list[str], lookup: DataFrame) -> Dat
     return df.select(*order)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _strip_accents(names: pd.Series) -> pd.Series:
     """Decompose letters (NFD) and drop the combining marks."""
     def strip(text):

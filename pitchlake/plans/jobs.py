@@ -254,7 +254,7 @@ def backfill_lake(lake: Lake, fixtures: DataFrame, odds: DataFrame, aliases: Dat
         _commit(lake, report)
         if after_commit is not None:
             after_commit(batch_no)
-    in_dates = committed(lake).join(dates, "process_date", "left_semi")
+    in_dates = committed(lake).join(dates, "process_date", "left_semi").select(*WRITE_REPORT.fieldNames())
     return in_dates.unionByName(rebuild_gold(lake))
 
 
