@@ -28,6 +28,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
+             .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16KB")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
