@@ -31,12 +31,13 @@ def canonical_names(df: DataFrame, columns: list[str], lookup: DataFrame) -> Dat
     column order of `df` is kept.
     """
     order = df.columns
+    # Every join uses the same lookup side, so Spark builds (and broadcasts)
+    # the lookup once and reuses it for each column.
+    side = lookup.select(F.col("alias").alias("__alias"), F.col("canonical").alias("__canonical"))
     for name in columns:
-        alias_col, canon_col = f"__alias_{name}", f"__canonical_{name}"
-        side = lookup.select(F.col("alias").alias(alias_col), F.col("canonical").alias(canon_col))
-        df = (df.join(side, F.col(name) == F.col(alias_col), "left")
-                .withColumn(name, F.coalesce(F.col(canon_col), F.col(name)))
-                .drop(alias_col, canon_col))
+        df = (df.join(side, F.col(name) == F.col("__alias"), "left")
+                .withColumn(name, F.coalesce(F.col("__canonical"), F.col(name)))
+                .drop("__alias", "__canonical"))
     return df.select(*order)
 
 
