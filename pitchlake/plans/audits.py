@@ -62,6 +62,23 @@ SELECT n.source, n.spelling, coalesce(a.canonical, n.spelling) AS canonical,
 FROM n LEFT JOIN {ALIASES_SQL} a ON a.alias = n.spelling
 """
 
+ALIAS_SUGGESTIONS_SQL = f"""
+WITH e AS (SELECT unnest(response) AS f FROM fixture_responses),
+fr AS (SELECT f.teams.home.name AS name FROM e UNION ALL SELECT f.teams.away.name FROM e),
+fn AS (SELECT DISTINCT coalesce(a.canonical, fr.name) AS name FROM fr LEFT JOIN {ALIASES_SQL} a ON a.alias = fr.name
+       WHERE fr.name IS NOT NULL),
+orw AS (SELECT home_team AS name FROM odds_rows UNION ALL SELECT away_team FROM odds_rows),
+onm AS (SELECT coalesce(a.canonical, orw.name) AS name, count(*) AS occurrences
+        FROM orw LEFT JOIN {ALIASES_SQL} a ON a.alias = orw.name WHERE orw.name IS NOT NULL GROUP BY 1),
+sp AS (SELECT * FROM onm WHERE name NOT IN (SELECT name FROM fn)),
+sg AS (SELECT name FROM fn WHERE name NOT IN (SELECT name FROM onm)),
+fold AS (SELECT name,
+           regexp_replace(trim(regexp_replace(trim(strip_accents(lower(name))), '\\.+$', '')), ' {{2,}}', ' ', 'g') AS k
+         FROM (SELECT name FROM sp UNION SELECT name FROM sg))
+SELECT sp.name AS spelling, sg.name AS suggestion, sp.occurrences
+FROM sp JOIN fold a ON a.name = sp.name JOIN fold b ON b.k = a.k JOIN sg ON sg.name = b.name
+"""
+
 MATCH_TIMELINE_SQL = """
 WITH m AS (SELECT doc_id, unnest(matches) AS m, unnest(range(len(matches))) AS match_index
            FROM commentary_docs),

@@ -45,6 +45,17 @@ SELECT response_id, fixture_id, match_date, extract_date,
 FROM d WHERE match_date IS NOT NULL AND extract_date - match_date > 1
 """
 
+FILTER_FIXTURES_SQL = """
+WITH e AS (SELECT extract_date, unnest(response) AS f FROM fixture_responses),
+t AS (SELECT *, CAST(timezone('America/Sao_Paulo', TRY_CAST(f.fixture.date AS TIMESTAMPTZ)) AS DATE) AS day FROM e)
+SELECT f.fixture.id AS id, f.fixture.date AS date, f.league.id AS league_id,
+       f.teams.home.name AS home_team, f.teams.away.name AS away_team,
+       f.score.halftime.home AS score_home_ht, f.score.halftime.away AS score_away_ht,
+       f.score.fulltime.home AS score_home_ft, f.score.fulltime.away AS score_away_ft,
+       f.league.season AS season, extract_date AS process_date
+FROM t WHERE f.league.id = 71 AND f.league.season = 2022 AND day BETWEEN DATE '2022-04-01' AND DATE '2022-06-15'
+"""
+
 FIXTURE_CAPTURE_CONFLICTS_SQL = """
 WITH e AS (SELECT captured_at, unnest(response) AS f FROM fixture_responses)
 SELECT f.fixture.id AS fixture_id, count(*) AS captures,

@@ -18,6 +18,8 @@ from pitchlake.operators import fixtures as fixture_ops
 from pitchlake.operators import odds as odds_ops
 from pitchlake.operators import payloads as payload_ops
 from pitchlake.operators.matches import pair_matches
+from pitchlake.plans.gold import GOLD_MATCHES_SQL
+from pitchlake.plans.silver import SILVER_FIXTURES_SQL, SILVER_ODDS_SQL
 from pitchlake.session import fresh_folder
 from pitchlake.sources.lake import Lake, path_exists
 from pitchlake.sources.schemas import GOLD_MATCHES, WRITE_REPORT
@@ -29,6 +31,25 @@ WHERE run_id = (SELECT max(run_id) FROM captured_payloads q
                 WHERE q.source = p.source AND q.extract_date = p.extract_date)
 """
 
+BRONZE_TO_SILVER_SQL = f"""
+SELECT 'fixtures' AS table_name, DATE '2022-04-10' AS process_date, count(*) AS row_count
+FROM ({SILVER_FIXTURES_SQL}) WHERE process_date = DATE '2022-04-10'
+UNION ALL
+SELECT 'odds', DATE '2022-04-10', count(*) FROM ({SILVER_ODDS_SQL}) WHERE process_date = DATE '2022-04-10'
+"""
+
+BACKFILL_SQL = f"""
+WITH d AS (SELECT extract_date AS process_date FROM fixture_responses
+           UNION SELECT extract_date FROM odds_rows),
+f AS (SELECT process_date, count(*) AS n FROM ({SILVER_FIXTURES_SQL}) GROUP BY 1),
+o AS (SELECT process_date, count(*) AS n FROM ({SILVER_ODDS_SQL}) GROUP BY 1)
+SELECT 'fixtures' AS table_name, d.process_date, coalesce(f.n, 0) AS row_count FROM d LEFT JOIN f USING (process_date)
+UNION ALL
+SELECT 'odds', d.process_date, coalesce(o.n, 0) FROM d LEFT JOIN o USING (process_date)
+UNION ALL
+SELECT 'gold', NULL, count(*) FROM ({GOLD_MATCHES_SQL})
+"""
+
 PAYLOAD_RERUNS_SQL = """
 WITH r AS (SELECT source, extract_date, run_id,
                   dense_rank() OVER (PARTITION BY source, extract_date ORDER BY run_id DESC) AS k
