@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.casts import lenient_int
 from pitchlake.functions.names import canonical_names
 from pitchlake.operators.joins import bounded_broadcast
+from pitchlake.operators.partitioning import spread
 
 SILVER_COMMENTARY_COLUMNS = ["match_id", "minute", "represent_min", "second", "team_name", "text",
                              "process_date"]
@@ -39,6 +40,7 @@ def silver_commentary(docs: DataFrame, lookup: DataFrame, distinct_teams: bool =
     read as lenient integers.  The team entries are one small row per team and
     document, broadcast when their count allows.
     """
+    docs = spread(docs)
     entries = team_entries(docs).where(F.col("id").isNotNull())
     if distinct_teams:
         entries = entries.dropDuplicates(["process_date", "id", "name"])
@@ -76,7 +78,7 @@ def match_timeline(docs: DataFrame) -> DataFrame:
             second.isNull().alias("k3"), second.alias("second"),
             i.alias("position"), c["text"].alias("text"))
 
-    matches = docs.select("doc_id", F.posexplode("matches").alias("match_index", "m"))
+    matches = spread(docs).select("doc_id", F.posexplode("matches").alias("match_index", "m"))
     ordered = matches.select(
         "doc_id", "match_index", F.col("m.match_id").alias("match_id"),
         F.array_sort(F.transform(F.col("m.comments"), keyed)).alias("timeline"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions import html as H
 from pitchlake.functions.dates import header_date
+from pitchlake.operators.partitioning import spread
 from pitchlake.session import materialize
 
 GAME_COLUMNS = ["home_team", "away_team", "odd_home", "odd_draw", "odd_away"]
@@ -106,7 +107,7 @@ class Listing:
     """
 
     def __init__(self, pages: DataFrame, year: int | None = 2022):
-        parsed = parse_games(page_rows(pages, year).where(F.col("is_header") | F.col("is_game")))
+        parsed = parse_games(page_rows(spread(pages), year).where(F.col("is_header") | F.col("is_game")))
         by_snapshot = Window.partitionBy("snapshot_id")
         entries = (parsed.repartition("snapshot_id")
                    .dropDuplicates(["snapshot_id", "page_no", "row_no"])

@@ -1,0 +1,20 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields too few partitions.
+
+    A large input already arrives in many splits and is returned unchanged,
+    with no shuffle.  An input stored as a few large row groups (one task
+    each) would make heavy per-row work (parsing HTML or JSON, exploding
+    documents) run on a handful of cores; such input is redistributed round
+    robin over the default parallelism first.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
