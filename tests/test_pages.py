@@ -209,3 +209,50 @@ def test_archive_keeps_one_row_per_game(spark, odd_dir):
     keys = archive.groupBy("match_date", "home_team", "away_team").count()
     assert keys.where(F.col("count") > 1).count() == 0
     assert archive.where(F.col("match_date").isNull()).count() == 0
+
+
+def render_page(games_by_day, page_no, pages_total):
+    """Render made-up games as a listing page: a header per day, then its rows."""
+    rows = []
+    for day, games in games_by_day:
+        rows.append(f'<tr class="center nob-border"><th colspan="3"><span class="datet">'
+                    f'{day.day:02d} {["Jan", "Fev", "Mar", "Apr", "Mei", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"][day.month - 1]} 2022'
+                    f'</span></th></tr>')
+        for i, (home, away, odds, bold, icon) in enumerate(games):
+            teams = f'<span class="bold">{home}</span> - {away}' if bold else f"{home} - {away}"
+            lead = '<a href="#"><span class="live-odds-ico-prev"></span></a>' if icon else ""
+            cells = "".join(f'<td class="odds-nowrp"><a href="">{o}</a></td>' for o in odds)
+            rows.append(f'<tr class="{"odd " if i % 2 else ""}deactivate"><td class="table-time">18:00</td>'
+                        f'<td class="name">{lead}<a href="/m/">{teams}</a></td>'
+                        f'<td class="center table-score">1:0</td>{cells}</tr>')
+    pager = ""
+    if page_no == 1:
+        links = "".join(f"<a><span>{n}</span></a>" for n in range(1, pages_total + 1))
+        pager = f'<div id="pagination">{links}<a><span>&raquo;</span></a><a><span>&raquo;|</span></a></div>'
+    return ('<html><body><div id="tournamentTable"><table class="table-main"><tbody>'
+            + "".join(rows) + "</tbody></table></div>" + pager + "</body></html>")
+
+
+def test_rendered_pages_round_trip(spark):
+    import random
+    rng = random.Random(7)
+    names = ["Grêmio", "São Paulo", "Avaí", "Ceará", "Santos", "Cuiabá", "Goiás", "Bahia"]
+    days = [dt.date(2022, 5, d) for d in range(20, 10, -1)]
+    rendered, expected, when = [], set(), dt.datetime(2022, 5, 21, 9, 0)
+    for snapshot in range(1, 6):
+        chunks = [days[0:4], days[4:7], days[7:10]]
+        for page_no, chunk in enumerate(chunks, 1):
+            content = []
+            for day in chunk:
+                games = []
+                for _ in range(rng.randint(0, 4)):
+                    home, away = rng.sample(names, 2)
+                    odds = tuple(f"{rng.uniform(1.1, 9):.2f}" for _ in range(3))
+                    games.append((home, away, odds, rng.random() < 0.5, rng.random() < 0.3))
+                    expected.add((snapshot, day, home, away, *odds))
+                content.append((day, games))
+            rendered.append((snapshot, page_no, when, render_page(content, page_no, len(chunks))))
+    pages = spark.createDataFrame(rendered, RESULT_PAGES)
+    targets = spark.createDataFrame([(s, d) for s in range(1, 6) for d in days], PAGE_TARGETS)
+    got = {tuple(r) for r in Listing(pages).target_odds(targets).collect()}
+    assert got == expected
