@@ -22,6 +22,22 @@ def alias_lookup(aliases: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST
     return bounded_broadcast(lookup, max_broadcast_rows, known_rows=aliases.count())
 
 
+# Prefix of the stand-in join keys of NULL names; no alias starts with it.
+_NULL_KEY_PREFIX = "\u0000null:"
+NULL_KEY_BUCKETS = 64
+
+
+def spread_null_key(name: Column, row: list[Column]) -> Column:
+    """A join key equal to `name`, except that NULL names get one of many
+    stand-in keys that match nothing.
+
+    A NULL key never matches, but in a shuffled join all NULL-keyed rows would
+    land in one task; the stand-ins spread them by a hash of the row.
+    """
+    bucket = F.pmod(F.xxhash64(*row), F.lit(NULL_KEY_BUCKETS)).cast("string")
+    return F.when(name.isNull(), F.concat(F.lit(_NULL_KEY_PREFIX), bucket)).otherwise(name)
+
+
 def canonical_names(df: DataFrame, columns: list[str], lookup: DataFrame) -> DataFrame:
     """Replace each name column by its canonical spelling.
 
@@ -35,7 +51,8 @@ def canonical_names(df: DataFrame, columns: list[str], lookup: DataFrame) -> Dat
     # the lookup once and reuses it for each column.
     side = lookup.select(F.col("alias").alias("__alias"), F.col("canonical").alias("__canonical"))
     for name in columns:
-        df = (df.join(side, F.col(name) == F.col("__alias"), "left")
+        key = spread_null_key(F.col(name), [F.col(c) for c in order])
+        df = (df.join(side, key == F.col("__alias"), "left")
                 .withColumn(name, F.coalesce(F.col("__canonical"), F.col(name)))
                 .drop("__alias", "__canonical"))
     return df.select(*order)

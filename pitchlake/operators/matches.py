@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.functions.names import spread_null_key
 from pitchlake.sources.schemas import GOLD_COLUMNS
 
 
@@ -30,6 +31,10 @@ def unmatched(rows: DataFrame, other: DataFrame) -> DataFrame:
     The other side is reduced to its distinct pairs first (partially, before
     the shuffle); a NULL team never matches, so such rows are always kept.
     """
-    pairs = other.select("home_team", "away_team").where(
-        F.col("home_team").isNotNull() & F.col("away_team").isNotNull()).distinct()
-    return rows.join(pairs, ["home_team", "away_team"], "left_anti").select(*rows.columns)
+    pairs = other.select(F.col("home_team").alias("__home"), F.col("away_team").alias("__away")).where(
+        F.col("__home").isNotNull() & F.col("__away").isNotNull()).distinct()
+    row = [F.col(c) for c in rows.columns]
+    home = spread_null_key(F.col("home_team"), row)
+    away = spread_null_key(F.col("away_team"), row)
+    matched = (home == F.col("__home")) & (away == F.col("__away"))
+    return rows.join(pairs, matched, "left_anti").select(*rows.columns)

@@ -1,3 +1,5 @@
+"""Column functions on small rows built here; the names and values are made up for the tests."""
+
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -69,3 +71,19 @@ def test_canonical_names_exact_and_idempotent(spark):
 def test_folded_name(spark):
     frame = spark.createDataFrame([("  Grêmio   Porto. ",), ("ATLÉTICO-MG..",), (None,)], "n string")
     assert [r[0] for r in frame.select(folded_name(F.col("n"))).collect()] == ["gremio porto", "atletico-mg", None]
+
+
+def test_canonical_names_through_a_shuffle_join_with_many_null_names(spark):
+    aliases = spark.createDataFrame([("Sao Paulo", "São Paulo")], "alias string, canonical string")
+    lookup = alias_lookup(aliases, max_broadcast_rows=0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        names = [(None, f"t{i}") for i in range(500)] + [("Sao Paulo", "x"), ("\u0000null:1", "y")]
+        frame = spark.createDataFrame(names, "home_team string, away_team string")
+        mapped = canonical_names(frame, ["home_team"], lookup)
+        got = sorted(mapped.collect(), key=repr)
+        expected = sorted([(None, f"t{i}") for i in range(500)] + [("São Paulo", "x"), ("\u0000null:1", "y")], key=repr)
+        assert got == expected
+        assert "BroadcastHashJoin" not in mapped._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
