@@ -67,3 +67,14 @@ def header_date(text: Column, year: int | None = 2022) -> Column:
     ok = day.rlike(r"^[0-9]{1,2}$") & year_col.rlike(r"^[0-9]{4}$")
     iso = F.format_string("%s-%02d-%02d", year_col, month, day.try_cast("int"))
     return F.when(ok & month.isNotNull(), F.try_to_date(iso, "yyyy-MM-dd"))
+
+
+def run_date_for_match(match_date: Column) -> Column:
+    """The run date that files a match: the daily run fetches the previous
+    day's matches, so a match day D is filed under D + 1."""
+    return F.date_add(match_date, 1)
+
+
+def file_stamp(day: Column) -> Column:
+    """A date as the compact stamp used in file names (yyyyMMdd)."""
+    return F.date_format(day, "yyyyMMdd")

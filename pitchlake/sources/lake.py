@@ -131,8 +131,15 @@ class Lake:
                         F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
 
     # gold
-    def write_gold(self, df: DataFrame, table: str = "matches") -> None:
-        """Replace the whole gold table."""
+    def write_gold(self, df: DataFrame, table: str = "matches", single_file: bool = False) -> None:
+        """Replace the whole gold table.
+
+        With `single_file` the rows are gathered into one file at the very end
+        (a shuffle into one partition), so all upstream work stays parallel;
+        use it only for tables a single task can write.
+        """
+        if single_file:
+            df = df.repartition(1)
         df.write.mode("overwrite").format(self.fmt).save(self.gold_path(table))
 
     def read_gold(self, schema: T.StructType, table: str = "matches") -> DataFrame:

@@ -162,3 +162,24 @@ def test_merge_fixture_updates_is_order_free(spark, odd_dir):
     merged = jobs.merge_fixture_updates(spark, odd_dir, batches=3)
     once = jobs.merge_fixture_updates(spark, odd_dir, batches=1)
     assert rows(merged) == rows(once)
+
+
+def test_json_lake_and_single_file_gold(spark, scratch):
+    sample(spark, f"{scratch}/in")
+    lake = Lake(spark, f"{scratch}/lake", fmt="json")
+    inputs = [read_table(spark, f"{scratch}/in", n) for n in ("fixture_responses", "odds_rows", "team_aliases")]
+    report = jobs.backfill_lake(lake, *inputs)
+    parquet = jobs.backfill_lake(Lake(spark, f"{scratch}/parquet"), *inputs)
+    assert rows(report) == rows(parquet)
+    gold = pair_matches(lake.read_silver("fixtures"), lake.read_silver("odds"))
+    lake.write_gold(gold, "single", single_file=True)
+    import glob
+    assert len(glob.glob(f"{scratch}/lake/gold/single/part-*")) == 1
+    assert rows(lake.read_gold(gold.schema, "single")) == rows(gold)
+
+
+def test_run_date_and_stamp(spark):
+    from pitchlake.functions.dates import file_stamp, run_date_for_match
+    frame = spark.createDataFrame([(D(2022, 4, 9),)], "d date")
+    got = frame.select(run_date_for_match(F.col("d")).alias("r"), file_stamp(run_date_for_match(F.col("d"))).alias("s")).first()
+    assert (got["r"], got["s"]) == (D(2022, 4, 10), "20220410")
