@@ -200,14 +200,20 @@ def rebuild_gold(lake: Lake) -> DataFrame:
     return lake.gold_count(GOLD_MATCHES)
 
 
-def refresh(lake: Lake, payloads: DataFrame, aliases: DataFrame, day: dt.date) -> DataFrame:
-    """One day's whole run: land, validate and quarantine, silver for the day, gold."""
+def refresh(lake: Lake, payloads: DataFrame, aliases: DataFrame, day: dt.date,
+            with_commentary: bool = False) -> DataFrame:
+    """One day's whole run: land, validate and quarantine, silver for the day, gold.
+
+    Commentary payloads are landed always and turned into silver only when
+    `with_commentary` is set.
+    """
     land(lake, payloads.where(F.col("extract_date") == F.lit(day)))
     validated = payload_ops.validate(read_bronze(lake, day))
     quarantine(lake, validated)
     fixtures = payload_ops.fixture_records(validated)
     odds = payload_ops.odds_records(validated)
-    rows = transform_day(lake, fixtures, odds, aliases, day)
+    commentary = payload_ops.commentary_records(validated) if with_commentary else None
+    rows = transform_day(lake, fixtures, odds, aliases, day, commentary)
     return _report(lake.spark, rows).unionByName(rebuild_gold(lake))
 
 

@@ -183,3 +183,13 @@ def test_run_date_and_stamp(spark):
     frame = spark.createDataFrame([(D(2022, 4, 9),)], "d date")
     got = frame.select(run_date_for_match(F.col("d")).alias("r"), file_stamp(run_date_for_match(F.col("d"))).alias("s")).first()
     assert (got["r"], got["s"]) == (D(2022, 4, 10), "20220410")
+
+
+def test_refresh_with_commentary_matches_the_commentary_table(spark, scratch, small_dir):
+    day = D(2022, 4, 10)
+    lake = Lake(spark, f"{scratch}/lake")
+    report = jobs.refresh(lake, read_table(spark, small_dir, "captured_payloads"),
+                          read_table(spark, small_dir, "team_aliases"), day, with_commentary=True)
+    counts = {r["table_name"]: r["row_count"] for r in report.collect()}
+    assert "commentary" in counts
+    assert counts["commentary"] == lake.read_silver("commentary").count()
