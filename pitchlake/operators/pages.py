@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions import html as H
+from pitchlake.functions.casts import decimal_odd
 from pitchlake.functions.dates import header_date
 from pitchlake.operators.partitioning import spread
 from pitchlake.session import materialize
@@ -155,3 +156,26 @@ class Listing:
                   .agg(F.max_by(F.struct("odd_home", "odd_draw", "odd_away", "snapshot_id"), rank).alias("v")))
         return picked.select("match_date", "home_team", "away_team", "v.odd_home", "v.odd_draw",
                              "v.odd_away", "v.snapshot_id")
+
+    def drift(self) -> DataFrame:
+        """How each game's odds moved between the snapshots that hold it.
+
+        One row per (match_date, home_team, away_team) of readable games: the
+        number of snapshots holding it, the odds of its first and latest
+        capture (by captured_at, then snapshot, then first occurrence), and the
+        move of the home odd between them when both are plain decimals.
+        """
+        games = self.valid_games()
+        first = F.struct("captured_at", "snapshot_id", "page_no", "row_no")
+        last = F.struct("captured_at", "snapshot_id", (-F.col("page_no")).alias("p"), (-F.col("row_no")).alias("r"))
+        odds = F.struct("odd_home", "odd_draw", "odd_away")
+        picked = games.groupBy(F.col("section_date").alias("match_date"), "home_team", "away_team").agg(
+            F.count_distinct("snapshot_id").alias("captures"),
+            F.min_by(odds, first).alias("a"), F.max_by(odds, last).alias("b"))
+        move = decimal_odd(F.col("b.odd_home")) - decimal_odd(F.col("a.odd_home"))
+        return picked.select(
+            "match_date", "home_team", "away_team", "captures",
+            F.col("a.odd_home").alias("first_odd_home"), F.col("a.odd_draw").alias("first_odd_draw"),
+            F.col("a.odd_away").alias("first_odd_away"), F.col("b.odd_home").alias("last_odd_home"),
+            F.col("b.odd_draw").alias("last_odd_draw"), F.col("b.odd_away").alias("last_odd_away"),
+            move.alias("home_move"))

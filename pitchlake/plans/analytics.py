@@ -50,6 +50,16 @@ SELECT month, count(*) AS matches, count(*) FILTER (WHERE outcome = favourite) A
 FROM f WHERE favourite IS NOT NULL GROUP BY month
 """
 
+BOOKMAKER_CALIBRATION_SQL = f"""
+WITH p AS ({IMPLIED_PROBABILITIES_SQL}),
+s AS (SELECT 'H' AS outcome, p_home AS p, outcome = 'H' AS hit FROM p WHERE outcome IS NOT NULL
+      UNION ALL SELECT 'D', p_draw, outcome = 'D' FROM p WHERE outcome IS NOT NULL
+      UNION ALL SELECT 'A', p_away, outcome = 'A' FROM p WHERE outcome IS NOT NULL)
+SELECT outcome, CAST(least(floor(p * 10), 9) AS INTEGER) AS bucket, count(*) AS matches,
+       avg(p) AS mean_probability, avg(CAST(hit AS DOUBLE)) AS hit_rate
+FROM s GROUP BY 1, 2
+"""
+
 _FINISHED_SQL = f"""
 SELECT * FROM ({CURRENT_FIXTURES_SQL}) c
 WHERE status = 'FT' AND score_home_ft IS NOT NULL AND score_away_ft IS NOT NULL
@@ -139,6 +149,25 @@ def favourite_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("hit_rate", F.col("favourite_wins") / F.col("matches")))
 
 
+def bookmaker_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each outcome happened per tenth of its implied probability.
+
+    For matches with a result, each of the three outcomes contributes its
+    normalised probability; per outcome and probability bucket (0 for
+    [0, 0.1) up to 9 for [0.9, 1]) the mean probability is set against the
+    share of matches where that outcome happened.  A well-calibrated market
+    has the two close.
+    """
+    rows = implied_probabilities(spark, tables_dir).where(F.col("outcome").isNotNull())
+    sides = F.array(*[F.struct(F.lit(code).alias("side"), F.col(col).alias("p"))
+                      for code, col in (("H", "p_home"), ("D", "p_draw"), ("A", "p_away"))])
+    scored = rows.select(F.col("outcome").alias("result"), F.inline(sides))
+    bucket = F.least(F.floor(F.col("p") * 10), F.lit(9)).cast("int")
+    return (scored.groupBy(F.col("side").alias("outcome"), bucket.alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("matches"), F.avg("p").alias("mean_probability"),
+                 F.avg((F.col("result") == F.col("side")).cast("double")).alias("hit_rate")))
+
+
 def team_results(finished: DataFrame) -> DataFrame:
     """Each finished fixture once per side with a named team: goals for and against."""
     sides = F.array(

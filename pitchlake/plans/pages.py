@@ -36,6 +36,11 @@ def page_odds_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing(spark, tables_dir).archive()
 
 
+def odds_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each game's printed odds moved across the saved snapshots holding it."""
+    return listing(spark, tables_dir).drift()
+
+
 def page_odds_canonical(spark: SparkSession, tables_dir: str) -> DataFrame:
     """odds_from_pages rows with canonical team names."""
     lookup = alias_lookup(read_table(spark, tables_dir, "team_aliases"))

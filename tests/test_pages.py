@@ -256,3 +256,20 @@ def test_rendered_pages_round_trip(spark):
     targets = spark.createDataFrame([(s, d) for s in range(1, 6) for d in days], PAGE_TARGETS)
     got = {tuple(r) for r in Listing(pages).target_odds(targets).collect()}
     assert got == expected
+
+
+def test_odds_drift_against_brute_force(spark, small_dir):
+    from pitchlake.sources.tables import read_table
+    listing = Listing(read_table(spark, small_dir, "result_pages"))
+    games = listing.valid_games().collect()
+    by_key = {}
+    for g in games:
+        by_key.setdefault((g["section_date"], g["home_team"], g["away_team"]), []).append(g)
+    got = {(r["match_date"], r["home_team"], r["away_team"]): r for r in listing.drift().collect()}
+    assert set(got) == set(by_key)
+    for key, rows_ in by_key.items():
+        first = min(rows_, key=lambda g: (g["captured_at"], g["snapshot_id"], g["page_no"], g["row_no"]))
+        last = max(rows_, key=lambda g: (g["captured_at"], g["snapshot_id"], -g["page_no"], -g["row_no"]))
+        r = got[key]
+        assert r["captures"] == len({g["snapshot_id"] for g in rows_})
+        assert (r["first_odd_home"], r["last_odd_away"]) == (first["odd_home"], last["odd_away"])
