@@ -102,7 +102,8 @@ class Listing:
     Those rows are shuffled once, by snapshot: that one exchange serves the
     removal of pages saved twice, the page count each snapshot's page 1
     prints, and is reused by every query branch that needs headers or games.
-    A snapshot holds at most a few pages, so no snapshot crowds a task.  The
+    A snapshot holds at most a few pages, so no snapshot crowds a task.  A
+    snapshot's capture time is the latest save time of its pages.  The
     small rows are written once to the checkpoint folder, so the branches that
     read headers and games do not parse the pages again.
     """
@@ -113,6 +114,7 @@ class Listing:
         entries = (parsed.repartition("snapshot_id")
                    .dropDuplicates(["snapshot_id", "page_no", "row_no"])
                    .withColumn("total_pages", F.max("page_total").over(by_snapshot))
+                   .withColumn("captured_at", F.max("captured_at").over(by_snapshot))
                    .where(F.col("total_pages").isNull() | (F.col("page_no") <= F.col("total_pages")))
                    .drop("page_total", "total_pages"))
         entries = materialize(entries, "listing")

@@ -20,7 +20,7 @@ from pitchlake.operators import payloads as payload_ops
 from pitchlake.operators.matches import pair_matches
 from pitchlake.plans.gold import GOLD_MATCHES_SQL
 from pitchlake.plans.silver import SILVER_FIXTURES_SQL, SILVER_ODDS_SQL
-from pitchlake.session import fresh_folder
+from pitchlake.session import fresh_folder, materialize
 from pitchlake.sources.lake import Lake, path_exists
 from pitchlake.sources.schemas import GOLD_MATCHES, WRITE_REPORT
 from pitchlake.sources.tables import read_table
@@ -116,9 +116,19 @@ def land_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check every captured payload against its source's declared shape."""
+    """Check every captured payload against its source's declared shape.
+
+    Invalid payloads are written with their reason to the quarantine folder of
+    a fresh lake; the flags of all payloads are returned.  The validated rows
+    are written once, so the flags are read back rather than parsed again.
+    """
+    lake = Lake(spark, fresh_folder(spark, "lake"))
     validated = payload_ops.validate(read_table(spark, tables_dir, "captured_payloads"))
-    return validated.select("payload_id", "source", "extract_date", "valid")
+    flags = materialize(validated.select("payload_id", "source", "extract_date", "valid", "reason",
+                                         F.when(~F.col("valid"), F.col("payload")).alias("payload")),
+                        "validated")
+    quarantine(lake, flags)
+    return flags.select("payload_id", "source", "extract_date", "valid")
 
 
 def payload_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
