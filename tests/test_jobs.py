@@ -193,3 +193,17 @@ def test_refresh_with_commentary_matches_the_commentary_table(spark, scratch, sm
     counts = {r["table_name"]: r["row_count"] for r in report.collect()}
     assert "commentary" in counts
     assert counts["commentary"] == lake.read_silver("commentary").count()
+
+
+def test_repartitioned_inputs_give_the_same_gold(spark, small_dir):
+    from pitchlake.functions.names import alias_lookup
+    from pitchlake.operators.fixtures import silver_fixtures
+    from pitchlake.operators.odds import silver_odds
+    lookup = alias_lookup(read_table(spark, small_dir, "team_aliases"))
+    responses = read_table(spark, small_dir, "fixture_responses")
+    odds = read_table(spark, small_dir, "odds_rows")
+    baseline = rows(pair_matches(silver_fixtures(responses, lookup), silver_odds(odds, lookup)))
+    for parts in (1, 3, 17):
+        spread = pair_matches(silver_fixtures(responses.repartition(parts), lookup),
+                              silver_odds(odds.repartition(parts, "home_team"), lookup))
+        assert rows(spread) == baseline

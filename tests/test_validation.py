@@ -44,7 +44,7 @@ def _fixture_ok(f):
     return all(map(_int_or_null, ints)) and all(map(_str_or_null, strs))
 
 
-def reference_valid(source, text):
+def json_module_valid(source, text):
     try:
         value = json.loads(text)
     except (ValueError, TypeError):
@@ -85,6 +85,6 @@ def reference_valid(source, text):
 def test_validation_agrees_with_the_json_module(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     payloads = spark.read.parquet(f"{tables_dir}/captured_payloads.parquet").collect()
-    expected = {p["payload_id"]: reference_valid(p["source"], p["payload"]) for p in payloads}
+    expected = {p["payload_id"]: json_module_valid(p["source"], p["payload"]) for p in payloads}
     got = {r["payload_id"]: r["valid"] for r in jobs.validate_payloads(spark, tables_dir).collect()}
     assert got == expected
