@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pitchlake.functions.casts import decimal_odd
 from pitchlake.functions.dates import kickoff_instant
 from pitchlake.functions.names import alias_lookup, canonical_names
-from pitchlake.operators.fixtures import fixture_elements, finished_fixtures
+from pitchlake.operators.fixtures import current_fixtures, fixture_elements, finished_fixtures
 from pitchlake.operators.matches import pair_matches
 from pitchlake.operators.ratings import elo_ratings
-from pitchlake.plans.fixtures import CURRENT_FIXTURES_SQL, current
+from pitchlake.plans.fixtures import current, current_fixtures_sql
 from pitchlake.plans.gold import GOLD_MATCHES_SQL
 from pitchlake.plans.silver import build_silver
 from pitchlake.sources.tables import read_table
@@ -60,13 +60,19 @@ SELECT outcome, CAST(least(floor(p * 10), 9) AS INTEGER) AS bucket, count(*) AS
 FROM s GROUP BY 1, 2
 """
 
-_FINISHED_SQL = f"""
-SELECT * FROM ({CURRENT_FIXTURES_SQL}) c
+def _finished_sql(capture_filter: str = "TRUE") -> str:
+    return f"""
+SELECT * FROM ({current_fixtures_sql(capture_filter)}) c
 WHERE status = 'FT' AND score_home_ft IS NOT NULL AND score_away_ft IS NOT NULL
 """
 
-_TEAM_RESULTS_SQL = f"""
-WITH c AS ({_FINISHED_SQL})
+
+_FINISHED_SQL = _finished_sql()
+
+
+def _team_results_sql(capture_filter: str = "TRUE") -> str:
+    return f"""
+WITH c AS ({_finished_sql(capture_filter)})
 SELECT league_id, season, id AS fixture_id, date, home_team AS team,
        score_home_ft AS gf, score_away_ft AS ga FROM c WHERE home_team IS NOT NULL
 UNION ALL
@@ -74,8 +80,13 @@ SELECT league_id, season, id AS fixture_id, date, away_team AS team,
        score_away_ft AS gf, score_home_ft AS ga FROM c WHERE away_team IS NOT NULL
 """
 
-LEAGUE_TABLE_SQL = f"""
-WITH t AS ({_TEAM_RESULTS_SQL})
+
+_TEAM_RESULTS_SQL = _team_results_sql()
+
+
+def _league_table_sql(capture_filter: str = "TRUE") -> str:
+    return f"""
+WITH t AS ({_team_results_sql(capture_filter)})
 SELECT league_id, season, team, count(*) AS played,
        count(*) FILTER (WHERE gf > ga) AS won, count(*) FILTER (WHERE gf = ga) AS drawn,
        count(*) FILTER (WHERE gf < ga) AS lost, sum(gf) AS goals_for, sum(ga) AS goals_against,
@@ -83,6 +94,11 @@ SELECT league_id, season, team, count(*) AS played,
 FROM t GROUP BY league_id, season, team
 """
 
+
+LEAGUE_TABLE_SQL = _league_table_sql()
+# Standings as known on 2022-06-15: only captures filed up to that run date count.
+LEAGUE_TABLE_AS_OF_SQL = _league_table_sql("extract_date <= DATE '2022-06-15'")
+
 TEAM_FORM_SQL = f"""
 WITH t AS ({_TEAM_RESULTS_SQL}),
 r AS (SELECT *, CASE WHEN gf > ga THEN 'W' WHEN gf = ga THEN 'D' ELSE 'L' END AS result,
@@ -182,7 +198,23 @@ def team_results(finished: DataFrame) -> DataFrame:
 
 def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standings per league and season from the current version of finished fixtures."""
-    results = team_results(finished_fixtures(current(spark, tables_dir)))
+    return standings(team_results(finished_fixtures(current(spark, tables_dir))))
+
+
+def league_table_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2022-06-15") -> DataFrame:
+    """Standings as they were known on run date `as_of`.
+
+    Only captures filed up to that date count, so a later correction or a
+    match played afterwards does not change them; otherwise as league_table.
+    """
+    responses = read_table(spark, tables_dir, "fixture_responses").where(
+        F.col("extract_date") <= F.to_date(F.lit(as_of)))
+    lookup = alias_lookup(read_table(spark, tables_dir, "team_aliases"))
+    return standings(team_results(finished_fixtures(current_fixtures(responses, lookup))))
+
+
+def standings(results: DataFrame) -> DataFrame:
+    """Played, won, drawn, lost, goals and points per (league_id, season, team)."""
     won, drawn, lost = F.col("gf") > F.col("ga"), F.col("gf") == F.col("ga"), F.col("gf") < F.col("ga")
     return (results.groupBy("league_id", "season", "team").agg(
                 F.count(F.lit(1)).alias("played"), F.count(F.when(won, 1)).alias("won"),

@@ -13,11 +13,13 @@ from pitchlake.sources.tables import read_table
 
 # Current version of each fixture id, in DuckDB: elements ranked by capture
 # time, then response id, then position in the response.
-CURRENT_FIXTURES_SQL = f"""
+def current_fixtures_sql(capture_filter: str = "TRUE") -> str:
+    """Current fixtures in DuckDB, over captures passing `capture_filter`."""
+    return f"""
 WITH e AS (
   SELECT response_id, extract_date, captured_at,
          unnest(response) AS f, unnest(range(len(response))) AS element_no
-  FROM fixture_responses),
+  FROM fixture_responses WHERE {capture_filter}),
 r AS (
   SELECT *, row_number() OVER (PARTITION BY f.fixture.id
                                ORDER BY captured_at DESC, response_id DESC, element_no DESC) AS rn
@@ -35,6 +37,9 @@ LEFT JOIN {ALIASES_SQL} aa ON aa.alias = f.teams.away.name
 WHERE rn = 1
 """
 
+
+CURRENT_FIXTURES_SQL = current_fixtures_sql()
+
 LATE_FIXTURES_SQL = """
 WITH e AS (SELECT response_id, extract_date, unnest(response) AS f FROM fixture_responses),
 d AS (SELECT response_id, extract_date, f.fixture.id AS fixture_id,
