@@ -21,7 +21,7 @@ def fixture_elements(responses: DataFrame) -> DataFrame:
         F.posexplode("response").alias("element_no", "f"))
 
 
-def flat_fixture_columns(raw_names: bool = False) -> list:
+def flat_fixture_columns() -> list:
     """The nine silver fixture columns, read from an element column `f`."""
     return [
         F.col("f.fixture.id").alias("id"),

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.operators.matches import pair_matches, unmatched
-from pitchlake.plans.silver import (SILVER_FIXTURES_SQL, SILVER_ODDS_SQL, build_silver,
-                                    written_silver, _source_dates)
+from pitchlake.plans.silver import SILVER_FIXTURES_SQL, SILVER_ODDS_SQL, build_silver, source_dates
 from pitchlake.session import fresh_folder
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.schemas import GOLD_MATCHES
@@ -44,7 +43,7 @@ def silver_lake(spark: SparkSession, tables_dir: str, tables=("fixtures", "odds"
     lake = Lake(spark, fresh_folder(spark, "lake"))
     for table in tables:
         lake.write_silver(build_silver(spark, tables_dir, table), table,
-                          dates=_source_dates(spark, tables_dir, table))
+                          dates=source_dates(spark, tables_dir, table))
     return lake
 
 

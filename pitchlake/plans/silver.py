@@ -89,7 +89,8 @@ def build_silver(spark: SparkSession, tables_dir: str, table: str,
     raise ValueError(f"unknown silver table {table!r}")
 
 
-def _source_dates(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+def source_dates(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """The run dates present in the input table that silver `table` is built from."""
     source = {"fixtures": "fixture_responses", "odds": "odds_rows", "commentary": "commentary_docs"}[table]
     return read_table(spark, tables_dir, source).select(F.col("extract_date").alias("process_date")).distinct()
 
@@ -99,7 +100,7 @@ def written_silver(spark: SparkSession, tables_dir: str, table: str,
     """Build silver `table`, write it to a fresh lake and read it back."""
     lake = Lake(spark, fresh_folder(spark, f"silver-{table}"))
     lake.write_silver(build_silver(spark, tables_dir, table, distinct_teams), table,
-                      dates=_source_dates(spark, tables_dir, table))
+                      dates=source_dates(spark, tables_dir, table))
     return lake.read_silver(table)
 
 
