@@ -401,28 +401,31 @@ def upsert_gold(lake: Lake, fixtures: DataFrame, odds: DataFrame, aliases: DataF
     gold is stored by pair bucket.  Applying dates replaces their silver
     partitions and recomputes only the buckets whose pairs occur in the old or
     new rows of those dates; other buckets are untouched.  Reapplying a date
-    replaces its contribution.
+    replaces its contribution.  The new silver rows and the recomputed gold
+    rows are each written once to the checkpoint folder, so every later step
+    reads them instead of recomputing them.
     """
     spark = lake.spark
     lookup = alias_lookup(aliases)
     batch = spark.createDataFrame([(d,) for d in dates], "process_date date")
-    new_fixtures = fixture_ops.silver_fixtures(fixtures.where(F.col("extract_date").isin(dates)), lookup)
-    new_odds = odds_ops.silver_odds(odds.where(F.col("extract_date").isin(dates)), lookup)
+    in_batch = F.col("extract_date").isin(dates)
+    new_fixtures = materialize(fixture_ops.silver_fixtures(fixtures.where(in_batch), lookup), "upsert-fixtures")
+    new_odds = materialize(odds_ops.silver_odds(odds.where(in_batch), lookup), "upsert-odds")
 
-    def buckets_of(frame: DataFrame) -> set[int]:
-        return {r["b"] for r in frame.select(pair_bucket(buckets).alias("b")).distinct().collect()}
+    def pairs(frame: DataFrame) -> DataFrame:
+        return frame.select("home_team", "away_team")
 
-    touched = set()
-    for table in ("fixtures", "odds"):
-        touched |= buckets_of(lake.read_silver(table).where(F.col("process_date").isin(dates)))
-    touched |= buckets_of(new_fixtures) | buckets_of(new_odds)
+    old = [lake.read_silver(t).where(F.col("process_date").isin(dates)) for t in ("fixtures", "odds")]
+    every = pairs(old[0]).unionByName(pairs(old[1])).unionByName(pairs(new_fixtures)).unionByName(pairs(new_odds))
+    touched = {r["b"] for r in every.select(pair_bucket(buckets).alias("b")).distinct().collect()}
     lake.write_silver(new_fixtures, "fixtures", dates=batch)
     lake.write_silver(new_odds, "odds", dates=batch)
     if not touched:
         return
     in_touched = pair_bucket(buckets).isin(sorted(touched))
-    gold = pair_matches(lake.read_silver("fixtures").where(in_touched),
-                        lake.read_silver("odds").where(in_touched)).withColumn("pair_bucket", pair_bucket(buckets))
+    gold = materialize(pair_matches(lake.read_silver("fixtures").where(in_touched),
+                                    lake.read_silver("odds").where(in_touched))
+                       .withColumn("pair_bucket", pair_bucket(buckets)), "upsert-gold")
     path = lake.gold_path("matches_by_pair")
     (gold.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("pair_bucket").format(lake.fmt).save(path))
