@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,7 +77,10 @@ class Lake:
         if dates is not None and existing:
             rerun = [r["process_date"] for r in dates.select("process_date").distinct().collect()
                      if r["process_date"] in existing]
+        # The dates that receive rows are observed during the write itself.
+        written = Observation(f"silver-{table}")
         (df.select(*[f.name for f in SILVER[table].fields])
+           .observe(written, F.collect_set("process_date").alias("dates"))
            .hint("rebalance", "process_date")
            .write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
@@ -85,8 +88,10 @@ class Lake:
            .format(self.fmt)
            .save(self.silver_path(table)))
         if rerun:
-            refilled = {r["process_date"] for r in
-                        df.where(F.col("process_date").isin(rerun)).select("process_date").distinct().collect()}
+            refilled = _observed_dates(written)
+            if refilled is None:
+                refilled = {r["process_date"] for r in df.where(F.col("process_date").isin(rerun))
+                            .select("process_date").distinct().collect()}
             for day in sorted(set(rerun) - refilled):
                 self.empty_partition(table, day)
 
@@ -152,5 +157,16 @@ class Lake:
             F.col("row_count").cast("bigint").alias("row_count"))
 
 
+def _observed_dates(observation: Observation) -> set | None:
+    """Dates an observed write gave rows to, or None when no metrics were
+    reported (a write without input tasks reports none); the caller then
+    asks the data instead."""
+    try:
+        metrics = observation.get
+    except Exception:
+        return None
+    return set(metrics.get("dates") or [])
+
+
 def empty_report(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], WRITE_REPORT)
