@@ -87,3 +87,35 @@ def test_canonical_names_through_a_shuffle_join_with_many_null_names(spark):
         assert "BroadcastHashJoin" not in mapped._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _lenient_int_rule(text):
+    """The rule in plain Python: optional sign, digits, optional fraction; truncate."""
+    import re
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t):
+        return None
+    sign = -1 if t.startswith("-") else 1
+    digits = t.lstrip("+-").split(".")[0] or "0"
+    value = sign * int(digits)
+    return value if -2**31 <= value < 2**31 else None
+
+
+def test_lenient_int_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    samples = []
+
+    @settings(max_examples=400, database=None)
+    @given(st.text(alphabet=" +-.0123456789e", max_size=14))
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    samples += ["2147483647", "2147483648", "-2147483648", "-2147483649", "0007.90"]
+    frame = spark.createDataFrame([(t,) for t in samples], "t string")
+    got = [(r["t"], r["i"]) for r in frame.select("t", lenient_int(F.col("t")).alias("i")).collect()]
+    assert got == [(t, _lenient_int_rule(t)) for t in samples]
