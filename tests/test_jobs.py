@@ -140,10 +140,19 @@ def test_validate_payloads(spark, scratch):
     assert got == {i: ok for i, (_, _, ok) in enumerate(cases)}
 
 
-def test_refresh_day_is_repeatable(spark, small_dir):
-    first = jobs.refresh_day(spark, small_dir, "2022-04-10")
-    assert rows(first) == rows(jobs.refresh_day(spark, small_dir, "2022-04-10"))
-    assert {r["table_name"] for r in first.collect()} == {"fixtures", "odds", "gold"}
+def test_refresh_day_is_repeatable(spark, small_dir, scratch):
+    lake = Lake(spark, f"{scratch}/lake")
+    payloads = read_table(spark, small_dir, "captured_payloads")
+    aliases = read_table(spark, small_dir, "team_aliases")
+    first = rows(jobs.refresh(lake, payloads, aliases, D(2022, 4, 10)))
+    tables = {t: rows(lake.read_silver(t)) for t in ("fixtures", "odds")}
+    gold = rows(lake.read_gold(jobs.GOLD_MATCHES))
+    second = rows(jobs.refresh(lake, payloads, aliases, D(2022, 4, 10)))
+    assert second == first
+    assert {t: rows(lake.read_silver(t)) for t in ("fixtures", "odds")} == tables
+    assert rows(lake.read_gold(jobs.GOLD_MATCHES)) == gold
+    assert {r[0] for r in first} == {"fixtures", "odds", "gold"}
+    assert rows(jobs.refresh_day(spark, small_dir, "2022-04-10")) == first
 
 
 def test_upsert_gold_equals_rebuild_after_every_application(spark, scratch):
