@@ -147,11 +147,12 @@ def _date(text):
         return None
 
 
-def brute_force(pages, targets):
+def brute_force(pages, targets, everything=False):
     import re
-    saved = {}
+    saved, stamps = {}, {}
     for p in pages:
         saved[(p["snapshot_id"], p["page_no"])] = p["html"]
+        stamps[p["snapshot_id"]] = max(stamps.get(p["snapshot_id"], p["captured_at"]), p["captured_at"])
     totals = {}
     for (snap, page_no), html in saved.items():
         if page_no == 1:
@@ -182,13 +183,15 @@ def brute_force(pages, targets):
                     continue
                 home, away = teams.split(" - ")[:2]
                 odds = [re.sub(r"<[^>]*>", "", a) for a in rest[1:4]]
-                games.append((snap, page_no, section, date, home, away, *odds))
+                games.append((snap, page_no, section, date, home, away, *odds, row_no, stamps[snap]))
     first = {}
     for snap, page_no, section, date in sections:
         key = (snap, date)
         first[key] = min(first.get(key, (page_no, section)), (page_no, section))
+    if everything:
+        return games
     wanted = {(t["snapshot_id"], t["target_date"]) for t in targets}
-    out = [(g[0], g[3], *g[4:]) for g in games
+    out = [(g[0], g[3], *g[4:9]) for g in games
            if (g[0], g[3]) in wanted and first.get((g[0], g[3])) == (g[1], g[2])]
     return sorted(out), sorted(rejects)
 
@@ -273,3 +276,40 @@ def test_odds_drift_against_brute_force(spark, small_dir):
         r = got[key]
         assert r["captures"] == len({g["snapshot_id"] for g in rows_})
         assert (r["first_odd_home"], r["last_odd_away"]) == (first["odd_home"], last["odd_away"])
+
+
+def test_all_sections_and_archive_match_the_independent_parser(spark, odd_dir):
+    pages = spark.read.parquet(f"{odd_dir}/result_pages.parquet").collect()
+    targets = spark.read.parquet(f"{odd_dir}/page_targets.parquet").collect()
+    games = brute_force(pages, targets, everything=True)
+    wanted = {(t["snapshot_id"], t["target_date"]) for t in targets}
+    # A page saved twice appears once among the saved pages of the brute force.
+    expected_all = sorted((g[0], g[3], *g[4:9]) for g in games if (g[0], g[3]) in wanted)
+    got_all = sorted(tuple(r) for r in page_plans.odds_all_sections(spark, odd_dir).collect())
+    assert got_all == expected_all
+
+    latest = {}
+    for g in games:
+        key = (g[3], g[4], g[5])
+        rank = (g[10], g[0], -g[1], -g[9])
+        if key not in latest or rank > latest[key][0]:
+            latest[key] = (rank, (*key, *g[6:9], g[0]))
+    expected_archive = sorted(v for _, v in latest.values())
+    got_archive = sorted(tuple(r) for r in page_plans.page_odds_archive(spark, odd_dir).collect())
+    assert got_archive == expected_archive
+
+
+def test_gold_from_pages_pairs_page_odds_with_fixtures(spark, small_dir):
+    from tests.helpers import sql_rows
+    from pitchlake.plans.silver import SILVER_FIXTURES_SQL
+    pages = spark.read.parquet(f"{small_dir}/result_pages.parquet").collect()
+    targets = spark.read.parquet(f"{small_dir}/page_targets.parquet").collect()
+    page_odds, _ = brute_force(pages, targets)
+    aliases = {r["alias"]: r["canonical"] for r in spark.read.parquet(f"{small_dir}/team_aliases.parquet").collect()}
+    odds = [(aliases.get(h, h), aliases.get(a, a), *o) for _, _, h, a, *o in page_odds]
+    fixtures = sql_rows(small_dir, SILVER_FIXTURES_SQL)
+    expected = sorted(
+        (f[1], f[3], f[4], o[2], o[3], o[4], f[7], f[8], f[5], f[6])
+        for f in fixtures for o in odds if f[3] is not None and f[4] is not None and (f[3], f[4]) == (o[0], o[1]))
+    got = sorted((tuple(r) for r in page_plans.gold_from_pages(spark, small_dir).collect()), key=repr)
+    assert got == sorted(expected, key=repr)

@@ -88,3 +88,29 @@ def test_validation_agrees_with_the_json_module(spark, request, which):
     expected = {p["payload_id"]: json_module_valid(p["source"], p["payload"]) for p in payloads}
     got = {r["payload_id"]: r["valid"] for r in jobs.validate_payloads(spark, tables_dir).collect()}
     assert got == expected
+
+
+def _records(source, value):
+    if source == "odds_portal":
+        return len(value)
+    if source == "api_football":
+        return len(value.get("response") or [])
+    return sum(len(m.get("comments") or []) for m in value.get("matches") or [])
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_empty_days_against_the_json_module(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    payloads = spark.read.parquet(f"{tables_dir}/captured_payloads.parquet").collect()
+    latest = {}
+    for p in payloads:
+        key = (p["source"], p["extract_date"])
+        latest[key] = max(latest.get(key, p["run_id"]), p["run_id"])
+    records = {}
+    for p in payloads:
+        key = (p["source"], p["extract_date"])
+        if p["run_id"] == latest[key] and json_module_valid(p["source"], p["payload"]):
+            records[key] = records.get(key, 0) + _records(p["source"], json.loads(p["payload"]))
+    expected = sorted(k for k, n in records.items() if n == 0)
+    got = sorted(tuple(r) for r in jobs.empty_day_partitions(spark, tables_dir).collect())
+    assert got == expected
