@@ -313,3 +313,34 @@ def test_gold_from_pages_pairs_page_odds_with_fixtures(spark, small_dir):
         for f in fixtures for o in odds if f[3] is not None and f[4] is not None and (f[3], f[4]) == (o[0], o[1]))
     got = sorted((tuple(r) for r in page_plans.gold_from_pages(spark, small_dir).collect()), key=repr)
     assert got == sorted(expected, key=repr)
+
+
+def test_odds_source_diff_against_independent_sides(spark, small_dir):
+    from tests.helpers import sql_rows
+    from pitchlake.plans.audits import odds_source_diff
+    from pitchlake.plans.silver import SILVER_ODDS_SQL
+    pages = spark.read.parquet(f"{small_dir}/result_pages.parquet").collect()
+    targets = spark.read.parquet(f"{small_dir}/page_targets.parquet").collect()
+    page_odds, _ = brute_force(pages, targets)
+    aliases = {r["alias"]: r["canonical"] for r in spark.read.parquet(f"{small_dir}/team_aliases.parquet").collect()}
+    sides = {}
+    for _, day, home, away, *odds in page_odds:
+        home, away = aliases.get(home, home), aliases.get(away, away)
+        if home is not None and away is not None:
+            sides.setdefault((day, home, away), (set(), set()))[0].add(tuple(odds))
+    days = {key[0] for key in sides}
+    for home, away, *odds, process_date in sql_rows(small_dir, SILVER_ODDS_SQL):
+        day = process_date - dt.timedelta(days=1)
+        if day in days and home is not None and away is not None:
+            sides.setdefault((day, home, away), (set(), set()))[1].add(tuple(odds))
+
+    def status(p, r):
+        if not r:
+            return "pages_only"
+        if not p:
+            return "rows_only"
+        return "equal" if p == r else "differ"
+
+    expected = sorted((*key, status(*sets)) for key, sets in sides.items())
+    got = sorted(tuple(r) for r in odds_source_diff(spark, small_dir).collect())
+    assert got == expected
