@@ -344,3 +344,21 @@ def test_odds_source_diff_against_independent_sides(spark, small_dir):
     expected = sorted((*key, status(*sets)) for key, sets in sides.items())
     got = sorted(tuple(r) for r in odds_source_diff(spark, small_dir).collect())
     assert got == expected
+
+
+def test_odds_drift_against_the_independent_parser(spark, odd_dir):
+    pages = spark.read.parquet(f"{odd_dir}/result_pages.parquet").collect()
+    games = brute_force(pages, [], everything=True)
+    groups = {}
+    for g in games:
+        groups.setdefault((g[3], g[4], g[5]), []).append(g)
+    expected = {}
+    for key, found in groups.items():
+        first = min(found, key=lambda g: (g[10], g[0], g[1], g[9]))
+        last = max(found, key=lambda g: (g[10], g[0], -g[1], -g[9]))
+        expected[key] = (len({g[0] for g in found}), *first[6:9], *last[6:9])
+    got = {(r["match_date"], r["home_team"], r["away_team"]):
+           (r["captures"], r["first_odd_home"], r["first_odd_draw"], r["first_odd_away"],
+            r["last_odd_home"], r["last_odd_draw"], r["last_odd_away"])
+           for r in page_plans.odds_drift(spark, odd_dir).collect()}
+    assert got == expected
