@@ -326,42 +326,50 @@ def resume_after_stop(spark: SparkSession, tables_dir: str, batch_days: int = 12
 
 # stored current fixtures
 
-def _current_path(lake: Lake) -> str | None:
-    """Folder of the newest version of the stored current-fixtures table."""
-    pointer = f"{lake.root}/current/_versions"
-    if not path_exists(lake.spark, pointer):
-        return None
-    latest = lake.spark.read.parquet(pointer).agg(F.max_by("path", "version").alias("path")).first()
-    return latest["path"]
+CURRENT_BUCKETS = 64
 
 
-def upsert_fixtures(lake: Lake, responses: DataFrame) -> None:
+def _current_path(lake: Lake) -> str:
+    return f"{lake.root}/current/fixtures"
+
+
+def id_bucket(buckets: int = CURRENT_BUCKETS):
+    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+
+
+def upsert_fixtures(lake: Lake, responses: DataFrame, buckets: int = CURRENT_BUCKETS) -> None:
     """Merge captures into the stored current-fixtures table.
 
-    The stored table keeps each fixture's ordering keys, so merging new
-    captures is the same `max_by` over stored and new versions; captures
-    older than the kept version lose, however late they come, and merging the
-    same captures twice changes nothing.  Each merge writes a new version of
-    the table and then records it, so a failed merge leaves the previous
-    version current.
+    The table is stored by fixture-id bucket and keeps each fixture's
+    ordering keys, so a merge reads and rewrites only the buckets its captures
+    touch: stored and new versions of those buckets go through the same
+    `max_by`, which lets a capture older than the kept version lose however
+    late it comes.  Merging the same captures twice changes nothing, so a
+    merge stopped part way is completed by running it again.
     """
     spark = lake.spark
-    incoming = fixture_ops.fixture_versions(responses)
+    incoming = materialize(fixture_ops.fixture_versions(responses).withColumn("id_bucket", id_bucket(buckets)),
+                           "current-incoming")
+    touched = sorted(r["id_bucket"] for r in incoming.select("id_bucket").distinct().collect())
+    if not touched:
+        return
     path = _current_path(lake)
-    if path is not None:
-        incoming = incoming.unionByName(spark.read.schema(incoming.schema).parquet(path))
-    merged = fixture_ops.latest_versions(incoming)
-    stamp = dt.datetime.now(dt.timezone.utc)
-    version_path = f"{lake.root}/current/fixtures-{stamp.strftime('%Y%m%d%H%M%S%f')}"
-    merged.write.parquet(version_path)
-    version = spark.createDataFrame([(version_path, stamp.timestamp())], "path string, version double")
-    version.write.mode("append").parquet(f"{lake.root}/current/_versions")
+    versions = incoming.drop("id_bucket")
+    if path_exists(spark, path):
+        stored = (spark.read.parquet(path).where(F.col("id_bucket").isin(touched))
+                  .select(*versions.columns))
+        versions = versions.unionByName(stored)
+    # The merged buckets are written aside first: the stored table cannot be
+    # read and replaced by the same job.
+    merged = materialize(fixture_ops.latest_versions(versions).withColumn("id_bucket", id_bucket(buckets)),
+                         "current-merged")
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("id_bucket").parquet(path))
 
 
 def read_current(lake: Lake, aliases: DataFrame) -> DataFrame:
     """The stored current fixtures with canonical names and the query's columns."""
-    path = _current_path(lake)
-    frame = lake.spark.read.parquet(path).select(*fixture_ops.CURRENT_COLUMNS)
+    frame = lake.spark.read.parquet(_current_path(lake)).select(*fixture_ops.CURRENT_COLUMNS)
     return canonical_names(frame, fixture_ops.TEAM_COLUMNS, alias_lookup(aliases))
 
 
