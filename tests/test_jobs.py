@@ -216,3 +216,13 @@ def test_repartitioned_inputs_give_the_same_gold(spark, small_dir):
         spread = pair_matches(silver_fixtures(responses.repartition(parts), lookup),
                               silver_odds(odds.repartition(parts, "home_team"), lookup))
         assert rows(spread) == baseline
+
+
+def test_command_line_runs_the_daily_transform_and_gold(spark, scratch, capsys):
+    from pitchlake.__main__ import main
+    sample(spark, f"{scratch}/in")
+    main(["bronze-to-silver", "--src", f"{scratch}/in", "--dest", f"{scratch}/lake", "--process-date", "2022-04-10"])
+    main(["gold", "--dest", f"{scratch}/lake"])
+    out = capsys.readouterr().out
+    assert "fixtures" in out and "gold" in out
+    assert Lake(spark, f"{scratch}/lake").read_gold(jobs.GOLD_MATCHES).count() == 2
