@@ -137,13 +137,8 @@ def open_pairs(members: DataFrame, known: DataFrame, sets: DataFrame) -> DataFra
     return tasks.groupBy("hash", "probe_block", "index_block").applyInArrow(tree_join, "a bigint, b bigint").distinct()
 
 
-def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """For each row: key, n_shingles and component_id, the smallest key that links lead to.
-
-    Rows with equal sets are linked.  Null and empty texts have no shingles and
-    link with nothing; their component is their own key.  Keys may repeat or be
-    null; a group whose keys are all null has a null component.
-    """
+def grouped(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(key, row, n, group) for each row; similar rows share a group, and rows without shingles have none."""
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("row"), F.arrow_udf(sketch, SKETCH_DDL)(F.col(text)).alias("s"))
     rows = materialize(rows.select("key", "row", "s.*"), "sketches")
     classes = rows.filter("n > 0").groupBy(F.col("set_id").alias("id")).agg(
@@ -171,13 +166,36 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     if not more.isEmpty():
         known = components(first_links.union(more))
 
-    named = rows.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
-    smallest = named.filter("group is not null").groupBy("group").agg(F.min("key").alias("component_id"))
-    return named.join(smallest, "group", "left").select(
+    return rows.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "key", "row", "n", F.coalesce("component", "set_id").alias("group"))
+
+
+def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """For each row: key, n_shingles and component_id, the smallest key that links lead to.
+
+    Rows with equal sets are linked.  Null and empty texts have no shingles and
+    link with nothing; their component is their own key.  Keys may repeat or be
+    null; a group whose keys are all null has a null component.
+    """
+    rows = grouped(docs, key, text)
+    smallest = rows.filter("group is not null").groupBy("group").agg(F.min("key").alias("component_id"))
+    return rows.join(smallest, "group", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id"))
 
 
+def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """`docs` with one row of each group of near copies, that with the smallest key.
+
+    Null and empty texts stay.  Rows with equal key and text count as one.
+    """
+    groups = grouped(docs, key, text)
+    first = groups.filter("group is not null").groupBy("group").agg(F.min(F.struct("key", "row"))["row"].alias("row")).select("row")
+    kept = materialize(first.union(groups.filter("group is null").select("row")).distinct(), "kept")
+    rows = docs.select(F.xxhash64(key, text).alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    return rows.join(kept, "row", "left_semi").groupBy("row").agg(F.first("doc").alias("doc")).select("doc.*")
+
+
 def near_copy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per document with the group of near copies it belongs to."""
     return near_copies(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -159,6 +159,19 @@ def seated(word: np.ndarray, context: np.ndarray, counts: np.ndarray, n_words: i
     return pair_sum / n, word_sum / n, totals / n
 
 
+def predictive(word: np.ndarray, context: np.ndarray, pair_rest: np.ndarray, word_rest: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Probability of each pair's word in its context.
+
+    totals: discounts by context; the parent's customers and discounts; customers
+    by context; training tokens and distinct words.
+    """
+    k = CONTEXTS + 1
+    discounted, (customers, top_discounted) = totals[:k], totals[k:k + 2]
+    context_counts, n_words = totals[k + 2:2 * k + 2], totals[2 * k + 3]
+    parent = (word_rest + (STRENGTH + top_discounted) / (n_words + 1)) / (STRENGTH + customers)
+    return (pair_rest + (STRENGTH + discounted[context]) * parent[word]) / (STRENGTH + context_counts[context])
+
+
 def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score all texts with a model of those that are not held out.
 
@@ -213,13 +226,11 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, answers = Tokens(table, common), answers.sort_by("bucket")
         totals = np.array(answers["sums"][0].as_py())
-        discounted, (customers, top_discounted) = totals[:k], totals[k:k + 2]
-        context_counts, (n_tokens, n_words) = totals[k + 2:2 * k + 2], totals[2 * k + 2:]
+        n_tokens, n_words = totals[2 * k + 2:]
         rest, seen, pair_rest = (np.concatenate([unpacked(x, kind) for x in answers[name].to_pylist()])
                                  for name, kind in (("words", np.float32), ("sizes", np.uint64), ("counts", np.float32)))
-        parent = (rest + (STRENGTH + top_discounted) / (n_words + 1)) / (STRENGTH + customers)
         word, context = np.divmod(tokens.pairs, k)
-        chance = (pair_rest + (STRENGTH + discounted[context]) * parent[word]) / (STRENGTH + context_counts[context])
+        chance = predictive(word, context, pair_rest, rest, totals)
         base = np.log10((seen + 1.0) / (n_tokens + n_words + 1))
         size = len(table)
 
