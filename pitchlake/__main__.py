@@ -1,5 +1,8 @@
 """Command line for the scheduled jobs.
 
+    python -m pitchlake land --src TABLES --dest LAKE --process-date 2022-04-10
+    python -m pitchlake landed-to-silver --src TABLES --dest LAKE --process-date 2022-04-10
+    python -m pitchlake refresh --src TABLES --dest LAKE --process-date 2022-04-10
     python -m pitchlake bronze-to-silver --src TABLES --dest LAKE --process-date 2022-04-10
     python -m pitchlake gold --dest LAKE
     python -m pitchlake backfill --src TABLES --dest LAKE --start 2022-04-01 --end 2022-06-15
@@ -19,11 +22,15 @@ from pitchlake.sources.tables import read_table
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="pitchlake", description="football lake jobs")
     commands = parser.add_subparsers(dest="command", required=True)
-    daily = commands.add_parser("bronze-to-silver", help="one run date's bronze inputs to silver")
-    daily.add_argument("--src", required=True)
-    daily.add_argument("--dest", required=True)
-    daily.add_argument("--process-date", required=True)
-    daily.add_argument("--with-commentary", action="store_true")
+    for name, text in (("land", "one run date's captured payloads to bronze"),
+                       ("landed-to-silver", "a landed run date to silver, then gold"),
+                       ("refresh", "one run date from captured payloads to gold"),
+                       ("bronze-to-silver", "one run date's input tables to silver")):
+        daily = commands.add_parser(name, help=text)
+        daily.add_argument("--src", required=True)
+        daily.add_argument("--dest", required=True)
+        daily.add_argument("--process-date", required=True)
+        daily.add_argument("--with-commentary", action="store_true")
     rebuild = commands.add_parser("gold", help="rebuild gold from all silver")
     rebuild.add_argument("--dest", required=True)
     ranged = commands.add_parser("backfill", help="silver for every date in a range, then gold")
@@ -37,6 +44,16 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"pitchlake-{args.command}")
     if args.command == "bronze-to-silver":
         report = jobs.bronze_to_silver(spark, args.src, args.process_date, args.with_commentary, dest=args.dest)
+    elif args.command in ("land", "landed-to-silver", "refresh"):
+        lake, day = Lake(spark, args.dest), dt.date.fromisoformat(args.process_date)
+        payloads = read_table(spark, args.src, "captured_payloads")
+        aliases = read_table(spark, args.src, "team_aliases")
+        if args.command == "land":
+            report = jobs.land(lake, payloads.where(payloads["extract_date"] == day))
+        elif args.command == "refresh":
+            report = jobs.refresh(lake, payloads, aliases, day, args.with_commentary)
+        else:
+            report = jobs.refresh_landed(lake, aliases, day, args.with_commentary)
     elif args.command == "gold":
         report = jobs.rebuild_gold(Lake(spark, args.dest))
     else:

@@ -9,17 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchlake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
-
-def alias_lookup(aliases: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """One (alias, canonical) row per alias, broadcast when it is small enough.
+def alias_lookup(aliases: DataFrame) -> DataFrame:
+    """One (alias, canonical) row per alias.
 
     Rows that repeat an alias are copies, so keeping one per alias changes no
-    mapping.  The raw row count bounds the deduplicated size.
+    mapping.  Spark broadcasts the lookup when its size allows.
     """
-    lookup = aliases.select("alias", "canonical").dropDuplicates(["alias"])
-    return bounded_broadcast(lookup, max_broadcast_rows, known_rows=aliases.count())
+    return aliases.select("alias", "canonical").dropDuplicates(["alias"])
 
 
 # Prefix of the stand-in join keys of NULL names; no alias starts with it.

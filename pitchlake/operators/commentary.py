@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.casts import lenient_int
 from pitchlake.functions.names import canonical_names
-from pitchlake.operators.joins import bounded_broadcast
-from pitchlake.operators.partitioning import spread
 
 SILVER_COMMENTARY_COLUMNS = ["match_id", "minute", "represent_min", "second", "team_name", "text",
                              "process_date"]
@@ -29,8 +27,7 @@ def team_entries(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("extract_date").alias("process_date"), F.inline("teams"))
 
 
-def silver_commentary(docs: DataFrame, lookup: DataFrame, distinct_teams: bool = False,
-                      max_broadcast_rows: int = 500_000) -> DataFrame:
+def silver_commentary(docs: DataFrame, lookup: DataFrame, distinct_teams: bool = False) -> DataFrame:
     """Bronze commentary to silver: one row per comment and matching team entry.
 
     A comment pairs with every team entry of its run date whose id equals its
@@ -38,15 +35,12 @@ def silver_commentary(docs: DataFrame, lookup: DataFrame, distinct_teams: bool =
     entries are kept apart unless `distinct_teams` is set, in which case each
     distinct (id, name) of a date counts once.  match_id, minute and second are
     read as lenient integers.  The team entries are one small row per team and
-    document, broadcast when their count allows.
+    document.
     """
-    docs = spread(docs)
     entries = team_entries(docs).where(F.col("id").isNotNull())
     if distinct_teams:
         entries = entries.dropDuplicates(["process_date", "id", "name"])
-    entries = bounded_broadcast(entries.select("process_date", F.col("id").alias("team"),
-                                               F.col("name").alias("team_name")),
-                                max_broadcast_rows)
+    entries = entries.select("process_date", F.col("id").alias("team"), F.col("name").alias("team_name"))
     rows = comments(docs).join(entries, ["process_date", "team"], "left")
     silver = rows.select(
         lenient_int(F.col("match_id")).alias("match_id"),
@@ -78,7 +72,7 @@ def match_timeline(docs: DataFrame) -> DataFrame:
             second.isNull().alias("k3"), second.alias("second"),
             i.alias("position"), c["text"].alias("text"))
 
-    matches = spread(docs).select("doc_id", F.posexplode("matches").alias("match_index", "m"))
+    matches = docs.select("doc_id", F.posexplode("matches").alias("match_index", "m"))
     ordered = matches.select(
         "doc_id", "match_index", F.col("m.match_id").alias("match_id"),
         F.array_sort(F.transform(F.col("m.comments"), keyed)).alias("timeline"))

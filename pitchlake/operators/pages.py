@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pitchlake.functions import html as H
 from pitchlake.functions.casts import decimal_odd
 from pitchlake.functions.dates import header_date
-from pitchlake.operators.partitioning import spread
 from pitchlake.session import materialize
 
 GAME_COLUMNS = ["home_team", "away_team", "odd_home", "odd_draw", "odd_away"]
@@ -29,12 +28,10 @@ def page_rows(pages: DataFrame, year: int | None = 2022) -> DataFrame:
     row_no is the 1-based position among the page's rows, section_no the number
     of header rows at or above it (0 before the first header), and
     section_date the date of that header (NULL when unreadable or absent).
-    page_total is the page count printed on page 1 (NULL elsewhere).  Each
-    per-page array is computed once, in its own projection, and the running
+    Each per-page array is computed once, in its own projection, and the running
     header count is one pass over the page's flags.
     """
     listed = pages.select("snapshot_id", "page_no", "captured_at",
-                          F.when(F.col("page_no") == 1, H.page_count(F.col("html"))).alias("page_total"),
                           H.listing_rows(F.col("html")).alias("rows"))
     classed = listed.select("*", F.transform("rows", H.row_class).alias("classes"))
     running = F.aggregate(
@@ -44,17 +41,17 @@ def page_rows(pages: DataFrame, year: int | None = 2022) -> DataFrame:
             F.array_append(acc["out"], acc["n"] + H.is_header_class(cls).cast("int")).alias("out")))
     zipped = F.arrays_zip(F.col("rows").alias("row_html"), F.col("classes").alias("cls"),
                           running["out"].alias("section_no"))
-    sectioned = classed.select("snapshot_id", "page_no", "captured_at", "page_total", zipped.alias("zipped"))
+    sectioned = classed.select("snapshot_id", "page_no", "captured_at", zipped.alias("zipped"))
     header_dates = F.transform(F.filter("zipped", lambda z: H.is_header_class(z["cls"])),
                                lambda z: header_date(H.header_text(z["row_html"]), year))
     dated = sectioned.select("*", header_dates.alias("header_dates"))
     # The outer form keeps Spark from re-deriving a non-empty filter that would
     # evaluate the whole page pipeline a second time; empty pages drop out next.
-    exploded = (dated.select("snapshot_id", "page_no", "captured_at", "page_total", "header_dates",
+    exploded = (dated.select("snapshot_id", "page_no", "captured_at", "header_dates",
                              F.posexplode_outer("zipped").alias("pos", "z"))
                 .where(F.col("pos").isNotNull()))
     return exploded.select(
-        "snapshot_id", "page_no", "captured_at", "page_total",
+        "snapshot_id", "page_no", "captured_at",
         (F.col("pos") + 1).cast("int").alias("row_no"),
         F.col("z.section_no").alias("section_no"),
         F.get(F.col("header_dates"), F.col("z.section_no") - 1).alias("section_date"),
@@ -109,14 +106,17 @@ class Listing:
     """
 
     def __init__(self, pages: DataFrame, year: int | None = 2022):
-        parsed = parse_games(page_rows(spread(pages), year).where(F.col("is_header") | F.col("is_game")))
+        parsed = parse_games(page_rows(pages, year).where(F.col("is_header") | F.col("is_game")))
+        # The count stands on page 1 also when that page lists no game.
+        totals = (pages.where(F.col("page_no") == 1).groupBy("snapshot_id")
+                  .agg(F.max(H.page_count(F.col("html"))).alias("total_pages")))
         by_snapshot = Window.partitionBy("snapshot_id")
         entries = (parsed.repartition("snapshot_id")
                    .dropDuplicates(["snapshot_id", "page_no", "row_no"])
-                   .withColumn("total_pages", F.max("page_total").over(by_snapshot))
                    .withColumn("captured_at", F.max("captured_at").over(by_snapshot))
+                   .join(totals, "snapshot_id", "left")
                    .where(F.col("total_pages").isNull() | (F.col("page_no") <= F.col("total_pages")))
-                   .drop("page_total", "total_pages"))
+                   .drop("total_pages"))
         entries = materialize(entries, "listing")
         self.headers = entries.where("is_header").select("snapshot_id", "page_no", "section_no",
                                                          "section_date")

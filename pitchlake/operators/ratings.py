@@ -18,30 +18,31 @@ from pyspark.sql import functions as F
 from pitchlake.session import materialize
 
 
-def team_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
+def team_components(edges: DataFrame) -> DataFrame:
     """(team, component) for every team of the (home_team, away_team) edges.
 
     The component is the smallest team name reachable.  Each round every team
-    takes the smallest label among itself and its neighbours; rounds stop when
-    no label changes.  Each round's labels are written to the checkpoint
-    folder, which keeps the plan short however many rounds run.
+    takes the smallest label among itself and its neighbours, then the label
+    that this label's team has, so long chains of teams need few rounds; rounds
+    go on until no label changes.  Each round's labels are written to the
+    checkpoint folder, which keeps the plan short however many rounds run.
     """
     pairs = edges.select(F.col("home_team").alias("a"), F.col("away_team").alias("b"))
     links = materialize(pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
                         .distinct(), "team-links")
     labels = materialize(links.select(F.col("a").alias("team")).distinct()
                          .withColumn("component", F.col("team")), "team-labels")
-    for _ in range(max_rounds):
+    while True:
         offered = (links.join(labels.withColumnRenamed("team", "b"), "b")
                    .groupBy(F.col("a").alias("team")).agg(F.min("component").alias("offer")))
-        updated = (labels.join(offered, "team", "left")
-                   .select("team", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                           (F.col("offer") < F.col("component")).alias("changed")))
-        updated = materialize(updated, "team-labels")
+        lower = labels.join(offered, "team").select(
+            "team", F.least("component", "offer").alias("label"), F.col("component").alias("before"))
+        onward = labels.select(F.col("team").alias("label"), F.col("component").alias("next"))
+        updated = materialize(lower.join(onward, "label").select(
+            "team", F.least("label", "next").alias("component"), "before"), "team-labels")
         labels = updated.select("team", "component")
-        if updated.where("changed").limit(1).count() == 0:
-            break
-    return labels
+        if updated.where("component <> before").isEmpty():
+            return labels
 
 
 def _replay(start: float, k: float):

@@ -131,8 +131,24 @@ def gold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pair_matches(build_silver(spark, tables_dir, "fixtures"), build_silver(spark, tables_dir, "odds"))
 
 
-def implied_from_gold(gold: DataFrame) -> DataFrame:
-    """Normalised outcome probabilities and margin of gold rows with three valid odds."""
+def weighted_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold matches with a result, counted instead of listed.
+
+    `weight` gold rows share a team pair, month (as `date`), outcome (as scores of
+    -1, 0 or 1 against 0) and odds.  Both sides are counted before they are joined.
+    """
+    fixtures = build_silver(spark, tables_dir, "fixtures").select(
+        "home_team", "away_team", F.substring("date", 1, 7).alias("date"),
+        F.signum(F.col("score_home_ft") - F.col("score_away_ft")).alias("score_home_ft"))
+    fixtures = fixtures.where("score_home_ft is not null").groupBy(*fixtures.columns).agg(F.count("*").alias("n_fixtures"))
+    odds = build_silver(spark, tables_dir, "odds").groupBy(
+        "home_team", "away_team", "odd_home", "odd_draw", "odd_away").agg(F.count("*").alias("n_odds"))
+    return fixtures.join(odds, ["home_team", "away_team"]).select(
+        "*", F.lit(0).alias("score_away_ft"), (F.col("n_fixtures") * F.col("n_odds")).alias("weight"))
+
+
+def implied_from_gold(gold: DataFrame, *more: str) -> DataFrame:
+    """Normalised outcome probabilities and margin of gold rows with three valid odds; `more` columns are kept."""
     h, d, a = (decimal_odd(F.col(c)) for c in ("odd_home", "odd_draw", "odd_away"))
     total = 1 / F.col("h") + 1 / F.col("d") + 1 / F.col("a")
     outcome = (F.when(F.col("score_home_ft") > F.col("score_away_ft"), "H")
@@ -145,7 +161,7 @@ def implied_from_gold(gold: DataFrame) -> DataFrame:
         "date", "home_team", "away_team", "odd_home", "odd_draw", "odd_away",
         ((1 / F.col("h")) / F.col("s")).alias("p_home"), ((1 / F.col("d")) / F.col("s")).alias("p_draw"),
         ((1 / F.col("a")) / F.col("s")).alias("p_away"), (F.col("s") - 1).alias("overround"),
-        outcome.alias("outcome"))
+        outcome.alias("outcome"), *more)
 
 
 def implied_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,13 +171,14 @@ def implied_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def favourite_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month, how often the outcome with the strictly lowest odd happened."""
-    rows = implied_probabilities(spark, tables_dir).where(F.col("outcome").isNotNull())
+    rows = implied_from_gold(weighted_gold(spark, tables_dir), "weight")
     h, d, a = (F.col(c).cast("double") for c in ("odd_home", "odd_draw", "odd_away"))
     favourite = (F.when((h < d) & (h < a), "H").when((d < h) & (d < a), "D").when((a < h) & (a < d), "A"))
-    picked = rows.select(F.substring("date", 1, 7).alias("month"), "outcome", favourite.alias("favourite"))
+    picked = rows.select(F.substring("date", 1, 7).alias("month"), "outcome", "weight", favourite.alias("favourite"))
     return (picked.where(F.col("favourite").isNotNull())
-            .groupBy("month").agg(F.count(F.lit(1)).alias("matches"),
-                                  F.count(F.when(F.col("outcome") == F.col("favourite"), 1)).alias("favourite_wins"))
+            .groupBy("month").agg(F.sum("weight").alias("matches"),
+                                  F.sum(F.when(F.col("outcome") == F.col("favourite"), F.col("weight")).otherwise(0))
+                                  .alias("favourite_wins"))
             .withColumn("hit_rate", F.col("favourite_wins") / F.col("matches")))
 
 
@@ -174,14 +191,14 @@ def bookmaker_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     share of matches where that outcome happened.  A well-calibrated market
     has the two close.
     """
-    rows = implied_probabilities(spark, tables_dir).where(F.col("outcome").isNotNull())
+    rows = implied_from_gold(weighted_gold(spark, tables_dir), "weight")
     sides = F.array(*[F.struct(F.lit(code).alias("side"), F.col(col).alias("p"))
                       for code, col in (("H", "p_home"), ("D", "p_draw"), ("A", "p_away"))])
-    scored = rows.select(F.col("outcome").alias("result"), F.inline(sides))
+    scored = rows.select(F.col("outcome").alias("result"), "weight", F.inline(sides))
     bucket = F.least(F.floor(F.col("p") * 10), F.lit(9)).cast("int")
     return (scored.groupBy(F.col("side").alias("outcome"), bucket.alias("bucket"))
-            .agg(F.count(F.lit(1)).alias("matches"), F.avg("p").alias("mean_probability"),
-                 F.avg((F.col("result") == F.col("side")).cast("double")).alias("hit_rate")))
+            .agg(F.sum("weight").alias("matches"), (F.sum(F.col("p") * F.col("weight")) / F.sum("weight")).alias("mean_probability"),
+                 (F.sum(F.when(F.col("result") == F.col("side"), F.col("weight")).otherwise(0)) / F.sum("weight")).alias("hit_rate")))
 
 
 def team_results(finished: DataFrame) -> DataFrame:

@@ -107,8 +107,7 @@ def daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run date's bronze input per source: responses, fixtures, odds, documents, comments."""
     fixtures = (read_table(spark, tables_dir, "fixture_responses")
                 .groupBy("extract_date").agg(F.count(F.lit(1)).alias("responses"),
-                                             F.sum(F.coalesce(F.size("response"), F.lit(0))).alias("fixtures")))
-    fixtures = fixtures.withColumn("fixtures", F.greatest(F.col("fixtures"), F.lit(0)))
+                                             F.sum(F.greatest(F.size("response"), F.lit(0))).alias("fixtures")))
     odds = read_table(spark, tables_dir, "odds_rows").groupBy("extract_date").agg(F.count(F.lit(1)).alias("odds"))
     docs = (read_table(spark, tables_dir, "commentary_docs")
             .select("extract_date", F.aggregate(F.transform("matches", lambda m: F.greatest(F.size(m["comments"]), F.lit(0))),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.functions.dates import kickoff_instant, local_date, written_date
+from pitchlake.functions.dates import kickoff_instant, local_date, run_date_for_match, written_date
 from pitchlake.functions.names import alias_lookup
 from pitchlake.operators.fixtures import current_fixtures, fixture_elements, flat_fixture_columns
 from pitchlake.plans.silver import ALIASES_SQL
@@ -101,7 +101,7 @@ def late_fixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
     dated = elements.select("response_id", F.col("f.fixture.id").alias("fixture_id"),
                             written_date(F.col("f.fixture.date")).alias("match_date"), "extract_date")
     late = F.datediff("extract_date", "match_date")
-    return (dated.where(F.col("match_date").isNotNull() & (late > 1))
+    return (dated.where(F.col("extract_date") > run_date_for_match(F.col("match_date")))
             .select("response_id", "fixture_id", "match_date", "extract_date",
                     late.cast("int").alias("days_late")))
 

@@ -8,6 +8,7 @@ under the session's checkpoint folder and return its report.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,7 +86,7 @@ def land(lake: Lake, payloads: DataFrame) -> DataFrame:
     (payload_id, source, extract_date, run_id).
     """
     kept = payload_ops.latest_runs(payloads)
-    (kept.select("payload", "extract_date", "source")
+    (kept.select("payload", "extract_date", "source").hint("rebalance", "extract_date", "source")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("extract_date", "source").text(lake.bronze_path))
     return kept.select("payload_id", "source", "extract_date", "run_id")
@@ -94,16 +95,26 @@ def land(lake: Lake, payloads: DataFrame) -> DataFrame:
 def read_bronze(lake: Lake, day: dt.date | None = None) -> DataFrame:
     """Landed payloads (source, extract_date, payload), optionally of one date."""
     spark = lake.spark
-    frame = (spark.read.option("basePath", lake.bronze_path).text(lake.bronze_path)
+    path = lake.bronze_path if day is None else f"{lake.bronze_path}/extract_date={day.isoformat()}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "payload string, extract_date date, source string")
+    frame = (spark.read.option("basePath", lake.bronze_path).text(path)
              .select(F.col("value").alias("payload"), F.col("extract_date").cast("date").alias("extract_date"),
                      F.col("source").cast("string").alias("source")))
-    if day is not None:
-        frame = frame.where(F.col("extract_date") == F.lit(day))
     return frame
 
 
 def quarantine(lake: Lake, validated: DataFrame) -> None:
-    """Write invalid payloads with their reason under the quarantine folder."""
+    """Write invalid payloads with their reason under the quarantine folder.
+
+    The folders of all (date, source) pairs in `validated` are replaced, so a
+    payload that a later run repaired does not stay.
+    """
+    pairs = validated.groupBy("extract_date", "source").agg(F.bool_and("valid").alias("clean")).where("clean").collect()
+    for pair in pairs:
+        folder = f"{lake.quarantine_path}/extract_date={pair['extract_date']}/source={pair['source']}"
+        if path_exists(lake.spark, folder):
+            lake.spark.createDataFrame([], "payload string, reason string").write.mode("overwrite").json(folder)
     (validated.where(~F.col("valid")).select("payload", "reason", "extract_date", "source")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("extract_date", "source").json(lake.quarantine_path))
@@ -218,7 +229,12 @@ def refresh(lake: Lake, payloads: DataFrame, aliases: DataFrame, day: dt.date,
     `with_commentary` is set.
     """
     land(lake, payloads.where(F.col("extract_date") == F.lit(day)))
-    validated = payload_ops.validate(read_bronze(lake, day))
+    return refresh_landed(lake, aliases, day, with_commentary)
+
+
+def refresh_landed(lake: Lake, aliases: DataFrame, day: dt.date, with_commentary: bool = False) -> DataFrame:
+    """The rest of a day's run, from payloads that are already landed; a day without any gives zero counts."""
+    validated = materialize(payload_ops.validate(read_bronze(lake, day)), "validated")
     quarantine(lake, validated)
     fixtures = payload_ops.fixture_records(validated)
     odds = payload_ops.odds_records(validated)
@@ -240,16 +256,31 @@ class BackfillStopped(RuntimeError):
     """Raised by a commit hook to stop a backfill between batches."""
 
 
-def _commit(lake: Lake, report: DataFrame) -> None:
-    report.write.mode("append").parquet(lake.commits_path)
+#: One row when a backfill starts and one when it ends.
+RUNS = "run string, first date, last date, finished boolean, at timestamp"
+
 
+def _record(lake: Lake, run: str, start: dt.date | None, end: dt.date | None, finished: bool) -> None:
+    row = lake.spark.createDataFrame([(run, start, end, finished)], "run string, first date, last date, finished boolean")
+    row.withColumn("at", F.current_timestamp()).write.mode("append").parquet(f"{lake.commits_path}/runs")
 
-def committed(lake: Lake) -> DataFrame:
-    """(table_name, process_date, row_count) of every committed silver partition."""
-    if not path_exists(lake.spark, lake.commits_path):
+
+def _open_run(lake: Lake, start: dt.date | None, end: dt.date | None) -> str | None:
+    """The latest backfill of the range, if it was stopped before its end."""
+    if not path_exists(lake.spark, f"{lake.commits_path}/runs"):
+        return None
+    runs = lake.spark.read.schema(RUNS).parquet(f"{lake.commits_path}/runs").where(
+        F.col("first").eqNullSafe(F.lit(start)) & F.col("last").eqNullSafe(F.lit(end)))
+    latest = runs.groupBy("run").agg(F.max("at").alias("at"), F.bool_or("finished").alias("finished")).orderBy(F.desc("at")).first()
+    return latest["run"] if latest and not latest["finished"] else None
+
+
+def committed(lake: Lake, run: str) -> DataFrame:
+    """(table_name, process_date, row_count) of every silver partition that a backfill committed."""
+    path = f"{lake.commits_path}/{run}"
+    if not path_exists(lake.spark, path):
         return lake.spark.createDataFrame([], WRITE_REPORT)
-    return lake.spark.read.schema(WRITE_REPORT).parquet(lake.commits_path).dropDuplicates(
-        ["table_name", "process_date"])
+    return lake.spark.read.schema(WRITE_REPORT).parquet(path).dropDuplicates(["table_name", "process_date"])
 
 
 def backfill_lake(lake: Lake, fixtures: DataFrame, odds: DataFrame, aliases: DataFrame,
@@ -259,10 +290,11 @@ def backfill_lake(lake: Lake, fixtures: DataFrame, odds: DataFrame, aliases: Dat
 
     Dates come from both inputs.  Each batch of `batch_days` dates (all dates
     when None) is one scan and one partitioned write per table; the batch's
-    partitions are then recorded in the commit log.  Dates already committed
-    for both tables are skipped, so a stopped backfill restarted with the same
-    arguments redoes only what was not committed; a half-written batch is
-    rewritten whole.  `after_commit(batch_no)` is called after each commit.
+    partitions are then recorded in the run's commit log.  A backfill that was
+    stopped goes on when it is called again for the same range: it skips what it
+    had committed, and rewrites a half-written batch whole.  After a backfill
+    ended, the next one processes all its dates anew, so corrected input
+    replaces old data.  `after_commit(batch_no)` is called after each commit.
     """
     spark = lake.spark
     lookup = alias_lookup(aliases)
@@ -271,28 +303,33 @@ def backfill_lake(lake: Lake, fixtures: DataFrame, odds: DataFrame, aliases: Dat
         in_range = in_range & (F.col("extract_date") >= F.lit(start))
     if end is not None:
         in_range = in_range & (F.col("extract_date") <= F.lit(end))
+    run = _open_run(lake, start, end)
+    if run is None:
+        run = f"run-{uuid.uuid4().hex[:12]}"
+        _record(lake, run, start, end, finished=False)
     dates = (fixtures.where(in_range).select("extract_date")
              .unionByName(odds.where(in_range).select("extract_date")).distinct()
              .select(F.col("extract_date").alias("process_date")))
-    done = (committed(lake).groupBy("process_date").agg(F.count(F.lit(1)).alias("n"))
+    done = (committed(lake, run).groupBy("process_date").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") >= 2).select("process_date"))
     todo = sorted(r["process_date"] for r in dates.join(done, "process_date", "left_anti").collect())
     size = batch_days or max(len(todo), 1)
     for batch_no, first in enumerate(range(0, len(todo), size)):
         batch = todo[first:first + size]
         batch_dates = spark.createDataFrame([(d,) for d in batch], "process_date date")
-        wanted = F.col("extract_date").isin(batch) if batch_days else in_range
+        wanted = F.col("extract_date").isin(batch)
         report = None
         for name, frame in (("fixtures", fixture_ops.silver_fixtures(fixtures.where(wanted), lookup)),
                             ("odds", odds_ops.silver_odds(odds.where(wanted), lookup))):
             lake.write_silver(frame, name, dates=batch_dates)
             counts = lake.partition_counts(name, batch_dates)
             report = counts if report is None else report.unionByName(counts)
-        _commit(lake, report)
+        report.write.mode("append").parquet(f"{lake.commits_path}/{run}")
         if after_commit is not None:
             after_commit(batch_no)
-    in_dates = committed(lake).join(dates, "process_date", "left_semi").select(*WRITE_REPORT.fieldNames())
-    return in_dates.unionByName(rebuild_gold(lake))
+    report = committed(lake, run).select(*WRITE_REPORT.fieldNames()).unionByName(rebuild_gold(lake))
+    _record(lake, run, start, end, finished=True)
+    return report
 
 
 def backfill(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None,

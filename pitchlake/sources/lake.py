@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchlake.sources.schemas import SILVER, WRITE_REPORT
+from pitchlake.sources.schemas import SILVER
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -32,6 +32,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder on its file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 class Lake:
     """A date-partitioned lake rooted at `root`, stored as `fmt` files."""
 
@@ -64,19 +71,16 @@ class Lake:
         """Replace the silver partitions of `table` for the dates in `df`.
 
         `dates` (one `process_date` column) lists every date the caller
-        processed.  Those that already had a partition but get no rows now
-        are replaced by an empty partition, so stale rows never survive; a
-        date without an earlier partition needs nothing, since no folder
-        reads as no rows.  A rebalance before the write lets adaptive
+        processed.  Those that get no rows now get an empty partition, in place
+        of an earlier one if there was any, so stale rows never survive and a
+        processed date can be told from one never processed.  A rebalance before the write lets adaptive
         execution split a crowded date over several tasks and merge small
         ones, so file sizes stay even without moving a whole date into one
         task.
         """
         existing = self.partition_dates(table)
-        rerun = []
-        if dates is not None and existing:
-            rerun = [r["process_date"] for r in dates.select("process_date").distinct().collect()
-                     if r["process_date"] in existing]
+        processed = [] if dates is None else [
+            r["process_date"] for r in dates.where("process_date is not null").select("process_date").distinct().collect()]
         # The dates that receive rows are observed during the write itself.
         written = Observation(f"silver-{table}")
         (df.select(*[f.name for f in SILVER[table].fields])
@@ -87,13 +91,16 @@ class Lake:
            .partitionBy("process_date")
            .format(self.fmt)
            .save(self.silver_path(table)))
-        if rerun:
-            refilled = _observed_dates(written)
-            if refilled is None:
-                refilled = {r["process_date"] for r in df.where(F.col("process_date").isin(rerun))
-                            .select("process_date").distinct().collect()}
-            for day in sorted(set(rerun) - refilled):
-                self.empty_partition(table, day)
+        if processed:
+            filled = _observed_dates(written)
+            if filled is None:
+                filled = {r["process_date"] for r in df.where(F.col("process_date").isin(processed))
+                          .select("process_date").distinct().collect()}
+            for day in sorted(set(processed) - filled):
+                if day in existing:
+                    self.empty_partition(table, day)
+                else:
+                    self.new_folder(f"{self.silver_path(table)}/process_date={day.isoformat()}")
 
     def partition_dates(self, table: str) -> set:
         """Dates that have a partition folder in `table`."""
@@ -113,6 +120,10 @@ class Lake:
                     continue
         return found
 
+    def new_folder(self, path: str) -> None:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
     def empty_partition(self, table: str, day) -> None:
         """Replace one date of `table` by an empty partition."""
         schema = T.StructType([f for f in SILVER[table].fields if f.name != "process_date"])
@@ -128,23 +139,21 @@ class Lake:
                 .option("basePath", path).load(path))
 
     def partition_counts(self, table: str, dates: DataFrame) -> DataFrame:
-        """(table_name, process_date, row_count) for each date in `dates`, zero included."""
-        counts = self.read_silver(table).groupBy("process_date").agg(F.count(F.lit(1)).alias("row_count"))
+        """(table_name, process_date, row_count) for each date in `dates`, zero included.
+
+        The dates are literals in the filter, so only their folders are read.
+        """
+        days = [r["process_date"] for r in dates.select("process_date").distinct().collect()]
+        counts = (self.read_silver(table).where(F.col("process_date").isin(days))
+                  .groupBy("process_date").agg(F.count(F.lit(1)).alias("row_count")))
         return (dates.select("process_date").distinct()
                 .join(counts, "process_date", "left")
                 .select(F.lit(table).alias("table_name"), "process_date",
                         F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
 
     # gold
-    def write_gold(self, df: DataFrame, table: str = "matches", single_file: bool = False) -> None:
-        """Replace the whole gold table.
-
-        With `single_file` the rows are gathered into one file at the very end
-        (a shuffle into one partition), so all upstream work stays parallel;
-        use it only for tables a single task can write.
-        """
-        if single_file:
-            df = df.repartition(1)
+    def write_gold(self, df: DataFrame, table: str = "matches") -> None:
+        """Replace the whole gold table."""
         df.write.mode("overwrite").format(self.fmt).save(self.gold_path(table))
 
     def read_gold(self, schema: T.StructType, table: str = "matches") -> DataFrame:
@@ -166,7 +175,3 @@ def _observed_dates(observation: Observation) -> set | None:
     except Exception:
         return None
     return set(metrics.get("dates") or [])
-
-
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], WRITE_REPORT)

@@ -20,7 +20,7 @@ from pitchlake.operators import fixtures as fixture_ops
 from pitchlake.operators import odds as odds_ops
 from pitchlake.operators import payloads as payload_ops
 from pitchlake.operators.matches import pair_matches
-from pitchlake.sources.lake import Lake
+from pitchlake.sources.lake import Lake, is_folder
 from pitchlake.sources.schemas import COMMENTARY_DOCS, INPUT_TABLES, SILVER
 
 LANDING_LOG = T.StructType([
@@ -34,12 +34,18 @@ LANDING_LOG = T.StructType([
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, pattern: str | None = None,
                 files_per_trigger: int | None = None) -> DataFrame:
-    """New files of input `table` under `source_dir` as a stream, with its declared schema."""
-    reader = (spark.readStream.schema(INPUT_TABLES[table])
-              .option("pathGlobFilter", pattern or f"{table}.parquet"))
+    """New files of input `table` under `source_dir` as a stream, with its declared schema.
+
+    A table stored as a folder of part files is streamed from that folder; a
+    single file, or files named by `pattern`, from `source_dir`.
+    """
+    reader = spark.readStream.schema(INPUT_TABLES[table])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source_dir)
+    folder = f"{source_dir.rstrip('/')}/{table}.parquet"
+    if pattern is None and is_folder(spark, folder):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", pattern or f"{table}.parquet").parquet(source_dir)
 
 
 def run_available(writer) -> None:
@@ -126,10 +132,10 @@ def stream_land(stream: DataFrame, lake: Lake, checkpoint: str) -> None:
         if not touched:
             return
         pairs = lake.spark.createDataFrame(touched, "extract_date date, source string")
-        log = (lake.spark.read.schema(LANDING_LOG).parquet(log_path)
-               .join(F.broadcast(pairs), ["extract_date", "source"], "left_semi")
-               .dropDuplicates(["payload_id"]))
-        kept = payload_ops.latest_runs(log)
+        days = sorted({day for day, _ in touched if day is not None})
+        log = (lake.spark.read.schema(LANDING_LOG).parquet(log_path).where(F.col("extract_date").isin(days))
+               .join(F.broadcast(pairs), ["extract_date", "source"], "left_semi"))
+        kept = payload_ops.latest_runs(log).dropDuplicates(["payload_id"])
         (kept.select("payload", "extract_date", "source").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("extract_date", "source")
          .text(lake.bronze_path))

@@ -173,7 +173,7 @@ def test_merge_fixture_updates_is_order_free(spark, odd_dir):
     assert rows(merged) == rows(once)
 
 
-def test_json_lake_and_single_file_gold(spark, scratch):
+def test_json_lake(spark, scratch):
     sample(spark, f"{scratch}/in")
     lake = Lake(spark, f"{scratch}/lake", fmt="json")
     inputs = [read_table(spark, f"{scratch}/in", n) for n in ("fixture_responses", "odds_rows", "team_aliases")]
@@ -181,10 +181,8 @@ def test_json_lake_and_single_file_gold(spark, scratch):
     parquet = jobs.backfill_lake(Lake(spark, f"{scratch}/parquet"), *inputs)
     assert rows(report) == rows(parquet)
     gold = pair_matches(lake.read_silver("fixtures"), lake.read_silver("odds"))
-    lake.write_gold(gold, "single", single_file=True)
-    import glob
-    assert len(glob.glob(f"{scratch}/lake/gold/single/part-*")) == 1
-    assert rows(lake.read_gold(gold.schema, "single")) == rows(gold)
+    lake.write_gold(gold)
+    assert rows(lake.read_gold(gold.schema)) == rows(gold)
 
 
 def test_run_date_and_stamp(spark):

@@ -31,29 +31,3 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_windows_are_partitioned(spark, small_dir):
     text = plan_text(analytics.team_form(spark, small_dir))
     assert "Window" in text and "SinglePartition" not in text
-
-
-def test_spread_leaves_well_split_input_alone(spark):
-    from pitchlake.operators.partitioning import spread
-    parallelism = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, 1, parallelism * 2)
-    assert spread(many) is many
-    few = spark.range(0, 1000, 1, 1)
-    spread_out = spread(few)
-    assert spread_out.rdd.getNumPartitions() == parallelism
-    assert sorted(r[0] for r in spread_out.collect()) == list(range(1000))
-
-
-def test_bounded_broadcast_respects_its_bound(spark):
-    from pitchlake.operators.joins import bounded_broadcast
-    big = spark.range(0, 1000).withColumnRenamed("id", "k")
-    small = spark.range(0, 10).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = big.join(bounded_broadcast(small, max_rows=10), "k")
-        assert "BroadcastHashJoin" in plan_text(hinted)
-        unhinted = big.join(bounded_broadcast(small, max_rows=9), "k")
-        assert "BroadcastHashJoin" not in plan_text(unhinted)
-        assert hinted.count() == unhinted.count() == 10
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -62,11 +62,9 @@ def json_module_valid(source, text):
         if not _obj(value):
             return False
         matches, teams = value.get("matches"), value.get("teams")
-        if matches is not None and not isinstance(matches, list):
+        if not isinstance(matches, list) or not isinstance(teams, list):
             return False
-        if teams is not None and not isinstance(teams, list):
-            return False
-        for m in matches or []:
+        for m in matches:
             if not _obj(m) or not _str_or_null(m.get("match_id")):
                 return False
             comments = m.get("comments")
