@@ -12,6 +12,8 @@
    shingles are hashed into groups, and two sets share at most the sum of the
    smaller counts of each group.  Boxes of points, then points, that cannot reach
    the limit are passed over; the pairs left are verified on the sets themselves.
+   A first round takes only each class's most promising pair, so large groups grow
+   together from few links; the second takes every pair that is still open.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ from pitchlake.session import materialize
 SHINGLE = 5
 SKETCH = 32
 LEFT_OUT = 7
-GROUPS = 128
+#: Shingles are counted in COARSE * FINE groups; boxes and a first look take them FINE at a time.
+COARSE, FINE = 128, 8
 LEAF = 32
 BLOCK = 2000
 
@@ -58,7 +61,7 @@ def sketch(texts: pa.Array) -> pa.Array:
 
 def whole_set(texts: pa.Array) -> pa.Array:
     """Count vector and sorted hashes of each text's set."""
-    rows = [{"counts": np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32).tobytes(),
+    rows = [{"counts": np.bincount((s % np.uint64(COARSE * FINE)).astype(np.int64), minlength=COARSE * FINE).astype(np.uint16).tobytes(),
              "shingles": s.tobytes()} for s in shingle_sets(texts)]
     return pa.array(rows, pa.struct([("counts", pa.binary()), ("shingles", pa.binary())]))
 
@@ -83,25 +86,43 @@ def boxes(sizes: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, sizes[starts], np.maximum.reduceat(points, starts)
 
 
-def tree_join(table: pa.Table) -> pa.Table:
-    """Pairs of a probing and an indexed point, of different components, that may be similar."""
+def tree_join(table: pa.Table, every: bool) -> pa.Table:
+    """Pairs of a probing and an indexed point, of different components, that may be similar.
+
+    Without `every`, only the pair that may share most is given for each probing point.
+    """
     table = table.sort_by("n")
     probe = np.array(table["probe"].to_pylist(), bool)
     ids, component, sizes = (table[c].to_numpy() for c in ("id", "component", "n"))
-    points = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
+    fine = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint16).reshape(-1, COARSE * FINE)
+    points = fine.reshape(-1, COARSE, FINE).sum(2, dtype=np.int32)
     p, q = np.flatnonzero(probe), np.flatnonzero(~probe)
-    found_a, found_b = [], []
+    found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     if len(p) and len(q):
         starts, least, most = boxes(sizes[q], points[q])
         for a, size, top in zip(*boxes(sizes[p], points[p]), strict=True):
             rows = p[a:a + LEAF]
+            best, best_share = np.full(len(rows), -1), np.zeros(len(rows))
             for b in starts[similar(np.minimum(top, most).sum(1), size, least)]:
                 others = q[b:b + LEAF]
                 near = similar(np.minimum(points[rows][:, None], points[others]).sum(2), sizes[rows][:, None], sizes[others])
                 i, j = np.nonzero(near & (component[rows][:, None] != component[others]))
-                found_a.append(ids[rows[i]])
-                found_b.append(ids[others[j]])
-    a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (found_a, found_b))
+                shared = np.minimum(fine[rows[i]], fine[others[j]]).sum(1, dtype=np.int64)
+                near = similar(shared, sizes[rows[i]], sizes[others[j]])
+                i, j, shared = i[near], j[near], shared[near]
+                if every:
+                    found_a.append(ids[rows[i]])
+                    found_b.append(ids[others[j]])
+                    continue
+                share = shared / (sizes[rows[i]] + sizes[others[j]])
+                order = np.argsort(share, kind="stable")
+                i, j, share = i[order], j[order], share[order]
+                better = share > best_share[i]
+                best[i[better]], best_share[i[better]] = others[j[better]], share[better]
+            if not every:
+                found_a.append(ids[rows[best >= 0]])
+                found_b.append(ids[best[best >= 0]])
+    a, b = np.concatenate(found_a), np.concatenate(found_b)
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
@@ -113,8 +134,10 @@ def links_among(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         F.arrow_udf(verified, "boolean")("of_a", "of_b")).select("a", "b")
 
 
-def open_pairs(members: DataFrame, known: DataFrame, sets: DataFrame) -> DataFrame:
-    """All pairs of a bucket in different components that the R-tree cannot rule out.
+def open_pairs(members: DataFrame, known: DataFrame, sets: DataFrame, every: bool) -> DataFrame:
+    """Pairs of a bucket in different components that the R-tree cannot rule out.
+
+    All of them with `every`, else the most promising one of each probing member.
 
     The members outside a bucket's largest component probe all members.  Both
     sides are dealt into blocks, so no task holds a whole large bucket.
@@ -134,7 +157,11 @@ def open_pairs(members: DataFrame, known: DataFrame, sets: DataFrame) -> DataFra
         F.explode(F.sequence(F.lit(0), n_probe - 1)).alias("probe_block"), F.pmod(own, n_index).cast("int").alias("index_block"),
         F.lit(False).alias("probe"), "hash", "id", "component", "n", "counts")
     tasks = probes.union(indexed)
-    return tasks.groupBy("hash", "probe_block", "index_block").applyInArrow(tree_join, "a bigint, b bigint").distinct()
+
+    def search(table: pa.Table) -> pa.Table:
+        return tree_join(table, every)
+
+    return tasks.groupBy("hash", "probe_block", "index_block").applyInArrow(search, "a bigint, b bigint").distinct()
 
 
 def grouped(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -160,11 +187,13 @@ def grouped(docs: DataFrame, key: str, text: str) -> DataFrame:
                                                                      F.struct(F.lit(1).alias("end"), F.col("last").alias("other")))).alias("e"))
     best = met.select("id", "e.*").filter("id <> other").groupBy("id", "end", "other").count().groupBy("id", "end").agg(
         F.max_by("other", F.struct("count", "other")).alias("other"))
-    first_links = materialize(links_among(best.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), sets), "links")
-    known = components(first_links)
-    more = materialize(links_among(open_pairs(members, known, sets), sets), "links")
-    if not more.isEmpty():
-        known = components(first_links.union(more))
+    links = materialize(links_among(best.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), sets), "links")
+    known = components(links)
+    for every in (False, True):
+        more = materialize(links_among(open_pairs(members, known, sets, every), sets), "links")
+        if not more.isEmpty():
+            links = links.union(more)
+            known = components(links)
 
     return rows.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "key", "row", "n", F.coalesce("component", "set_id").alias("group"))
