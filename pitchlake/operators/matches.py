@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.names import spread_null_key
-from pitchlake.sources.schemas import GOLD_COLUMNS
+from pitchlake.sources.schemas import GOLD_BY_DATE, GOLD_COLUMNS
 
 
 def pair_matches(fixtures: DataFrame, odds: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
@@ -25,6 +27,25 @@ def pair_matches(fixtures: DataFrame, odds: DataFrame, extra_keys: tuple[str, ..
     return joined.select(*GOLD_COLUMNS, *extra_keys)
 
 
+def pairs_filed_on(fixtures: DataFrame, odds: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """The matches that became known on one of the run `dates`.
+
+    A match is known from the later run date of its two rows on.  So these are
+    the fixtures of `dates` with all odds up to theirs, and the odds of `dates`
+    with all earlier fixtures; each join has one side that holds only `dates`.
+    """
+    keys, last = ["home_team", "away_team"], F.lit(max(dates))
+    f = fixtures.withColumnRenamed("process_date", "fixture_run")
+    o = odds.withColumnRenamed("process_date", "odds_run")
+    by_fixture = (f.where(F.col("fixture_run").isin(dates)).join(o.where(F.col("odds_run") <= last), keys)
+                  .where(F.col("odds_run") <= F.col("fixture_run")))
+    by_odds = (f.where(F.col("fixture_run") < last).join(o.where(F.col("odds_run").isin(dates)), keys)
+               .where(F.col("fixture_run") < F.col("odds_run")))
+    later = F.greatest("fixture_run", "odds_run").alias("process_date")
+    columns = [later if name == "process_date" else name for name in GOLD_BY_DATE.fieldNames()]
+    return by_fixture.select(*columns).unionByName(by_odds.select(*columns))
+
+
 def unmatched(rows: DataFrame, other: DataFrame) -> DataFrame:
     """Rows of `rows` whose team pair appears in no row of `other`.
 

@@ -18,12 +18,12 @@ from pitchlake.operators import commentary as commentary_ops
 from pitchlake.operators import fixtures as fixture_ops
 from pitchlake.operators import odds as odds_ops
 from pitchlake.operators import payloads as payload_ops
-from pitchlake.operators.matches import pair_matches
+from pitchlake.operators.matches import pair_matches, pairs_filed_on
 from pitchlake.plans.gold import GOLD_MATCHES_SQL
 from pitchlake.plans.silver import SILVER_FIXTURES_SQL, SILVER_ODDS_SQL
 from pitchlake.session import fresh_folder, materialize
-from pitchlake.sources.lake import Lake, path_exists
-from pitchlake.sources.schemas import GOLD_MATCHES, WRITE_REPORT
+from pitchlake.sources.lake import Lake, folder_names, path_exists
+from pitchlake.sources.schemas import GOLD_BY_DATE, GOLD_MATCHES, SILVER, WRITE_REPORT
 from pitchlake.sources.tables import read_table
 
 LAND_BRONZE_SQL = """
@@ -363,50 +363,46 @@ def resume_after_stop(spark: SparkSession, tables_dir: str, batch_days: int = 12
 
 # stored current fixtures
 
-CURRENT_BUCKETS = 64
+def _generations(lake: Lake) -> tuple[str, int, int]:
+    """The folder of the current-fixtures table, its newest complete generation and its newest one."""
+    root = f"{lake.root}/current/fixtures"
+    names = folder_names(lake.spark, root)
+    numbers = [int(name.removeprefix("generation=")) for name in names if name.startswith("generation=")]
+    complete = [n for n in numbers if path_exists(lake.spark, f"{root}/generation={n}/_SUCCESS")]
+    return root, max(complete, default=0), max(numbers, default=0)
 
 
-def _current_path(lake: Lake) -> str:
-    return f"{lake.root}/current/fixtures"
+def upsert_fixtures(lake: Lake, responses: DataFrame) -> None:
+    """Merge captures into the stored current-fixtures table.
+
+    The latest version of each fixture among `responses` is appended with its
+    ordering keys, and reading keeps the latest of all appended ones.  So a merge
+    costs what its captures cost, a capture older than the kept version loses
+    however late it comes, and merging the same captures twice changes nothing.
+    """
+    root, generation, _ = _generations(lake)
+    versions = fixture_ops.latest_versions(fixture_ops.fixture_versions(responses))
+    versions.write.mode("append").parquet(f"{root}/generation={generation}")
 
 
-def id_bucket(buckets: int = CURRENT_BUCKETS):
-    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+def _stored_versions(lake: Lake) -> DataFrame:
+    root, generation, _ = _generations(lake)
+    return fixture_ops.latest_versions(lake.spark.read.parquet(f"{root}/generation={generation}"))
 
 
-def upsert_fixtures(lake: Lake, responses: DataFrame, buckets: int = CURRENT_BUCKETS) -> None:
-    """Merge captures into the stored current-fixtures table.
+def compact_fixtures(lake: Lake) -> None:
+    """Rewrite the current-fixtures table as a new generation with one row per fixture.
 
-    The table is stored by fixture-id bucket and keeps each fixture's
-    ordering keys, so a merge reads and rewrites only the buckets its captures
-    touch: stored and new versions of those buckets go through the same
-    `max_by`, which lets a capture older than the kept version lose however
-    late it comes.  Merging the same captures twice changes nothing, so a
-    merge stopped part way is completed by running it again.
+    Run it now and then, not during a merge.  Readers turn to the new generation
+    once it is complete; older ones stay until the lake's retention removes them.
     """
-    spark = lake.spark
-    incoming = materialize(fixture_ops.fixture_versions(responses).withColumn("id_bucket", id_bucket(buckets)),
-                           "current-incoming")
-    touched = sorted(r["id_bucket"] for r in incoming.select("id_bucket").distinct().collect())
-    if not touched:
-        return
-    path = _current_path(lake)
-    versions = incoming.drop("id_bucket")
-    if path_exists(spark, path):
-        stored = (spark.read.parquet(path).where(F.col("id_bucket").isin(touched))
-                  .select(*versions.columns))
-        versions = versions.unionByName(stored)
-    # The merged buckets are written aside first: the stored table cannot be
-    # read and replaced by the same job.
-    merged = materialize(fixture_ops.latest_versions(versions).withColumn("id_bucket", id_bucket(buckets)),
-                         "current-merged")
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("id_bucket").parquet(path))
+    root, _, newest = _generations(lake)
+    _stored_versions(lake).write.parquet(f"{root}/generation={newest + 1}")
 
 
 def read_current(lake: Lake, aliases: DataFrame) -> DataFrame:
     """The stored current fixtures with canonical names and the query's columns."""
-    frame = lake.spark.read.parquet(_current_path(lake)).select(*fixture_ops.CURRENT_COLUMNS)
+    frame = _stored_versions(lake).select(*fixture_ops.CURRENT_COLUMNS)
     return canonical_names(frame, fixture_ops.TEAM_COLUMNS, alias_lookup(aliases))
 
 
@@ -414,14 +410,17 @@ def merge_fixture_updates(spark: SparkSession, tables_dir: str, batches: int = 4
     """Upsert fixture captures into a stored current table, run dates in batches.
 
     The run dates are split into `batches` groups applied newest first (out
-    of order on purpose), then the first group is applied again; the stored
-    table equals one merge of everything.
+    of order on purpose), the table is compacted, then the first group is
+    applied again; the stored table equals one merge of everything.
     """
     lake = Lake(spark, fresh_folder(spark, "lake"))
     responses = read_table(spark, tables_dir, "fixture_responses")
     groups = _date_groups(responses, batches)
-    for group in [*reversed(groups), *groups[:1]]:
+    for group in reversed(groups):
         upsert_fixtures(lake, responses.where(F.col("extract_date").isin(group)))
+    if groups:
+        compact_fixtures(lake)
+    upsert_fixtures(lake, responses.where(F.col("extract_date").isin(groups[0] if groups else [])))
     return read_current(lake, read_table(spark, tables_dir, "team_aliases"))
 
 
@@ -434,68 +433,65 @@ def _date_groups(frame: DataFrame, groups: int) -> list[list[dt.date]]:
 
 # incremental gold
 
-def pair_bucket(buckets: int):
-    return F.pmod(F.xxhash64("home_team", "away_team"), F.lit(buckets)).cast("int")
+GOLD_BY_DATE_TABLE = "matches_by_date"
 
 
-def upsert_gold(lake: Lake, fixtures: DataFrame, odds: DataFrame, aliases: DataFrame,
-                dates: list[dt.date], buckets: int = 64) -> None:
+def upsert_gold(lake: Lake, fixtures: DataFrame, odds: DataFrame, aliases: DataFrame, days: list[dt.date]) -> None:
     """Apply run dates to silver and keep gold equal to pairing all silver applied.
 
-    Gold rows of a team pair depend only on the silver rows of that pair, so
-    gold is stored by pair bucket.  Applying dates replaces their silver
-    partitions and recomputes only the buckets whose pairs occur in the old or
-    new rows of those dates; other buckets are untouched.  Reapplying a date
-    replaces its contribution.  The new silver rows and the recomputed gold
-    rows are each written once to the checkpoint folder, so every later step
-    reads them instead of recomputing them.
+    Gold is filed by the later run date of its two rows, so a new date writes
+    one partition and leaves the others alone.  When a date is applied again,
+    or after later ones, the later partitions that hold or get rows of it are
+    written anew too.  Several new dates at once leave the same partitions as one
+    after the other, which is how a history is loaded.
     """
-    spark = lake.spark
     lookup = alias_lookup(aliases)
-    batch = spark.createDataFrame([(d,) for d in dates], "process_date date")
-    in_batch = F.col("extract_date").isin(dates)
-    new_fixtures = materialize(fixture_ops.silver_fixtures(fixtures.where(in_batch), lookup), "upsert-fixtures")
-    new_odds = materialize(odds_ops.silver_odds(odds.where(in_batch), lookup), "upsert-odds")
-
-    def pairs(frame: DataFrame) -> DataFrame:
-        return frame.select("home_team", "away_team")
-
-    old = [lake.read_silver(t).where(F.col("process_date").isin(dates)) for t in ("fixtures", "odds")]
-    every = pairs(old[0]).unionByName(pairs(old[1])).unionByName(pairs(new_fixtures)).unionByName(pairs(new_odds))
-    touched = {r["b"] for r in every.select(pair_bucket(buckets).alias("b")).distinct().collect()}
-    lake.write_silver(new_fixtures, "fixtures", dates=batch)
-    lake.write_silver(new_odds, "odds", dates=batch)
-    if not touched:
-        return
-    in_touched = pair_bucket(buckets).isin(sorted(touched))
-    gold = materialize(pair_matches(lake.read_silver("fixtures").where(in_touched),
-                                    lake.read_silver("odds").where(in_touched))
-                       .withColumn("pair_bucket", pair_bucket(buckets)), "upsert-gold")
-    path = lake.gold_path("matches_by_pair")
-    (gold.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("pair_bucket").format(lake.fmt).save(path))
-    # Buckets that lost all their rows get an empty partition in place of the
-    # stale one, which a dynamic overwrite would otherwise leave behind.
-    filled = {r["pair_bucket"] for r in gold.select("pair_bucket").distinct().collect()}
-    for bucket in sorted(touched - filled):
-        (spark.createDataFrame([], GOLD_MATCHES).write.mode("overwrite").format(lake.fmt)
-         .save(f"{path}/pair_bucket={bucket}"))
-
-
-def read_gold_by_pair(lake: Lake) -> DataFrame:
-    path = lake.gold_path("matches_by_pair")
+    applied = F.col("extract_date").isin(days)
+    for table, rows in (("fixtures", fixture_ops.silver_fixtures(fixtures.where(applied), lookup)),
+                        ("odds", odds_ops.silver_odds(odds.where(applied), lookup))):
+        lake.write_days(rows.select(*SILVER[table].fieldNames()), lake.silver_path(table), days)
+    dates = [*days, *_later_matches(lake, days)]
+    lake.write_days(pairs_filed_on(lake.read_silver("fixtures"), lake.read_silver("odds"), dates),
+                    lake.gold_path(GOLD_BY_DATE_TABLE), dates)
+
+
+def _later_matches(lake: Lake, days: list[dt.date]) -> list[dt.date]:
+    """Other run dates, later than the first of `days`, whose gold has rows of `days` or must get some."""
+    later = {d for table in ("fixtures", "odds") for d in lake.partition_dates(lake.silver_path(table)) if d > min(days)}
+    if later <= set(days):
+        return []
+    elsewhere = (F.col("process_date") > F.lit(min(days))) & ~F.col("process_date").isin(days)
+    found = (_gold_by_date(lake).where(elsewhere & (F.col("fixture_run").isin(days) | F.col("odds_run").isin(days)))
+             .select("process_date"))
+    for table, other in (("fixtures", "odds"), ("odds", "fixtures")):
+        pairs = lake.read_silver(table).where(F.col("process_date").isin(days)).select("home_team", "away_team")
+        found = found.unionByName(lake.read_silver(other).where(elsewhere)
+                                  .join(pairs, ["home_team", "away_team"], "left_semi").select("process_date"))
+    return sorted(r["process_date"] for r in found.distinct().collect())
+
+
+def _gold_by_date(lake: Lake) -> DataFrame:
+    path = lake.gold_path(GOLD_BY_DATE_TABLE)
     if not path_exists(lake.spark, path):
-        return lake.spark.createDataFrame([], GOLD_MATCHES)
-    return lake.spark.read.format(lake.fmt).load(path).select(*GOLD_MATCHES.fieldNames())
+        return lake.spark.createDataFrame([], GOLD_BY_DATE)
+    return lake.spark.read.schema(GOLD_BY_DATE).format(lake.fmt).load(path)
+
+
+def read_upserted_gold(lake: Lake) -> DataFrame:
+    """Gold as the run dates applied so far give it."""
+    return _gold_by_date(lake).select(*GOLD_MATCHES.fieldNames())
 
 
-def upsert_gold_matches(spark: SparkSession, tables_dir: str, batches: int = 2) -> DataFrame:
-    """Keep gold current by applying run dates in groups, then reapplying one group."""
+def upsert_gold_matches(spark: SparkSession, tables_dir: str, daily: int = 3) -> DataFrame:
+    """Load the history of gold, apply each of the last `daily` run dates in turn, then one of them again."""
     lake = Lake(spark, fresh_folder(spark, "lake"))
     fixtures = read_table(spark, tables_dir, "fixture_responses")
     odds = read_table(spark, tables_dir, "odds_rows")
     aliases = read_table(spark, tables_dir, "team_aliases")
-    groups = _date_groups(fixtures.select("extract_date").unionByName(odds.select("extract_date")), batches)
-    for group in [*groups, groups[0]]:
-        upsert_gold(lake, fixtures, odds, aliases, group)
-    return read_gold_by_pair(lake)
+    filed = fixtures.select("extract_date").unionByName(odds.select("extract_date"))
+    dates = sorted(r["extract_date"] for r in filed.where("extract_date is not null").distinct().collect())
+    history, recent = dates[:-daily], dates[-daily:]
+    for days in [history, *([day] for day in recent), recent[:1]]:
+        if days:
+            upsert_gold(lake, fixtures, odds, aliases, days)
+    return read_upserted_gold(lake)

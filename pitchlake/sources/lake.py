@@ -32,6 +32,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under `path`, none if it does not exist."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a folder on its file system."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -73,47 +82,45 @@ class Lake:
         `dates` (one `process_date` column) lists every date the caller
         processed.  Those that get no rows now get an empty partition, in place
         of an earlier one if there was any, so stale rows never survive and a
-        processed date can be told from one never processed.  A rebalance before the write lets adaptive
-        execution split a crowded date over several tasks and merge small
-        ones, so file sizes stay even without moving a whole date into one
-        task.
+        processed date can be told from one never processed.  A rebalance before
+        the write lets adaptive execution split a crowded date over several
+        tasks and merge small ones, so file sizes stay even without moving a
+        whole date into one task.
         """
-        existing = self.partition_dates(table)
         processed = [] if dates is None else [
             r["process_date"] for r in dates.where("process_date is not null").select("process_date").distinct().collect()]
+        self.write_days(df.select(*[f.name for f in SILVER[table].fields]), self.silver_path(table), processed)
+
+    def write_days(self, df: DataFrame, path: str, processed: list[dt.date]) -> None:
+        """Replace the `process_date` partitions of the table at `path` that `df` or `processed` names."""
+        existing = self.partition_dates(path)
         # The dates that receive rows are observed during the write itself.
-        written = Observation(f"silver-{table}")
-        (df.select(*[f.name for f in SILVER[table].fields])
-           .observe(written, F.collect_set("process_date").alias("dates"))
+        written = Observation("written-days")
+        (df.observe(written, F.collect_set("process_date").alias("dates"))
            .hint("rebalance", "process_date")
            .write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy("process_date")
            .format(self.fmt)
-           .save(self.silver_path(table)))
+           .save(path))
         if processed:
             filled = _observed_dates(written)
             if filled is None:
                 filled = {r["process_date"] for r in df.where(F.col("process_date").isin(processed))
                           .select("process_date").distinct().collect()}
             for day in sorted(set(processed) - filled):
+                folder = f"{path}/process_date={day.isoformat()}"
                 if day in existing:
-                    self.empty_partition(table, day)
+                    (self.spark.createDataFrame([], df.drop("process_date").schema)
+                     .write.mode("overwrite").format(self.fmt).save(folder))
                 else:
-                    self.new_folder(f"{self.silver_path(table)}/process_date={day.isoformat()}")
+                    self.new_folder(folder)
 
-    def partition_dates(self, table: str) -> set:
-        """Dates that have a partition folder in `table`."""
-        path = self.silver_path(table)
-        if not path_exists(self.spark, path):
-            return set()
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(path)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+    def partition_dates(self, path: str) -> set:
+        """Dates that have a partition folder in the table at `path`."""
         found = set()
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("process_date="):
+        for name in folder_names(self.spark, path):
+            if name.startswith("process_date="):
                 try:
                     found.add(dt.date.fromisoformat(name.split("=", 1)[1]))
                 except ValueError:
@@ -124,12 +131,6 @@ class Lake:
         folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
 
-    def empty_partition(self, table: str, day) -> None:
-        """Replace one date of `table` by an empty partition."""
-        schema = T.StructType([f for f in SILVER[table].fields if f.name != "process_date"])
-        (self.spark.createDataFrame([], schema).write.mode("overwrite").format(self.fmt)
-             .save(f"{self.silver_path(table)}/process_date={day.isoformat()}"))
-
     def read_silver(self, table: str) -> DataFrame:
         """All dates of a silver table, with `process_date` from the folder names."""
         path = self.silver_path(table)

@@ -190,6 +190,14 @@ GOLD_MATCHES = T.StructType([
 
 GOLD_COLUMNS = [f.name for f in GOLD_MATCHES.fields]
 
+# Gold filed by the later run date of its fixture and its odds row.
+GOLD_BY_DATE = T.StructType([
+    *GOLD_MATCHES.fields,
+    T.StructField("fixture_run", T.DateType()),
+    T.StructField("odds_run", T.DateType()),
+    T.StructField("process_date", T.DateType()),
+])
+
 WRITE_REPORT = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("process_date", T.DateType()),

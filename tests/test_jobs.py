@@ -160,11 +160,10 @@ def test_upsert_gold_equals_rebuild_after_every_application(spark, scratch):
     fixtures, odds, aliases = (read_table(spark, f"{scratch}/in", n)
                                for n in ("fixture_responses", "odds_rows", "team_aliases"))
     lake = Lake(spark, f"{scratch}/lake")
-    order = [[D(2022, 4, 14)], [D(2022, 4, 10)], [D(2022, 4, 11)], [D(2022, 4, 10)], [D(2022, 4, 12)]]
-    for dates in order:
-        jobs.upsert_gold(lake, fixtures, odds, aliases, dates, buckets=4)
+    for days in ([14], [10], [11], [10], [12, 10]):
+        jobs.upsert_gold(lake, fixtures, odds, aliases, [D(2022, 4, day) for day in days])
         expected = pair_matches(lake.read_silver("fixtures"), lake.read_silver("odds"))
-        assert rows(jobs.read_gold_by_pair(lake)) == rows(expected)
+        assert rows(jobs.read_upserted_gold(lake)) == rows(expected)
 
 
 def test_merge_fixture_updates_is_order_free(spark, odd_dir):

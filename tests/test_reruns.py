@@ -116,3 +116,49 @@ def test_the_page_count_holds_when_the_first_page_lists_nothing(spark):
     schema = INPUT_TABLES["result_pages"]
     pages = spark.createDataFrame([(1, 1, None, empty), (1, 2, None, listed), (2, 1, None, listed)], schema)
     assert {r["snapshot_id"] for r in Listing(pages).games.collect()} == {2}
+
+
+def captures(spark, *rows):
+    """Made-up fixture responses of one finished match each, as (day, id, home, away, goals of the home team)."""
+    template = ('{{"response_id": {i}, "extract_date": "{d}", "captured_at": "{d}T06:00:00Z", "response": [{{"fixture": {{"id": {f}, "date": "{d}", "status": "FT"}},'
+                ' "teams": {{"home": {{"name": "{h}"}}, "away": {{"name": "{a}"}}}}, "score": {{"fulltime": {{"home": {g}, "away": 0}}}}}}]}}')
+    lines = [template.format(i=i, d=d, f=f, h=h, a=a, g=g) for i, (d, f, h, a, g) in enumerate(rows)]
+    schema = INPUT_TABLES["fixture_responses"]
+    return spark.createDataFrame([(line,) for line in lines], "line string").select(F.from_json("line", schema).alias("r")).select("r.*")
+
+
+def test_a_new_run_date_leaves_earlier_gold_files_alone(spark, scratch):
+    lake, third = Lake(spark, scratch), dt.date(2022, 4, 12)
+    aliases = spark.createDataFrame([], INPUT_TABLES["team_aliases"])
+    fixtures = captures(spark, (DAY, 1, "A", "B", 1), (NEXT, 2, "A", "B", 2), (third, 3, "C", "D", 3))
+    prices = odds(spark, (DAY, "A", "B", "1.5"), (third, "A", "B", "1.7"), (NEXT, "C", "D", "2"))
+
+    def files():
+        root = lake.gold_path(jobs.GOLD_BY_DATE_TABLE)
+        return {day: sorted(os.listdir(f"{root}/{day}")) for day in os.listdir(root) if day.startswith("process_date=")}
+
+    def gold():
+        return sorted((r["home_team"], r["odd_home"], r["score_home_ft"]) for r in jobs.read_upserted_gold(lake).collect())
+
+    jobs.upsert_gold(lake, fixtures, prices, aliases, [DAY])
+    assert gold() == [("A", "1.5", 1)]
+    jobs.upsert_gold(lake, fixtures, prices, aliases, [NEXT])
+    before = files()
+    assert gold() == [("A", "1.5", 1), ("A", "1.5", 2)]
+    jobs.upsert_gold(lake, fixtures, prices, aliases, [third])
+    after = files()
+    assert {day: after[day] for day in before} == before
+    assert gold() == [("A", "1.5", 1), ("A", "1.5", 2), ("A", "1.7", 1), ("A", "1.7", 2), ("C", "2", 3)]
+    # A corrected first date changes what later dates paired with it, too.
+    jobs.upsert_gold(lake, captures(spark, (DAY, 1, "A", "B", 5)), odds(spark), aliases, [DAY])
+    assert gold() == [("A", "1.7", 2), ("A", "1.7", 5), ("C", "2", 3)]
+
+
+def test_current_fixtures_survive_compaction_and_late_captures(spark, scratch):
+    lake, aliases = Lake(spark, scratch), spark.createDataFrame([], INPUT_TABLES["team_aliases"])
+    old, new = captures(spark, (DAY, 1, "A", "B", 0), (DAY, 2, "C", "D", 0)), captures(spark, (NEXT, 1, "A", "B", 4))
+    jobs.upsert_fixtures(lake, new)
+    jobs.compact_fixtures(lake)
+    for late in (old, old, new):
+        jobs.upsert_fixtures(lake, late)
+        assert {r["id"]: r["score_home_ft"] for r in jobs.read_current(lake, aliases).collect()} == {1: 4, 2: 0}
