@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.dates import kickoff_instant, local_date, run_date_for_match, written_date
-from pitchlake.functions.names import alias_lookup
-from pitchlake.operators.fixtures import current_fixtures, fixture_elements, flat_fixture_columns
-from pitchlake.plans.silver import ALIASES_SQL
+from pitchlake.functions.names import alias_lookup, canonical_names
+from pitchlake.operators.fixtures import (
+    TEAM_COLUMNS, VERSION_ORDER, current_fixtures, fixture_elements, fixture_versions, flat_fixture_columns)
+from pitchlake.plans.silver import ALIASES_SQL, SILVER_ODDS_SQL, build_silver
 from pitchlake.sources.tables import read_table
 
 # Current version of each fixture id, in DuckDB: elements ranked by capture
@@ -72,6 +73,40 @@ FROM e WHERE f.fixture.id IS NOT NULL
 GROUP BY 1 HAVING versions >= 2
 """
 
+_VERSION = "date, league_id, season, status, home_team, away_team, score_home_ht, score_away_ht, score_home_ft, score_away_ft"
+
+FIXTURE_HISTORY_SQL = f"""
+WITH e AS (SELECT response_id, captured_at, unnest(response) AS f, unnest(range(len(response))) AS element_no FROM fixture_responses),
+c AS (SELECT response_id, captured_at, element_no, f.fixture.id AS id, f.fixture.date AS date, f.league.id AS league_id,
+             f.league.season AS season, f.fixture.status AS status,
+             coalesce(ah.canonical, f.teams.home.name) AS home_team, coalesce(aa.canonical, f.teams.away.name) AS away_team,
+             f.score.halftime.home AS score_home_ht, f.score.halftime.away AS score_away_ht,
+             f.score.fulltime.home AS score_home_ft, f.score.fulltime.away AS score_away_ft
+      FROM e LEFT JOIN {ALIASES_SQL} ah ON ah.alias = f.teams.home.name
+      LEFT JOIN {ALIASES_SQL} aa ON aa.alias = f.teams.away.name WHERE f.fixture.id IS NOT NULL),
+p AS (SELECT *, lag(row({_VERSION})) OVER w AS before, row({_VERSION}) AS now
+      FROM c WINDOW w AS (PARTITION BY id ORDER BY captured_at, response_id, element_no))
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, captured_at AS valid_from, lead(captured_at) OVER w AS valid_to, {_VERSION}
+FROM p WHERE before IS DISTINCT FROM now
+WINDOW w AS (PARTITION BY id ORDER BY captured_at, response_id, element_no)
+"""
+
+RUN_COVERAGE_SQL = f"""
+WITH e AS (SELECT extract_date, unnest(response) AS f FROM fixture_responses),
+d AS (SELECT extract_date, f.league.id AS league_id, f.fixture.id AS id,
+             CAST(timezone('America/Sao_Paulo', TRY_CAST(f.fixture.date AS TIMESTAMPTZ)) AS DATE) + 1 AS run_date,
+             coalesce(ah.canonical, f.teams.home.name) AS home_team, coalesce(aa.canonical, f.teams.away.name) AS away_team
+      FROM e LEFT JOIN {ALIASES_SQL} ah ON ah.alias = f.teams.home.name
+      LEFT JOIN {ALIASES_SQL} aa ON aa.alias = f.teams.away.name WHERE f.fixture.id IS NOT NULL),
+m AS (SELECT run_date, league_id, id, min(extract_date) <= run_date AS on_time,
+             bool_or(EXISTS (SELECT 1 FROM ({SILVER_ODDS_SQL}) o WHERE o.process_date = d.run_date
+                             AND o.home_team = d.home_team AND o.away_team = d.away_team)) AS priced
+      FROM d WHERE run_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT run_date, league_id, count(*) AS due, count(*) FILTER (WHERE on_time) AS on_time,
+       count(*) FILTER (WHERE NOT on_time) AS late, count(*) FILTER (WHERE priced) AS with_odds
+FROM m GROUP BY 1, 2
+"""
+
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
     lookup = alias_lookup(read_table(spark, tables_dir, "team_aliases"))
@@ -129,3 +164,42 @@ def fixture_capture_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
 def merge_fixture_updates_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current version of every fixture (see `current_fixtures`)."""
     return current(spark, tables_dir)
+
+
+def fixture_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each fixture, with the time from and to which it was the current one.
+
+    A capture that repeats the version before it adds none; one that returns to
+    earlier values does.  The last version of a fixture is its current one.
+    """
+    lookup = alias_lookup(read_table(spark, tables_dir, "team_aliases"))
+    captures = canonical_names(fixture_versions(read_table(spark, tables_dir, "fixture_responses")), TEAM_COLUMNS, lookup)
+    values = ["date", "league_id", "season", "status", *TEAM_COLUMNS, "score_home_ht", "score_away_ht", "score_home_ft", "score_away_ft"]
+    in_order = Window.partitionBy("id").orderBy(*VERSION_ORDER)
+    version = F.struct(*values)
+    changed = captures.withColumn("before", F.lag(version).over(in_order)).where(~F.col("before").eqNullSafe(version))
+    return changed.select("id", F.row_number().over(in_order).alias("version"), F.col("captured_at").alias("valid_from"),
+                          F.lead("captured_at").over(in_order).alias("valid_to"), *values)
+
+
+def run_coverage(spark: SparkSession, tables_dir: str, time_zone: str = "America/Sao_Paulo") -> DataFrame:
+    """Per run date and league: matches due, filed on time, filed late, and those with odds.
+
+    The run of a date is due to file the matches played the day before, by the
+    calendar of `time_zone`.
+    """
+    lookup = alias_lookup(read_table(spark, tables_dir, "team_aliases"))
+    elements = fixture_elements(read_table(spark, tables_dir, "fixture_responses")).where("f.fixture.id is not null")
+    run_date = run_date_for_match(local_date(kickoff_instant(F.col("f.fixture.date")), time_zone))
+    filed = elements.select(run_date.alias("run_date"), F.col("f.league.id").alias("league_id"), F.col("f.fixture.id").alias("id"),
+                            F.col("f.teams.home.name").alias("home_team"), F.col("f.teams.away.name").alias("away_team"), "extract_date")
+    filed = canonical_names(filed.where("run_date is not null"), TEAM_COLUMNS, lookup).groupBy(
+        "run_date", "league_id", "id", *TEAM_COLUMNS).agg(F.min("extract_date").alias("first"))
+    odds = build_silver(spark, tables_dir, "odds").select(
+        F.col("process_date").alias("run_date"), *TEAM_COLUMNS).distinct().withColumn("priced", F.lit(True))
+    matches = filed.join(odds, ["run_date", *TEAM_COLUMNS], "left").groupBy("run_date", "league_id", "id").agg(
+        F.min("first").alias("first"), F.max("priced").alias("priced"))
+    on_time = F.col("first") <= F.col("run_date")
+    return matches.groupBy("run_date", "league_id").agg(
+        F.count(F.lit(1)).alias("due"), F.count(F.when(on_time, 1)).alias("on_time"),
+        F.count(F.when(~on_time, 1)).alias("late"), F.count("priced").alias("with_odds"))

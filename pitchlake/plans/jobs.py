@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.names import alias_lookup, canonical_names
@@ -189,13 +189,19 @@ def transform_day(lake: Lake, fixtures: DataFrame, odds: DataFrame, aliases: Dat
     Each table's partition for `day` is replaced, by an empty one when the
     date yields no rows.  Returns (table_name, day, row_count) tuples.
     """
+    return transform_days(lake, fixtures, odds, aliases, [day], commentary)
+
+
+def transform_days(lake: Lake, fixtures: DataFrame, odds: DataFrame, aliases: DataFrame, days: list[dt.date],
+                   commentary: DataFrame | None = None) -> list[tuple]:
+    """`transform_day` for several run dates in one write per table."""
     lookup = alias_lookup(aliases)
-    on_day = F.col("extract_date") == F.lit(day)
-    dates = lake.spark.createDataFrame([(day,)], "process_date date")
-    tables = {"fixtures": fixture_ops.silver_fixtures(fixtures.where(on_day), lookup),
-              "odds": odds_ops.silver_odds(odds.where(on_day), lookup)}
+    wanted = F.col("extract_date").isin(days)
+    dates = lake.spark.createDataFrame([(day,) for day in days], "process_date date")
+    tables = {"fixtures": fixture_ops.silver_fixtures(fixtures.where(wanted), lookup),
+              "odds": odds_ops.silver_odds(odds.where(wanted), lookup)}
     if commentary is not None:
-        tables["commentary"] = commentary_ops.silver_commentary(commentary.where(on_day), lookup)
+        tables["commentary"] = commentary_ops.silver_commentary(commentary.where(wanted), lookup)
     rows = []
     for name, frame in tables.items():
         lake.write_silver(frame, name, dates=dates)
@@ -250,6 +256,78 @@ def refresh_day(spark: SparkSession, tables_dir: str, day: str = "2022-04-10") -
                    read_table(spark, tables_dir, "team_aliases"), dt.date.fromisoformat(day))
 
 
+# rebuilding from landed payloads
+
+def in_range(start: dt.date | None, end: dt.date | None) -> Column:
+    """Is extract_date within [start, end]?  None leaves that end open."""
+    return ((F.col("extract_date") >= F.lit(start)) if start else F.lit(True)) & (
+        (F.col("extract_date") <= F.lit(end)) if end else F.lit(True))
+
+
+def rebuild_landed(lake: Lake, aliases: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
+                   with_commentary: bool = False) -> DataFrame:
+    """Silver for every landed date in [start, end], then gold, from the payloads in bronze.
+
+    Invalid payloads are left out and listed with a reason in quarantine.  Each
+    landed date gets its partitions anew, empty ones included.
+    """
+    validated = materialize(payload_ops.validate(read_bronze(lake).where(in_range(start, end))), "validated")
+    quarantine(lake, validated)
+    days = sorted(r["extract_date"] for r in validated.select("extract_date").distinct().collect())
+    rows = transform_days(lake, payload_ops.fixture_records(validated), payload_ops.odds_records(validated), aliases, days,
+                          payload_ops.commentary_records(validated) if with_commentary else None) if days else []
+    return _report(lake.spark, rows).unionByName(rebuild_gold(lake))
+
+
+def rebuild_from_bronze(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None,
+                        with_commentary: bool = False) -> DataFrame:
+    """Gold built from landed payloads alone, on a lake where the capture log was landed before."""
+    lake = Lake(spark, fresh_folder(spark, "lake"))
+    land(lake, read_table(spark, tables_dir, "captured_payloads"))
+    rebuild_landed(lake, read_table(spark, tables_dir, "team_aliases"), dt.date.fromisoformat(start) if start else None,
+                   dt.date.fromisoformat(end) if end else None, with_commentary)
+    return lake.read_gold(GOLD_MATCHES)
+
+
+def partition_digests(lake: Lake) -> DataFrame:
+    """(table_name, process_date, n, digest) of fixtures, odds and gold; the order of rows plays no part."""
+    found = []
+    for name, frame in (("fixtures", lake.read_silver("fixtures")), ("odds", lake.read_silver("odds")),
+                        ("gold", lake.read_gold(GOLD_MATCHES).withColumn("process_date", F.lit(None).cast("date")))):
+        # Hashes skip NULLs, so which columns are NULL is hashed too.
+        row = F.xxhash64(*frame.columns, *[F.col(c).isNull() for c in frame.columns])
+        found.append(frame.groupBy(F.lit(name).alias("table_name"), "process_date").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(row.cast("decimal(20,0)")).alias("digest")))
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+def rerun_corrected_range(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """What a second backfill changes, when each day's first run was corrected by its latest one.
+
+    The first backfill sees the earliest run of every source and date, the second
+    the latest, on the same lake.  One row per silver partition, and one for gold.
+    """
+    lake = Lake(spark, fresh_folder(spark, "lake"))
+    aliases = read_table(spark, tables_dir, "team_aliases")
+    first, last = (dt.date.fromisoformat(day) if day else None for day in (start, end))
+    payloads = read_table(spark, tables_dir, "captured_payloads").where(
+        F.col("source").isin("api_football", "odds_portal") & in_range(first, last))
+    runs = payloads.groupBy("source", "extract_date").agg(F.min("run_id").alias("run_id"))
+    states = []
+    for captured in (payloads.join(runs, ["source", "extract_date", "run_id"], "left_semi"), payloads):
+        land(lake, captured)
+        report = rebuild_landed(lake, aliases, first, last)
+        states.append(materialize(report.select("table_name", "process_date").join(
+            partition_digests(lake).select(F.col("table_name").alias("t"), F.col("process_date").alias("d"), "n", "digest"),
+            F.col("table_name").eqNullSafe(F.col("t")) & F.col("process_date").eqNullSafe(F.col("d")), "left")
+            .select("table_name", "process_date", F.coalesce("n", F.lit(0)).alias("n"), "digest"), "partitions"))
+    both = states[0].select("*", F.lit(1).alias("state")).unionByName(states[1].select("*", F.lit(2).alias("state")))
+    before, after = (F.max(F.when(F.col("state") == i, F.struct("n", "digest"))) for i in (1, 2))
+    return both.groupBy("table_name", "process_date").agg(before.alias("before"), after.alias("after")).select(
+        "table_name", "process_date", F.col("before.n").alias("rows_before"), F.col("after.n").alias("rows_after"),
+        (~F.col("before").eqNullSafe(F.col("after"))).alias("changed"))
+
+
 # backfill
 
 class BackfillStopped(RuntimeError):
@@ -298,17 +376,12 @@ def backfill_lake(lake: Lake, fixtures: DataFrame, odds: DataFrame, aliases: Dat
     """
     spark = lake.spark
     lookup = alias_lookup(aliases)
-    in_range = F.lit(True)
-    if start is not None:
-        in_range = in_range & (F.col("extract_date") >= F.lit(start))
-    if end is not None:
-        in_range = in_range & (F.col("extract_date") <= F.lit(end))
     run = _open_run(lake, start, end)
     if run is None:
         run = f"run-{uuid.uuid4().hex[:12]}"
         _record(lake, run, start, end, finished=False)
-    dates = (fixtures.where(in_range).select("extract_date")
-             .unionByName(odds.where(in_range).select("extract_date")).distinct()
+    dates = (fixtures.where(in_range(start, end)).select("extract_date")
+             .unionByName(odds.where(in_range(start, end)).select("extract_date")).distinct()
              .select(F.col("extract_date").alias("process_date")))
     done = (committed(lake, run).groupBy("process_date").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") >= 2).select("process_date"))

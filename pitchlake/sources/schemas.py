@@ -120,6 +120,14 @@ TEAM_ALIASES = T.StructType([
     T.StructField("canonical", T.StringType()),
 ])
 
+ODDS_CAPTURES = T.StructType([
+    T.StructField("game_id", T.LongType()),
+    T.StructField("captured_at", T.TimestampType()),
+    T.StructField("league", T.LongType()),
+    T.StructField("kickoff", T.TimestampType()),
+    *ODDS_ELEMENT.fields,
+])
+
 INPUT_TABLES = {
     "fixture_responses": FIXTURE_RESPONSES,
     "odds_rows": ODDS_ROWS,
@@ -128,6 +136,7 @@ INPUT_TABLES = {
     "commentary_docs": COMMENTARY_DOCS,
     "captured_payloads": CAPTURED_PAYLOADS,
     "team_aliases": TEAM_ALIASES,
+    "odds_captures": ODDS_CAPTURES,
 }
 
 # Bronze payload documents, one JSON value per captured payload.

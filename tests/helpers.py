@@ -4,7 +4,7 @@ import math
 import duckdb
 
 TABLES = ["fixture_responses", "odds_rows", "team_aliases", "commentary_docs", "result_pages", "page_targets",
-          "captured_payloads"]
+          "captured_payloads", "odds_captures"]
 
 
 def normalise(value):
