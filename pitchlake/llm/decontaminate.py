@@ -1,13 +1,16 @@
 """Benchmark decontamination: find documents that hold benchmark items, also reworded ones.
 
-Passages of 32 words and the items are TF-IDF vectors.  A randomised singular value
-decomposition of them gives a latent space, in which the cosine of every passage
-with every item is taken.  A pair near enough is then checked on its words: the
-longest common subsequence must cover most of the item, and the item's most
-telling words, which carry its answer, must be there.
-
-Document frequencies cover all texts, and all passages are searched.  Only the
-latent space is fitted on a sample (FIT_BYTES of text, and all items).
+Passages of 32 words and the items are TF-IDF vectors.  A singular value decomposition
+of the items gives latent spaces, in which the cosine of every passage with every
+item is taken.  A pair near enough is then checked on its words: the longest common
+subsequence must cover most of the item, and the item's most telling words, which
+carry its answer, must be there.
+
+A space that holds too many items hardly covers some of them, and loses even their
+exact copies.  So a space serves SPACE_PIECES pieces of items at most, and has as many
+dimensions as it takes for each of them to keep the share KEPT of its energy.  The
+work grows with the text times the number of items.  Document frequencies cover all
+texts, and all passages are searched.
 """
 
 from __future__ import annotations
@@ -21,12 +24,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.llm.words import ALPHANUMERIC, CHUNK, Words, slices, split_words
+from pitchlake.llm.words import ALPHANUMERIC, Words, slices, split_words
 
 BLOCK = 16
 TERMS = 1 << 16
-DIMENSIONS = 160
-FIT_BYTES = 8 << 20
+#: Blocks that are placed in a space at once.
+ROWS = 1 << 13
+SPACE_PIECES = 256
+KEPT = 0.9
 #: Bytes of benchmark text that are searched for in one pass over the documents.
 PART_BYTES = 4 << 20
 ITEM_WORDS = 64
@@ -72,88 +77,96 @@ def document_frequencies(docs: DataFrame, text: str) -> tuple[np.ndarray, int]:
     return out[:TERMS], int(out[-1])
 
 
-def sketch_terms(passages: DataFrame, weights: np.ndarray, vocabulary: np.ndarray, probe: np.ndarray) -> np.ndarray:
-    """A'A probe, for the matrix A of all passages of the given texts over the vocabulary."""
-    shared = passages.sparkSession.sparkContext.broadcast((weights, vocabulary, probe))
-
-    def multiply(batches):
-        weight, known, start = shared.value
-        total = np.zeros_like(start)
-        for batch in batches:
-            for part in slices(batch.column(0), CHUNK):
-                words = split_words(part, ALPHANUMERIC)
-                hashes = words.hashes(fold_case=True)
-                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                use = np.flatnonzero(known[at] == hashes)
-                block = np.searchsorted(blocks_of(words)[0], use, "right") - 1
-                if not len(use):
-                    continue
-                w, rows, first = weight[terms(hashes[use])][:, None], at[use], np.flatnonzero(np.diff(block, prepend=-1))
-                sums = np.add.reduceat(start[rows] * w, first)
-                back = np.repeat(sums, np.diff(np.append(first, len(use))), axis=0) * w
-                order = np.argsort(rows, kind="stable")
-                ordered = rows[order]
-                heads = np.flatnonzero(np.diff(ordered, prepend=-1))
-                total[ordered[heads]] += np.add.reduceat(back[order], heads)
-        some = np.flatnonzero(total.any(1))
-        yield pa.record_batch({"term": some, "v": pa.array([total[i] for i in some], pa.list_(pa.float64()))})
-
-    rows = passages.mapInArrow(multiply, "term bigint, v array<double>").groupBy("term").agg(
-        F.array(*[F.sum(F.col("v")[i]) for i in range(probe.shape[1])]).alias("v")).collect()
-    out = np.zeros_like(probe)
-    for row in rows:
-        out[row["term"]] = row["v"]
-    return out
-
-
 @dataclass
 class Space:
-    """Items in a latent space over the words of the benchmark.
+    """Pieces of items in a latent space over the words of these pieces.
 
-    axes: for each word its weighted place in the space, and zeros for all other words.
+    matrix: the unit vector of each piece; basis: turns products with the pieces into
+    places in the space; pieces: each piece's direction there; item_of: its item.
     """
 
-    weights: np.ndarray
     vocabulary: np.ndarray
-    axes: np.ndarray
+    matrix: tuple[np.ndarray, np.ndarray, np.ndarray]
+    basis: np.ndarray
+    pieces: np.ndarray
+    item_of: np.ndarray
+
+    def axes(self, weights: np.ndarray) -> np.ndarray:
+        """For each word its weighted place in the space, and zeros for all other words.
+
+        They take far more memory than the pieces, so only one space has them at a time.
+        """
+        rows, columns, values = self.matrix
+        dense = np.zeros((len(self.vocabulary) + 1, len(self.basis)), np.float32)
+        dense[columns, rows] = values
+        return dense @ self.basis * np.append(weights[terms(self.vocabulary)], 0).astype(np.float32)[:, None]
+
+
+def fitted(pieces: list[np.ndarray], item_of: list[int], weights: np.ndarray) -> Space:
+    """The space with the fewest leading dimensions that keep enough of every piece."""
+    vocabulary = np.unique(np.concatenate(pieces))
+    matrix = np.zeros((len(pieces), len(vocabulary)))
+    for row, piece in enumerate(pieces):
+        np.add.at(matrix[row], np.searchsorted(vocabulary, piece), weights[terms(piece)])
+    matrix /= np.sqrt((matrix ** 2).sum(1, keepdims=True))
+    values, vectors = np.linalg.eigh(matrix @ matrix.T)
+    scale, vectors = np.sqrt(np.maximum(values[::-1], 1e-12)), vectors[:, ::-1]
+    places = vectors * scale
+    n = 1 + int(np.argmax((places ** 2).cumsum(1).min(0) >= KEPT))
+    places = places[:, :n] / np.linalg.norm(places[:, :n], axis=1, keepdims=True)
+    rows, columns = np.nonzero(matrix)
+    return Space(vocabulary, (rows, columns, matrix[rows, columns].astype(np.float32)),
+                 (vectors[:, :n] / scale[:n]).astype(np.float32), places.astype(np.float32), np.array(item_of))
+
+
+@dataclass
+class Items:
+    """Benchmark items with their words, their most telling words, and the spaces that hold them."""
+
+    weights: np.ndarray
     item_ids: list[int]
     words: list[list[int]]
     telling: list[set[int]]
-    piece_of: np.ndarray
-    pieces: np.ndarray
+    spaces: list[Space]
 
     def search(self, texts: pa.Array) -> list[list[dict]]:
         """For each text the items it holds, with the best cosine and the share of the item's words in order."""
         found: list[list[dict]] = [[] for _ in range(len(texts))]
         words = split_words(texts, ALPHANUMERIC)
-        if not len(words) or not len(self.vocabulary):
+        if not len(words):
             return found
         hashes = words.hashes(fold_case=True)
         starts, text_of = blocks_of(words)
-        weight = self.weights[terms(hashes)]
-        at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-        at = np.append(np.where(self.vocabulary[at] == hashes, at, len(self.vocabulary)), len(self.vocabulary))
         lengths = np.diff(np.append(starts, len(words)))
-        latent = self.axes[at[starts]]
-        for i in range(1, BLOCK):
-            latent += self.axes[at[np.where(i < lengths, starts + i, len(words))]]
-        norm = np.add.reduceat(weight ** 2, starts)
         joined = np.flatnonzero(text_of[1:] == text_of[:-1])
-        latent[joined] += latent[joined + 1]
+        norm = np.add.reduceat(self.weights[terms(hashes)] ** 2, starts)
         norm[joined] += norm[joined + 1]
         norm = np.sqrt(np.maximum(norm, 1e-9))
-        near = np.flatnonzero(np.sqrt((latent ** 2).sum(1)) >= NEAR * norm)
-        cosine = latent[near] @ self.pieces.T / norm[near][:, None]
         best: dict[tuple[int, int], tuple[float, float]] = {}
-        for row, piece in zip(*np.nonzero(cosine >= NEAR), strict=True):
-            text, item, start = text_of[near[row]], self.piece_of[piece], starts[near[row]]
-            size = len(self.words[item])
-            region = hashes[max(words.bounds[text], start - size):min(words.bounds[text + 1], start + 2 * BLOCK + size)].tolist()
-            if len(self.telling[item].intersection(region)) < TOLD * len(self.telling[item]):
-                continue
-            covered = common_subsequence(self.words[item], region) / size
-            if covered >= COVERED:
-                best[text, item] = max(best.get((text, item), (0.0, 0.0)), (covered, float(cosine[row, piece])))
+        for space in self.spaces:
+            axes, none = space.axes(self.weights), len(space.vocabulary)
+            at = np.minimum(np.searchsorted(space.vocabulary, hashes), none - 1)
+            at = np.append(np.where(space.vocabulary[at] == hashes, at, none), none)
+            for low in range(0, len(starts), ROWS):
+                # One block more than is judged, for the passage that begins with the last one.
+                own = slice(low, low + ROWS + 1)
+                latent = axes[at[starts[own]]]
+                for i in range(1, BLOCK):
+                    latent += axes[at[np.where(i < lengths[own], starts[own] + i, len(words))]]
+                pairs = joined[np.searchsorted(joined, low):np.searchsorted(joined, low + len(latent) - 1)] - low
+                latent[pairs] += latent[pairs + 1]
+                latent = latent[:ROWS]
+                near = np.flatnonzero(np.sqrt((latent ** 2).sum(1)) >= NEAR * norm[low:low + ROWS])
+                cosine = latent[near] @ space.pieces.T / norm[low + near][:, None]
+                for row, piece in zip(*np.nonzero(cosine >= NEAR), strict=True):
+                    block, item = low + near[row], space.item_of[piece]
+                    text, start, size = text_of[block], starts[block], len(self.words[item])
+                    region = hashes[max(words.bounds[text], start - size):min(words.bounds[text + 1], start + 2 * BLOCK + size)].tolist()
+                    if len(self.telling[item].intersection(region)) < TOLD * len(self.telling[item]):
+                        continue
+                    covered = common_subsequence(self.words[item], region) / size
+                    if covered >= COVERED:
+                        best[text, item] = max(best.get((text, item), (0.0, 0.0)), (covered, float(cosine[row, piece])))
         for (text, item), (covered, near_by) in sorted(best.items()):
             found[text].append({"item_id": self.item_ids[item], "cosine": near_by, "covered": covered})
         return found
@@ -172,35 +185,24 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
-def latent_space(items: list[tuple[int, str]], sample: DataFrame, frequencies: np.ndarray, n_texts: int) -> Space:
-    """Fit the space on the items and a sample of texts, which weigh alike."""
+def latent_items(items: list[tuple[int, str]], frequencies: np.ndarray, n_texts: int) -> Items:
+    """Fit the spaces that the items need."""
     weights = np.log((n_texts + 1) / (frequencies + 0.5)).clip(0.01).astype(np.float32)
     words = split_words(pa.array([text for _, text in items], pa.large_string()), ALPHANUMERIC)
     hashes = words.hashes(fold_case=True)
     each = [hashes[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
-    vocabulary = np.unique(hashes)
     cut = [(i, x[j:j + ITEM_WORDS]) for i, x in enumerate(each) for j in range(0, max(1, len(x) - BLOCK), ITEM_WORDS)]
-    matrix = np.zeros((len(cut), len(vocabulary)), np.float32)
-    for row, (_, piece) in enumerate(cut):
-        np.add.at(matrix[row], np.searchsorted(vocabulary, piece), weights[terms(piece)])
-    matrix /= np.maximum(np.sqrt((matrix ** 2).sum(1, keepdims=True)), 1e-9)
-    probe = np.random.default_rng(1).normal(size=(len(vocabulary), min(DIMENSIONS, len(vocabulary))))
-    for _ in range(2):
-        of_items = matrix.T @ (matrix @ probe)
-        of_texts = sketch_terms(sample, weights, vocabulary, probe)
-        probe, _ = np.linalg.qr(of_items / max(np.linalg.norm(of_items), 1e-9) + 0.1 * of_texts / max(np.linalg.norm(of_texts), 1e-9))
-    axes = np.vstack([probe * weights[terms(vocabulary)][:, None], np.zeros(probe.shape[1])]).astype(np.float32)
-    pieces = (matrix @ probe).astype(np.float32)
+    groups = [cut[i:i + SPACE_PIECES] for i in range(0, len(cut), SPACE_PIECES)]
     telling = [set(x[np.argsort(-weights[terms(x)], kind="stable")[:TELLING]].tolist()) for x in each]
-    return Space(weights, vocabulary, axes, [i for i, _ in items], [x.tolist() for x in each], telling,
-                 np.array([i for i, _ in cut]), pieces / np.maximum(np.linalg.norm(pieces, axis=1, keepdims=True), 1e-9))
+    return Items(weights, [i for i, _ in items], [x.tolist() for x in each], telling,
+                 [fitted([piece for _, piece in group], [i for i, _ in group], weights) for group in groups])
 
 
-def searched(text: Column, space: Broadcast) -> Column:
-    """The items of one space that a text holds."""
+def searched(text: Column, items: Broadcast) -> Column:
+    """Those of the items that a text holds."""
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array([x for piece in slices(texts, CHUNK) for x in space.value.search(piece)], FOUND_TYPE)
+        return pa.array([x for piece in slices(texts) for x in items.value.search(piece)], FOUND_TYPE)
 
     return F.arrow_udf(run, FOUND)(text)
 
@@ -215,9 +217,6 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Column:
     items = benchmark.select("item_id", F.col("text").alias("item")).filter("item_id is not null and item is not null")
     n_bytes = items.agg(F.sum(F.octet_length("item"))).first()[0] or 0
     frequencies, n_texts = document_frequencies(docs, text)
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    share = min(1.0, FIT_BYTES / max(size, 1))
-    sample = docs.select(text).filter(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000))
     parts = []
     n_parts = max(1, math.ceil(n_bytes / PART_BYTES))
     for part in range(n_parts):
@@ -226,7 +225,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Column:
         kept = [(r["item_id"], r["item"]) for r, n in zip(own, counts, strict=True) if n >= LEAST_WORDS]
         if not kept:
             continue
-        parts.append(searched(F.col(text), spark.sparkContext.broadcast(latent_space(kept, sample, frequencies, n_texts))))
+        parts.append(searched(F.col(text), spark.sparkContext.broadcast(latent_items(kept, frequencies, n_texts))))
     return F.concat(*parts) if parts else F.array().cast(FOUND)
 
 

@@ -145,6 +145,14 @@ def test_leaks_are_found_and_clean_texts_left(spark, odd_docs):
     assert docs.limit(2).select(F.size(decontaminate.leaks(docs, benchmark.limit(0)))).distinct().collect()[0][0] == 0
 
 
+def test_exact_copies_are_found_in_a_large_benchmark(spark):
+    rng = random.Random(8)
+    items = [" ".join(f"{rng.choice('klmn')}{rng.randrange(2000)}" for _ in range(rng.randrange(12, 60))) for _ in range(3000)]
+    docs = frame(spark, items)
+    found = docs.select("doc_id", F.explode(decontaminate.leaks(docs, docs.withColumnRenamed("doc_id", "item_id"))).alias("leak"))
+    assert {(r.doc_id, r.item_id) for r in found.select("doc_id", "leak.item_id").collect()} == {(i, i) for i in range(3000)}
+
+
 def test_urls(spark):
     pages = spark.createDataFrame([
         (1, "http://WWW.a.org/x?q", ""), (2, "http://x.example.org/es/1#f", ""), (3, "https://bad.com/de/1", ""), (4, "http://friend.net/", '<a href="http://bad.com/z">'),
