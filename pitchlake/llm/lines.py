@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pitchlake.session import materialize
 
 EDITS = 1
-#: Shorter lines are kept wherever they occur: many are ordinary short sentences.
+#: Shorter lines go only when they are equal: one edit can turn a short sentence into another.
 LEAST_CHARS = 30
 #: Letters counted for every line, and for the few lines that share a segment.
 LETTERS = "eanto"
@@ -85,18 +85,19 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = EDITS) -> DataFrame:
     """`docs` as a struct `doc` whose text lacks repeated lines, with n_lines and n_removed.
 
-    A line of LEAST_CHARS characters or more goes when an equal line, or one within
-    `edits` edits, stands before it, in the order of keys and then of places in a
-    text.  Equal rows (same key and text) count as one.  A null text stays null;
+    A line that is not blank goes when an equal line stands before it, in the order of
+    keys and then of places in a text; one of LEAST_CHARS characters or more also when
+    a line of that length within `edits` edits does.  Equal rows (same key and text) count as one.  A null text stays null;
     a text whose lines all go becomes empty.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.xxhash64(key, text).alias("row"))
     parts = rows.select("row", F.col("doc")[key].alias("key"), F.posexplode(F.split(F.col("doc")[text], "\n")).alias("place", "line"))
-    parts = parts.filter(F.length("line") >= LEAST_CHARS)
-    own, probes = segment_keys(F.col("line"), edits)
+    parts = parts.filter(F.col("line").rlike(r"\S"))
+    long_enough = F.length("line") >= LEAST_CHARS
+    own, probes = (F.when(long_enough, keys) for keys in segment_keys(F.col("line"), edits))
     places = materialize(parts.select(F.xxhash64("line").alias("id"), F.struct("key", "row", "place").alias("at"),
                                       own.alias("own"), probes.alias("probes"),
-                                      letter_counts(F.col("line"), LETTERS).alias("letters")), "lines")
+                                      F.when(long_enough, letter_counts(F.col("line"), LETTERS)).alias("letters")), "lines")
 
     lines = places.groupBy("id").agg(F.min("at").alias("first"), *[F.first(c).alias(c) for c in ("own", "probes", "letters")])
     index = lines.select(F.explode("own").alias("segment"), F.col("id").alias("a"), F.col("letters").alias("letters_a"))

@@ -91,12 +91,18 @@ def test_repeated_lines_go(spark, odd_docs):
     docs = frame(spark, [f"{line}\nshort\nown words of the first text, rather long", f"short\n{line}", f"{line[:10]}X{line[10:]}\nshort", None, ""])
     found = {r.doc_id: (r.text, r.n_removed) for r in lines.without_repeated_lines(docs).select("doc.*", "n_removed").collect()}
     assert found[0][1] == 0
-    assert [found[i] for i in (1, 2, 3, 4)] == [("short", 1), ("short", 1), (None, 0), ("", 0)]
+    assert [found[i] for i in (1, 2, 3, 4)] == [("", 2), ("", 2), (None, 0), ("", 0)]
     odd = lines.without_repeated_lines(odd_docs)
     assert odd.count() == odd_docs.count()
     assert odd.select("doc.*").columns == odd_docs.columns
 
 
+def test_short_lines_go_only_when_equal(spark):
+    docs = frame(spark, ["Read more\n\nShare", "Read more\n\n \nShare it", "Read mare\n\n \nShare"])
+    found = {r.doc_id: (r.text, r.n_removed) for r in lines.without_repeated_lines(docs).select("doc.*", "n_removed").collect()}
+    assert found == {0: ("Read more\n\nShare", 0), 1: ("\n \nShare it", 1), 2: ("Read mare\n\n ", 1)}
+
+
 def test_model_counts_and_beats_the_unigram(spark, odd_docs):
     rng = random.Random(4)
     # Two made-up languages, each with a common word of its own.
