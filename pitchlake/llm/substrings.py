@@ -33,15 +33,36 @@ def smallest_of(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
+def seeds(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """The hash of the SEED words from each word on, and the largest number where a text ends before."""
+    found = np.full(len(words), np.iinfo(np.uint64).max, np.uint64)
+    values, at = words.grams(hashes, SEED)
+    found[at] = values
+    return found
+
+
 def windows(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The start, hash and anchor of every window of `width` words."""
     found, starts = words.grams(hashes, width)
     if not len(starts):
         return starts, found, found
-    seeds = np.full(len(words), np.iinfo(np.uint64).max, np.uint64)
-    values, at = words.grams(hashes, SEED)
-    seeds[at] = values
-    return starts, found, smallest_of(seeds, width - SEED + 1)[starts]
+    return starts, found, smallest_of(seeds(words, hashes), width - SEED + 1)[starts]
+
+
+def anchor_places(words: Words, hashes: np.ndarray, width: int) -> np.ndarray:
+    """The anchors of all windows, each once for every place where it stands.
+
+    No window's anchor exceeds a seed inside the window, so a seed is an anchor when
+    it equals the largest anchor of the windows around it.
+    """
+    starts, _, anchor = windows(words, hashes, width)
+    if not len(starts):
+        return anchor
+    span = width - SEED + 1
+    around = np.zeros(len(words) + span - 1, np.uint64)
+    around[starts + span - 1] = anchor
+    found = seeds(words, hashes)
+    return found[~smallest_of(~around, span) == found]
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WINDOW) -> DataFrame:
@@ -58,7 +79,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
 
     def anchors(table: pa.Table) -> pa.Table:
         words = split_words(table["text"])
-        return sent(table["block"][0].as_py(), windows(words, words.hashes(), width)[2], n)
+        return sent(table["block"][0].as_py(), anchor_places(words, words.hashes(), width), n)
 
     def around_anchors(table: pa.Table, shared: pa.Table) -> pa.Table:
         if not len(table) or not len(shared):

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pitchlake.llm import decontaminate, lines, near_copies, pitman_yor, substrings, urls
@@ -48,6 +49,19 @@ def test_repeated_passages_go(spark, odd_docs):
     assert substrings.remove_repeats(odd_docs.limit(0)).count() == 0
 
 
+def test_anchors_count_once_for_each_place():
+    rng = random.Random(9)
+    passage = [f"p{i}" for i in range(35)]
+    texts = [[f"{name}{rng.random()}" for _ in range(300)] for name in "ab"]
+    for copies, own in ((0, texts), (2, [text[:100] + passage + text[100:] for text in texts])):
+        words = substrings.split_words(pa.array([" ".join(text) for text in own] + ["too short", None]))
+        starts, _, anchors = substrings.windows(words, words.hashes(), 35)
+        places = Counter(substrings.anchor_places(words, words.hashes(), 35).tolist())
+        assert set(places) == set(anchors.tolist())
+        assert max(places.values()) == max(copies, 1)
+        assert not copies or places[int(anchors[starts == 100][0])] == 2
+
+
 def test_near_copies_equal_brute_force(spark, odd_docs):
     texts = made_up(150, random.Random(2), 60) + ["", None, "One two", "one  TWO"]
     sets = []
