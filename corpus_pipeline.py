@@ -24,8 +24,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without lines that earlier ones have too; n_chars follows the text."""
-    cleaned = without_repeated_lines(docs).select("doc.*")
+    """Documents without lines that earlier ones have too; n_chars follows the text.
+
+    Those that lose all their words go.
+    """
+    cleaned = without_repeated_lines(docs).filter((F.col("n_removed") == 0) | F.col("doc.text").rlike(r"\S")).select("doc.*")
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

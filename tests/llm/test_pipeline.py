@@ -15,3 +15,10 @@ def test_stages_keep_columns_and_lose_only_rejected_rows(spark):
         assert 0 < docs.count() <= before
         before = docs.count()
     assert corpus_pipeline.run(spark, tables).filter("size(ids) = n_tokens").count() == before
+
+
+def test_documents_without_lines_of_their_own_go(spark):
+    text = "The first line of a text that stands here twice\n\nand its second line"
+    docs = spark.createDataFrame([(1, text, 0), (2, text, 0), (3, f"{text}\nmore", 0), (4, "", 0)], "doc_id bigint, text string, n_chars bigint")
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, text), (3, "\nmore"), (4, "")}
