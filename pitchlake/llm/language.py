@@ -167,17 +167,17 @@ def fit(texts: list[str], labels: list[str], rounds: int = 20, rate: float = 0.3
 
 
 def training_rows(docs: DataFrame, size: int = TRAINING_DOCUMENTS) -> tuple[list[str], list[str]]:
-    """About `size` labelled texts, as many from each language where it has them.
+    """About `size` different labelled texts, as many from each language where it has them.
 
-    The choice depends on a hash of the text, not on the order of rows.
+    Copies of a text count as one.  The choice depends on a hash of the text, not on the order of rows.
     """
     known = docs.filter("lang is not null and length(text) > 0")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["count"] for r in known.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     if not counts:
         return [], []
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, size / len(counts) / n)])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    rows = known.filter(draw < shares[F.col("lang")]).select("text", "lang").collect()
+    rows = known.filter(draw < shares[F.col("lang")]).select("text", "lang").distinct().collect()
     rows.sort(key=lambda r: (r["lang"], r["text"]))
     return [r["text"] for r in rows], [r["lang"] for r in rows]
 

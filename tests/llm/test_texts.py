@@ -76,6 +76,13 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found)
 
 
+def test_copies_train_the_language_model_once(spark):
+    rows = [("the same text", "en")] * 300 + [(f"text {i}", "en") for i in range(20)] + [("the same text", "de")]
+    texts, labels = language.training_rows(spark.createDataFrame(rows, "text string, lang string"))
+    assert Counter(labels) == {"en": 21, "de": 1}
+    assert len(set(zip(texts, labels, strict=True))) == 22
+
+
 def test_language_takes_odd_rows(odd_docs, spark):
     texts, labels = language.training_rows(odd_docs)
     found = odd_docs.select(language.language(spark, F.col("text"), language.fit(texts, labels)).alias("m")).select("m.*").collect()
