@@ -33,6 +33,12 @@ def main(argv: list[str] | None = None) -> None:
         daily.add_argument("--with-commentary", action="store_true")
     rebuild = commands.add_parser("gold", help="rebuild gold from all silver")
     rebuild.add_argument("--dest", required=True)
+    again = commands.add_parser("rebuild", help="silver for every landed date in a range, then gold")
+    again.add_argument("--src", required=True)
+    again.add_argument("--dest", required=True)
+    again.add_argument("--start")
+    again.add_argument("--end")
+    again.add_argument("--with-commentary", action="store_true")
     ranged = commands.add_parser("backfill", help="silver for every date in a range, then gold")
     ranged.add_argument("--src", required=True)
     ranged.add_argument("--dest", required=True)
@@ -54,6 +60,10 @@ def main(argv: list[str] | None = None) -> None:
             report = jobs.refresh(lake, payloads, aliases, day, args.with_commentary)
         else:
             report = jobs.refresh_landed(lake, aliases, day, args.with_commentary)
+    elif args.command == "rebuild":
+        report = jobs.rebuild_landed(
+            Lake(spark, args.dest), read_table(spark, args.src, "team_aliases"), dt.date.fromisoformat(args.start) if args.start else None,
+            dt.date.fromisoformat(args.end) if args.end else None, args.with_commentary)
     elif args.command == "gold":
         report = jobs.rebuild_gold(Lake(spark, args.dest))
     else:

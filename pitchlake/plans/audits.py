@@ -2,17 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitchlake.functions.dates import kickoff_instant
 from pitchlake.functions.names import alias_lookup, canonical_names, folded_name
 from pitchlake.operators import commentary as commentary_ops
 from pitchlake.operators.fixtures import fixture_elements
 from pitchlake.plans.fixtures import CURRENT_FIXTURES_SQL, current
 from pitchlake.plans.pages import page_odds_canonical
 from pitchlake.plans.silver import ALIASES_SQL, SILVER_COMMENTARY_SQL, build_silver
+from pitchlake.session import fresh_folder
+from pitchlake.sources.lake import Lake
 from pitchlake.sources.tables import read_table
 
+ALIASES_BY_SCHEDULE_SQL = f"""
+WITH e AS (SELECT unnest(response) AS f FROM fixture_responses),
+f AS (SELECT f.fixture.id AS id, f.league.id AS league, TRY_CAST(f.fixture.date AS TIMESTAMPTZ) AS kickoff,
+             coalesce(ah.canonical, f.teams.home.name) AS home, coalesce(aa.canonical, f.teams.away.name) AS away
+      FROM e LEFT JOIN {ALIASES_SQL} ah ON ah.alias = f.teams.home.name LEFT JOIN {ALIASES_SQL} aa ON aa.alias = f.teams.away.name),
+o AS (SELECT league, kickoff, coalesce(ah.canonical, home_team) AS home, coalesce(aa.canonical, away_team) AS away
+      FROM odds_captures LEFT JOIN {ALIASES_SQL} ah ON ah.alias = home_team LEFT JOIN {ALIASES_SQL} aa ON aa.alias = away_team),
+fn AS (SELECT home AS name FROM f UNION SELECT away FROM f), ofn AS (SELECT home AS name FROM o UNION SELECT away FROM o),
+p AS (SELECT o.home AS spelling, f.home AS team, f.id FROM f JOIN o ON f.league = o.league AND f.kickoff = o.kickoff AND f.away = o.away
+      UNION SELECT o.away, f.away, f.id FROM f JOIN o ON f.league = o.league AND f.kickoff = o.kickoff AND f.home = o.home),
+n AS (SELECT spelling, team, count(DISTINCT id) AS shared FROM p
+      WHERE spelling NOT IN (SELECT name FROM fn WHERE name IS NOT NULL) AND team NOT IN (SELECT name FROM ofn WHERE name IS NOT NULL)
+      GROUP BY 1, 2)
+SELECT * FROM n WHERE shared >= 2 AND NOT EXISTS (
+  SELECT 1 FROM n m WHERE m.shared >= n.shared AND (m.spelling = n.spelling) <> (m.team = n.team))
+"""
+
 DAILY_COUNTS_SQL = """
 WITH f AS (SELECT extract_date, count(*) AS responses, sum(coalesce(len(response), 0)) AS fixtures
            FROM fixture_responses GROUP BY 1),
@@ -219,3 +239,64 @@ def odds_source_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     status = (F.when(F.size("r") == 0, "pages_only").when(F.size("p") == 0, "rows_only")
               .when(F.col("p") == F.col("r"), "equal").otherwise("differ"))
     return sets.select(*keys, status.alias("status"))
+
+
+def aliases_by_schedule(spark: SparkSession, tables_dir: str, least: int = 2) -> DataFrame:
+    """Which team an unknown spelling of the odds site means, by the matches that it played.
+
+    A spelling that no fixture has and a team that no odds have belong together when they met the same
+    opponents at the same ground and time, in `least` fixtures or more and more often than either did with any other.
+    """
+    lookup = alias_lookup(read_table(spark, tables_dir, "team_aliases"))
+    elements = fixture_elements(read_table(spark, tables_dir, "fixture_responses")).select(
+        F.col("f.fixture.id").alias("id"), F.col("f.league.id").alias("league"), kickoff_instant(F.col("f.fixture.date")).alias("kickoff"),
+        F.col("f.teams.home.name").alias("home_team"), F.col("f.teams.away.name").alias("away_team")).distinct()
+    captures = read_table(spark, tables_dir, "odds_captures").select("league", "kickoff", "home_team", "away_team").distinct()
+
+    def sides(games: DataFrame) -> DataFrame:
+        """Each game once for each of its teams."""
+        named = canonical_names(games, ["home_team", "away_team"], lookup)
+        return named.withColumn("side", F.explode(F.array(
+            F.struct(F.lit("home").alias("ground"), F.col("home_team").alias("name"), F.col("away_team").alias("opponent")),
+            F.struct(F.lit("away").alias("ground"), F.col("away_team").alias("name"), F.col("home_team").alias("opponent"))))).select(
+            *[c for c in games.columns if not c.endswith("_team")], "side.*").where("name is not null")
+
+    fixtures, odds = sides(elements), sides(captures)
+    known = {"fixtures": fixtures.select("name").distinct(), "odds": odds.select("name").distinct()}
+    teams = fixtures.join(known["odds"], "name", "left_anti").where("id is not null").withColumnRenamed("name", "team")
+    spellings = odds.join(known["fixtures"], "name", "left_anti").distinct().withColumnRenamed("name", "spelling")
+    pairs = teams.join(spellings, ["league", "kickoff", "ground", "opponent"]).groupBy("spelling", "team").agg(
+        F.countDistinct("id").alias("shared"))
+    alone = F.lit(True)
+    for name in ("spelling", "team"):
+        best = Window.partitionBy(name).orderBy(F.col("shared").desc())
+        alone = alone & (F.row_number().over(best) == 1) & (F.coalesce(F.max("shared").over(best.rowsBetween(1, 1)), F.lit(0)) < F.col("shared"))
+    return pairs.withColumn("alone", alone).where(F.col("alone") & (F.col("shared") >= least)).select("spelling", "team", "shared")
+
+
+def summarise_teams(lake: Lake, responses: DataFrame, aliases: DataFrame) -> None:
+    """Store a sketch of the teams of each run date in `responses`, replacing the date's earlier one.
+
+    A sketch keeps up to 16,384 hashes of names, so its size is bounded, and estimates within about one percent.
+    """
+    named = fixture_elements(responses).select(
+        F.col("extract_date").alias("process_date"), F.explode(F.array("f.teams.home.name", "f.teams.away.name")).alias("team"))
+    named = canonical_names(named.where("team is not null").distinct(), ["team"], alias_lookup(aliases))
+    days = [r["extract_date"] for r in responses.select("extract_date").distinct().collect()]
+    lake.write_days(named.groupBy("process_date").agg(F.theta_sketch_agg("team", 14).alias("teams")), f"{lake.root}/summaries/teams", days)
+
+
+def teams_over_any_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct teams in either and in both of any two months, from one stored summary per run date."""
+    lake = Lake(spark, fresh_folder(spark, "lake"))
+    summarise_teams(lake, read_table(spark, tables_dir, "fixture_responses"), read_table(spark, tables_dir, "team_aliases"))
+    stored = spark.read.schema("teams binary, process_date date").parquet(f"{lake.root}/summaries/teams")
+    months = stored.groupBy(F.trunc("process_date", "month").alias("month")).agg(F.theta_union_agg("teams", 14).alias("teams"))
+    # Months are few whatever the data: all of them stand in one row, which gives every pair.
+    every = months.agg(F.sort_array(F.collect_list(F.struct("month", "teams"))).alias("months"))
+    pairs = every.select("months", F.posexplode("months").alias("i", "a")).select(
+        "a", F.explode(F.slice("months", F.col("i") + 1, F.size("months"))).alias("b"))
+    return pairs.select(
+        F.col("a.month").alias("month_a"), F.col("b.month").alias("month_b"),
+        F.theta_sketch_estimate(F.theta_union("a.teams", "b.teams", 14)).cast("double").alias("teams_either"),
+        F.theta_sketch_estimate(F.theta_intersection("a.teams", "b.teams")).cast("double").alias("teams_both"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.dates import kickoff_instant, local_date, run_date_for_match, written_date
 from pitchlake.functions.names import alias_lookup, canonical_names
 from pitchlake.operators.fixtures import (
-    TEAM_COLUMNS, VERSION_ORDER, current_fixtures, fixture_elements, fixture_versions, flat_fixture_columns)
+    TEAM_COLUMNS, VERSION_ORDER, current_fixtures, finished_fixtures, fixture_elements, fixture_versions, flat_fixture_columns)
 from pitchlake.plans.silver import ALIASES_SQL, SILVER_ODDS_SQL, build_silver
 from pitchlake.sources.tables import read_table
 
@@ -107,6 +107,14 @@ SELECT run_date, league_id, count(*) AS due, count(*) FILTER (WHERE on_time) AS
 FROM m GROUP BY 1, 2
 """
 
+SHORT_REST_MATCHES_SQL = f"""
+WITH f AS (SELECT id, home_team, away_team, TRY_CAST(date AS TIMESTAMPTZ) AS kickoff FROM ({CURRENT_FIXTURES_SQL})
+           WHERE status = 'FT' AND score_home_ft IS NOT NULL AND score_away_ft IS NOT NULL),
+t AS (SELECT home_team AS team, id, kickoff FROM f UNION SELECT away_team, id, kickoff FROM f)
+SELECT a.team, a.id, b.id, a.kickoff, b.kickoff, epoch_us(b.kickoff) / 3.6e9 - epoch_us(a.kickoff) / 3.6e9
+FROM t a JOIN t b ON a.team = b.team AND (a.kickoff, a.id) < (b.kickoff, b.id) AND b.kickoff <= a.kickoff + INTERVAL 72 HOUR
+"""
+
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
     lookup = alias_lookup(read_table(spark, tables_dir, "team_aliases"))
@@ -203,3 +211,23 @@ def run_coverage(spark: SparkSession, tables_dir: str, time_zone: str = "America
     return matches.groupBy("run_date", "league_id").agg(
         F.count(F.lit(1)).alias("due"), F.count(F.when(on_time, 1)).alias("on_time"),
         F.count(F.when(~on_time, 1)).alias("late"), F.count("priced").alias("with_odds"))
+
+
+def short_rest_matches(spark: SparkSession, tables_dir: str, hours: int = 72) -> DataFrame:
+    """Pairs of a team's finished matches that kicked off within `hours` of each other, across leagues.
+
+    Time is cut into buckets of that length.  The later match of a pair lies in the bucket of the
+    earlier one or in the next, so matches are compared with near ones only.
+    """
+    length = hours * 3600 * 1_000_000
+    played = finished_fixtures(current(spark, tables_dir)).select(
+        "id", kickoff_instant(F.col("date")).alias("kickoff"), F.explode(F.array(*TEAM_COLUMNS)).alias("team"))
+    played = played.where("kickoff is not null and team is not null").distinct()
+    bucket = F.floor(F.unix_micros("kickoff") / length)
+    first = played.select("team", F.col("id").alias("first_id"), F.col("kickoff").alias("first_kickoff"),
+                          F.explode(F.array(bucket, bucket + 1)).alias("bucket"))
+    second = played.select("team", F.col("id").alias("second_id"), F.col("kickoff").alias("second_kickoff"), bucket.alias("bucket"))
+    apart = F.unix_micros("second_kickoff") - F.unix_micros("first_kickoff")
+    later = (apart > 0) | ((apart == 0) & (F.col("second_id") > F.col("first_id")))
+    return first.join(second, ["team", "bucket"]).where(later & (apart <= length)).select(
+        "team", "first_id", "second_id", "first_kickoff", "second_kickoff", (apart / 3.6e9).alias("hours"))

@@ -104,6 +104,12 @@ def read_bronze(lake: Lake, day: dt.date | None = None) -> DataFrame:
     return frame
 
 
+def landed_range(lake: Lake, sources: list[str] | None = None, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Landed payloads of some sources (None: all) within [start, end]; other folders stay unread."""
+    wanted = in_range(start, end) if sources is None else in_range(start, end) & F.col("source").isin(sources)
+    return read_bronze(lake).where(wanted).select("source", "extract_date", "payload")
+
+
 def quarantine(lake: Lake, validated: DataFrame) -> None:
     """Write invalid payloads with their reason under the quarantine folder.
 
@@ -126,6 +132,14 @@ def land_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land(lake, read_table(spark, tables_dir, "captured_payloads"))
 
 
+def read_landed_range(spark: SparkSession, tables_dir: str, sources: list[str] | None = None, start: str | None = None,
+                      end: str | None = None) -> DataFrame:
+    """Land the capture log, then read the payloads of some sources and dates from bronze."""
+    lake = Lake(spark, fresh_folder(spark, "lake"))
+    land(lake, read_table(spark, tables_dir, "captured_payloads"))
+    return landed_range(lake, sources, *(dt.date.fromisoformat(day) if day else None for day in (start, end)))
+
+
 def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every captured payload against its source's declared shape.
 

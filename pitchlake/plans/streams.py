@@ -8,11 +8,16 @@ resulting table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchlake.session import fresh_folder
 from pitchlake.sources.lake import Lake
+from pitchlake.sources.schemas import GOLD_MATCHES
 from pitchlake.sources.tables import read_table
+from pitchlake.streaming import alerts
 from pitchlake.streaming import jobs as stream_jobs
 
 
@@ -37,7 +42,7 @@ def _silver(spark: SparkSession, tables_dir: str, table: str, source: str) -> Da
     aliases = read_table(spark, tables_dir, "team_aliases")
     _twice(lambda: stream_jobs.stream_silver(stream_jobs.read_stream(spark, tables_dir, source), lake, table,
                                              aliases, checkpoint))
-    return stream_jobs.read_stream_silver(lake, table)
+    return lake.read_silver(table)
 
 
 def stream_silver_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,3 +84,46 @@ def stream_commentary(spark: SparkSession, tables_dir: str) -> DataFrame:
     _twice(lambda: stream_jobs.stream_commentary(
         stream_jobs.read_stream(spark, tables_dir, "commentary_docs"), lake, aliases, checkpoint))
     return lake.read_silver("commentary")
+
+
+def shared_silver_lake(spark: SparkSession, tables_dir: str, daily_from: str = "2022-05-01", daily_to: str = "2022-07-01") -> DataFrame:
+    """Gold from one lake that streams and daily jobs fill in turns.
+
+    Streams take the run dates before `daily_from`, daily jobs those up to before
+    `daily_to`, and the restarted streams the rest.  A daily job also replaces the last date that
+    was streamed first; restarting the streams once more changes nothing.
+    """
+    from pitchlake.plans.jobs import rebuild_gold, transform_days
+    lake, arrivals = Lake(spark, fresh_folder(spark, "lake")), fresh_folder(spark, "arrivals")
+    checkpoints = fresh_folder(spark, "stream-shared")
+    aliases = read_table(spark, tables_dir, "team_aliases")
+    sources = {"fixtures": "fixture_responses", "odds": "odds_rows"}
+    inputs = {table: read_table(spark, tables_dir, source) for table, source in sources.items()}
+    day, first, last = F.col("extract_date"), dt.date.fromisoformat(daily_from), dt.date.fromisoformat(daily_to)
+
+    def stream(arriving: Column | None = None) -> None:
+        for table, source in sources.items():
+            if arriving is not None:
+                inputs[table].where(arriving).write.mode("append").parquet(f"{arrivals}/{source}.parquet")
+            stream_jobs.stream_silver(stream_jobs.read_stream(spark, arrivals, source), lake, table, aliases, f"{checkpoints}/{table}")
+
+    def daily(days: list[dt.date]) -> None:
+        if days:
+            transform_days(lake, inputs["fixtures"], inputs["odds"], aliases, days)
+
+    days = sorted(r["extract_date"] for r in inputs["fixtures"].select(day).union(inputs["odds"].select(day)).distinct().collect())
+    stream(day < F.lit(first))
+    daily([d for d in days if first <= d < last])
+    stream(day >= F.lit(last))
+    daily([d for d in days if d < first][-1:])
+    stream()
+    rebuild_gold(lake)
+    return lake.read_gold(GOLD_MATCHES)
+
+
+def missing_payload_alerts(spark: SparkSession, tables_dir: str, start: str = "2022-04-10") -> DataFrame:
+    """Sources that sent nothing for a run date before it ended, and when something came after all."""
+    lake, checkpoint = Lake(spark, fresh_folder(spark, "lake")), fresh_folder(spark, "stream-alerts")
+    _twice(lambda: alerts.watch_payloads(
+        stream_jobs.read_stream(spark, tables_dir, "captured_payloads"), lake, dt.date.fromisoformat(start), checkpoint))
+    return alerts.read_alerts(lake)

@@ -10,7 +10,8 @@ Layout under the lake root::
 
 Silver writes replace only the dates they carry (dynamic partition overwrite);
 dates the caller processed that came out empty are replaced by an empty
-partition, so stale rows never survive a rerun.
+partition, so stale rows never survive a rerun.  Streams add their batches to the
+same partitions, so a reader sees the rows of both.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchlake.session import materialize
 from pitchlake.sources.schemas import SILVER
 
 
@@ -41,6 +43,12 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When `path` was last changed, in milliseconds since 1970."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).getModificationTime()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a folder on its file system."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -116,6 +124,43 @@ class Lake:
                 else:
                     self.new_folder(folder)
 
+    def append_silver(self, df: DataFrame, table: str, checkpoint: str, batch_id: int) -> None:
+        """Add a stream's batch to the silver partitions of `table`, exactly once.
+
+        Rows carry the name of their batch, which readers do not see.  A batch that ended is noted
+        beside the stream's checkpoint and skipped when it comes again.  One that broke off
+        is written anew: what it left in a partition is replaced, and dates
+        that a daily job has replaced since it began are left as that job wrote them.
+        """
+        begun, ended = (f"{checkpoint.rstrip('/')}/silver/{batch_id}-{state}" for state in ("begun", "ended"))
+        if path_exists(self.spark, ended):
+            return
+        path, name = self.silver_path(table), f"{checkpoint} {batch_id}"
+        rows = df.select(*SILVER[table].fieldNames())
+        if path_exists(self.spark, begun):
+            rows = self._repaired(rows, table, name, modified_at(self.spark, begun))
+        else:
+            self.new_folder(begun)
+        (rows.withColumn("batch", F.lit(name)).hint("rebalance", "process_date").write.mode("append")
+         .partitionBy("process_date").format(self.fmt).save(path))
+        self.new_folder(ended)
+
+    def _repaired(self, rows: DataFrame, table: str, batch: str, begun: int) -> DataFrame:
+        """Take what a broken-off batch left out of its partitions; gives the rows that are still to be added."""
+        path = self.silver_path(table)
+        if not self.partition_dates(path):
+            return rows
+        days = [r["process_date"] for r in rows.select("process_date").distinct().collect()]
+        schema = T.StructType([*SILVER[table].fields, T.StructField("batch", T.StringType())])
+        stored = self.spark.read.schema(schema).format(self.fmt).option("basePath", path).load(path).where(F.col("process_date").isin(days))
+        own, newer = F.col("batch").eqNullSafe(batch), F.unix_millis("_metadata.file_modification_time") > begun
+        found = stored.groupBy("process_date").agg(
+            F.max(own).alias("broken"), F.max(F.col("batch").isNull() & newer).alias("replaced")).collect()
+        broken = [r["process_date"] for r in found if r["broken"]]
+        if broken:
+            self.write_days(materialize(stored.where(F.col("process_date").isin(broken) & ~own), "silver"), path, broken)
+        return rows.where(~F.col("process_date").isin([r["process_date"] for r in found if r["replaced"]]))
+
     def partition_dates(self, path: str) -> set:
         """Dates that have a partition folder in the table at `path`."""
         found = set()

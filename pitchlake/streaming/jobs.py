@@ -54,29 +54,23 @@ def run_available(writer) -> None:
     query.awaitTermination()
 
 
-# silver odds and fixtures: stateless, exactly-once file sink
+# silver odds and fixtures: stateless, in the tables that the daily jobs write
 
 def stream_silver(stream: DataFrame, lake: Lake, table: str, aliases: DataFrame, checkpoint: str) -> None:
     """Append silver rows of each arriving batch to date partitions of `table`.
 
     Rows for a date already written, late ones included, are added to that
-    date.  The file sink commits each batch atomically in its own log, so a
-    restart from the checkpoint adds nothing twice.  The alias lookup is a
-    static table joined to every batch.
+    date, whether a stream or a daily job wrote it.  A daily job that runs later
+    replaces the whole date.  A restart from the checkpoint adds nothing twice.
+    The alias lookup is a static table joined to every batch.
     """
     lookup = alias_lookup(aliases)
-    if table == "odds":
-        silver = odds_ops.silver_odds(stream, lookup)
-    else:
-        silver = fixture_ops.silver_fixtures(stream, lookup)
-    run_available(silver.select(*SILVER[table].fieldNames()).writeStream.format(lake.fmt)
-                  .partitionBy("process_date").option("path", lake.silver_path(table))
-                  .option("checkpointLocation", checkpoint).outputMode("append"))
+    silver = odds_ops.silver_odds if table == "odds" else fixture_ops.silver_fixtures
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        lake.append_silver(silver(batch, lookup), table, checkpoint, batch_id)
 
-def read_stream_silver(lake: Lake, table: str) -> DataFrame:
-    """Rows the file sink committed (uncommitted files are ignored)."""
-    return lake.spark.read.format(lake.fmt).load(lake.silver_path(table)).select(*SILVER[table].fieldNames())
+    run_available(stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint))
 
 
 # gold: stream-stream join without time bounds

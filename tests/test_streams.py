@@ -61,7 +61,7 @@ def test_silver_odds_stream_in_batches(spark, odd_dir, scratch):
     for _ in range(2):
         stream_jobs.stream_silver(stream_of(spark, f"{scratch}/in", "odds_rows"), lake, "odds", aliases,
                                   f"{scratch}/ck")
-    assert rows(stream_jobs.read_stream_silver(lake, "odds")) == rows(build_silver(spark, odd_dir, "odds"))
+    assert rows(lake.read_silver("odds")) == rows(build_silver(spark, odd_dir, "odds"))
 
 
 def test_commentary_stream_rewrites_a_date_when_a_document_comes_late(spark, odd_dir, scratch):
