@@ -111,6 +111,39 @@ def test_repeated_lines_go(spark, odd_docs):
     assert odd.select("doc.*").columns == odd_docs.columns
 
 
+def within_one_edit(a, b):
+    if abs(len(a) - len(b)) > 1:
+        return False
+    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    return a[same + (len(a) >= len(b)):] == b[same + (len(b) >= len(a)):]
+
+
+def test_line_dedup_equals_brute_force(spark):
+    rng = random.Random(12)
+    # Made-up notices that differ in a number only, and random lines with some edits.
+    pool = [f"The parcel with number {i:03d} has left the depot" for i in range(200)]
+    for _ in range(60):
+        line = "".join(rng.choice("abc de") for _ in range(rng.randrange(25, 40)))
+        for _ in range(4):
+            at = rng.randrange(len(line))
+            line = line[:at] + rng.choice(["", "x", "yz"]) + line[at + rng.randrange(2):]
+            pool.append(line)
+    texts = ["\n".join(rng.choice(pool) for _ in range(rng.randrange(12))) for _ in range(80)]
+    stay, expected = [], {}
+    for i, text in enumerate(texts):
+        kept = []
+        for line in text.split("\n"):
+            long = len(line) >= lines.LEAST_CHARS
+            if line.strip() and any(line == x or (long and len(x) >= lines.LEAST_CHARS and within_one_edit(line, x)) for x in stay):
+                continue
+            kept.append(line)
+            stay += [line] * bool(line.strip())
+        expected[i] = "\n".join(kept)
+    found = {r.doc_id: r.text for r in lines.without_repeated_lines(frame(spark, texts)).select("doc.*").collect()}
+    assert found == expected
+    assert lines.without_repeated_lines(frame(spark, texts).limit(0)).count() == 0
+
+
 def test_short_lines_go_only_when_equal(spark):
     docs = frame(spark, ["Read more\n\nShare", "Read more\n\n \nShare it", "Read mare\n\n \nShare"])
     found = {r.doc_id: (r.text, r.n_removed) for r in lines.without_repeated_lines(docs).select("doc.*", "n_removed").collect()}
