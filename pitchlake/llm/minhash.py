@@ -7,9 +7,9 @@
 3. In each bucket every class is compared with the first one.  Signatures, the low bytes of all
    minima, rule out pairs that agree too rarely; the others are confirmed on their whole sets.
 4. Links grow to components by alternating large-star and small-star steps.
-5. Buckets that still hold several components are searched in blocks of signatures, first for
-   each class's best partner, then for every pair of different components.  So
-   no link between different texts is lost, and a large group never gives all its pairs.
+5. Buckets that still hold several components are searched in blocks: signatures first, then
+   the sets of what is left.  Each class gives its best link to another component at most, so a large
+   group never gives all its pairs.  This goes on until no component has a link to another.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ BANDS, ROWS = 44, 6
 #: Agreeing minima of a pair at the limit, less six standard deviations.
 LEAST_AGREEING = int(BANDS * ROWS * (0.85 - 6 * (0.85 * 0.15 / (BANDS * ROWS)) ** 0.5))
 CHUNK = 256
-BLOCK = 2000
+BLOCK = 1000
 BOX = 64
 
 _RANDOM = np.random.default_rng(20)
@@ -109,12 +109,11 @@ def sided(table: DataFrame, side: str, column: str) -> DataFrame:
     return table.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}"))
 
 
-def linked(pairs: DataFrame, sets: DataFrame, signed: bool = False) -> DataFrame:
-    """Those pairs (a, b) that are similar; `signed` if their signatures are known to agree."""
-    if not signed:
-        pairs = pairs.join(sided(sets, "a", "signature"), "a").join(sided(sets, "b", "signature"), "b").filter(
-            F.arrow_udf(agreeing, "boolean")("signature_a", "signature_b")).select("a", "b")
-    return pairs.join(sided(sets, "a", "shingles"), "a").join(sided(sets, "b", "shingles"), "b").filter(
+def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those pairs (a, b) that are similar."""
+    agree = pairs.join(sided(sets, "a", "signature"), "a").join(sided(sets, "b", "signature"), "b").filter(
+        F.arrow_udf(agreeing, "boolean")("signature_a", "signature_b")).select("a", "b")
+    return agree.join(sided(sets, "a", "shingles"), "a").join(sided(sets, "b", "shingles"), "b").filter(
         F.arrow_udf(confirmed, "boolean")("shingles_a", "shingles_b")).select("a", "b")
 
 
@@ -141,64 +140,79 @@ def star_components(links: DataFrame) -> DataFrame:
     return edges
 
 
-def signature_join(table: pa.Table, every: bool) -> pa.Table:
-    """Pairs of a probing and an indexed class, of different components, whose signatures and sizes allow a link.
+def shortened(column: pa.Array) -> pa.Array:
+    """Half of each hash of packed sets, enough to bound what two sets share."""
+    return pa.array([(np.frombuffer(x.as_py(), np.uint64) >> np.uint64(32)).astype(np.uint32).tobytes() for x in column], pa.binary())
 
-    Without `every`, only the pair that agrees most is given for each probing class.
+
+def shortened_bands(bands: np.ndarray) -> np.ndarray:
+    return (bands.view(np.uint64) >> np.uint64(32)).astype(np.uint32)
+
+
+def best_links(table: pa.Table) -> pa.Table:
+    """For each probing class, the most similar indexed class of another component, if it is similar enough.
+
+    A pair counts only in the first band that it shares, so that it is compared once.
     """
     probe = np.array(table["probe"].to_pylist(), bool)
     ids, component, sizes = (table[c].to_numpy() for c in ("id", "component", "n"))
+    band = table["band"][0].as_py()
+    bands = shortened_bands(table["bands"].combine_chunks().flatten().to_numpy()).reshape(-1, BANDS)[:, :band]
     signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+    shingles = [np.frombuffer(x, np.uint32) for x in table["shingles"].to_pylist()]
+    lengths = np.array([len(x) for x in shingles])
+    starts = np.cumsum(lengths) - lengths
+    names, codes = np.unique(np.concatenate(shingles), return_inverse=True)
     p, q = np.flatnonzero(probe), np.flatnonzero(~probe)
-    found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    found = []
     for a in range(0, len(p), BOX):
         rows = p[a:a + BOX]
-        best, most = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+        near = np.zeros((len(rows), len(q)), bool)
         for b in range(0, len(q), BOX):
             others = q[b:b + BOX]
-            agree = (signatures[rows][:, None] == signatures[others]).sum(2)
-            allowed = similar(np.minimum(sizes[rows][:, None], sizes[others]), sizes[rows][:, None], sizes[others])
-            agree[~allowed | (component[rows][:, None] == component[others]) | (agree < LEAST_AGREEING)] = 0
-            if every:
-                i, j = np.nonzero(agree)
-                found_a.append(ids[rows[i]])
-                found_b.append(ids[others[j]])
-            else:
-                top = agree.argmax(1)
-                more = agree[np.arange(len(rows)), top] > most
-                best[more], most[more] = ids[others[top[more]]], agree[more, top[more]]
-        found_a.append(ids[rows[most > 0]])
-        found_b.append(best[most > 0])
-    a, b = np.concatenate(found_a), np.concatenate(found_b)
-    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-
-def open_pairs(members: DataFrame, known: DataFrame, sets: DataFrame, every: bool) -> DataFrame:
-    """Pairs of a bucket in different components that signatures cannot rule out.
-
-    The members outside a bucket's largest component probe all members.  Both sides are dealt into
-    blocks, so no task holds a whole large bucket.
+            near[:, b:b + BOX] = (signatures[rows][:, None] == signatures[others]).sum(2) >= LEAST_AGREEING
+        near &= component[rows][:, None] != component[q]
+        near &= similar(np.minimum(sizes[rows][:, None], sizes[q]), sizes[rows][:, None], sizes[q])
+        for row, partners in zip(rows, near, strict=True):
+            others = q[partners]
+            others = others[~(bands[others] == bands[row]).any(1)]
+            if not len(others):
+                continue
+            own = np.zeros(len(names), bool)
+            own[codes[starts[row]:starts[row] + lengths[row]]] = True
+            ends = np.cumsum(lengths[others])
+            places = np.arange(ends[-1]) + np.repeat(starts[others] - ends + lengths[others], lengths[others])
+            shared = np.add.reduceat(own[codes[places]], ends - lengths[others], dtype=np.int64)
+            good = similar(shared, sizes[row], sizes[others])
+            if good.any():
+                share = np.where(good, shared / (sizes[row] + sizes[others] - shared), 0)
+                found.append((ids[row], ids[others[share.argmax()]]))
+    pairs = np.array(found, np.int64).reshape(-1, 2)
+    return pa.table({"a": pairs.min(1), "b": pairs.max(1)})
+
+
+def open_links(members: DataFrame, known: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between components that share a bucket, the best one for each class outside the bucket's largest component.
+
+    Those classes probe all members.  Both sides are dealt into blocks, so no task holds a whole large bucket.
     """
     named = members.join(known.withColumnRenamed("node", "id"), "id", "left").select(
-        "bucket", "id", F.coalesce("component", "id").alias("component"))
+        "band", "bucket", "id", F.coalesce("component", "id").alias("component"))
     sizes = named.groupBy("bucket", "component").count().groupBy("bucket").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("total"),
         F.max("count").alias("top")).filter("total > top")
-    rows = named.join(sizes, "bucket").join(sets.select("id", "n", "signature"), "id")
+    short = sets.select("id", "n", "signature", "bands", F.arrow_udf(shortened, "binary")("shingles").alias("shingles"))
+    rows = named.join(sizes, "bucket").join(short, "id")
     n_probe, n_index = (F.ceil(c / BLOCK).cast("int") for c in (F.col("total") - F.col("top"), F.col("total")))
     own = F.xxhash64("id")
-    columns = ["bucket", "id", "component", "n", "signature"]
+    columns = ["band", "bucket", "id", "component", "n", "signature", "bands", "shingles"]
     probes = rows.filter("component <> largest").select(
         F.pmod(own, n_probe).cast("int").alias("probe_block"), F.explode(F.sequence(F.lit(0), n_index - 1)).alias("index_block"),
         F.lit(True).alias("probe"), *columns)
     indexed = rows.select(
         F.explode(F.sequence(F.lit(0), n_probe - 1)).alias("probe_block"), F.pmod(own, n_index).cast("int").alias("index_block"),
         F.lit(False).alias("probe"), *columns)
-
-    def search(table: pa.Table) -> pa.Table:
-        return signature_join(table, every)
-
-    return probes.union(indexed).groupBy("bucket", "probe_block", "index_block").applyInArrow(search, "a bigint, b bigint").distinct()
+    return probes.union(indexed).groupBy("bucket", "probe_block", "index_block").applyInArrow(best_links, "a bigint, b bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -214,21 +228,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                        F.arrow_udf(sketch, SKETCH_DDL)(text_column).alias("s"))
     rows = materialize(rows.select("key", "row", "s.*"), "signatures")
     classes = rows.filter("n > 0").groupBy(F.col("set_id").alias("id")).agg(F.min("row").alias("row"), F.first("bands").alias("bands"))
-    hashes = classes.select("id", F.explode("bands").alias("bucket"))
-    shared = hashes.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("first")).filter("size > 1")
-    members = materialize(hashes.join(shared, "bucket").select("bucket", "id", "first"), "buckets")
+    hashes = classes.select("id", F.posexplode("bands").alias("band", "bucket"))
+    shared = hashes.groupBy("band", "bucket").agg(
+        F.count(F.lit(1)).alias("size"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("content")).filter("size > 1")
+    # Of buckets with the same members the first band's will do.
+    distinct = shared.groupBy("size", "first", "content").agg(F.min(F.struct("band", "bucket")).alias("b")).select("b.bucket", "first")
+    members = materialize(hashes.join(distinct, "bucket").select("band", "bucket", "id", "first"), "buckets")
 
     compared = members.select("id").distinct().join(classes.select("id", "row"), "id")
-    signed = rows.select("row", "n", "signature").join(compared, "row").dropDuplicates(["id"])
+    signed = rows.select("row", "n", "signature", "bands").join(compared, "row").dropDuplicates(["id"])
     texts = docs.select(F.xxhash64(key_column, text_column).alias("row"), text_column.alias("text")).dropDuplicates(["row"])
-    sets = materialize(texts.join(signed, "row").select("id", "n", "signature", F.arrow_udf(packed_sets, "binary")("text").alias("shingles")), "sets")
+    sets = materialize(texts.join(signed, "row").select(
+        "id", "n", "signature", "bands", F.arrow_udf(packed_sets, "binary")("text").alias("shingles")), "sets")
 
     stars = members.filter("id <> first").select(F.least("id", "first").alias("a"), F.greatest("id", "first").alias("b")).distinct()
     known = star_components(linked(stars, sets))
-    for every in (False, True):
-        more = materialize(linked(open_pairs(members, known, sets, every), sets, signed=True), "links")
-        if not more.isEmpty():
-            known = star_components(more.union(known.toDF("a", "b")))
+    while not (more := materialize(linked(open_links(members, known, sets), sets), "links")).isEmpty():
+        known = star_components(more.union(known.toDF("a", "b")))
 
     named = rows.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "key", "n", F.coalesce("component", "set_id").alias("group"))
