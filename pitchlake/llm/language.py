@@ -105,9 +105,12 @@ class Model:
     transitions: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """Language, mean probability and number of switches for each text."""
-        words = split_words(texts, LETTERS)
+        """Language, mean probability and number of switches for each text; a model without languages knows none."""
         n, k = len(texts), len(self.labels)
+        if not k:
+            return pa.StructArray.from_arrays(
+                [pa.array([UNKNOWN] * n, pa.string()), pa.array(np.zeros(n)), pa.array(np.zeros(n, np.int64))], ["lang_pred", "score", "n_switches"])
+        words = split_words(texts, LETTERS)
         share, switches = np.zeros((n, k)), np.zeros(n, np.int64)
         if len(words):
             lexicon, first, which = np.unique(words.hashes(fold_case=True), return_index=True, return_inverse=True)
@@ -176,14 +179,14 @@ def training_rows(docs: DataFrame, size: int = TRAINING_DOCUMENTS) -> tuple[list
     if not counts:
         return [], []
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, size / len(counts) / n)])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    draw = F.xxhash64("text").cast("double") / 2 ** 64 + 0.5
     rows = known.filter(draw < shares[F.col("lang")]).select("text", "lang").distinct().collect()
     rows.sort(key=lambda r: (r["lang"], r["text"]))
     return [r["text"] for r in rows], [r["lang"] for r in rows]
 
 
 def language(spark: SparkSession, text: Column, model: Model) -> Column:
-    """The language of a text as a struct; `und` for null and for texts without a letter."""
+    """The language of a text as a struct; `und` for null, for texts without a letter, and for all if no text was labelled."""
     shared = spark.sparkContext.broadcast(model)
 
     def run(texts: pa.Array) -> pa.Array:

@@ -1,8 +1,10 @@
 """Operators that judge or encode each text by itself, against plain versions."""
 
+import itertools
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -87,3 +89,24 @@ def test_language_takes_odd_rows(odd_docs, spark):
     texts, labels = language.training_rows(odd_docs)
     found = odd_docs.select(language.language(spark, F.col("text"), language.fit(texts, labels)).alias("m")).select("m.*").collect()
     assert Counter(r.lang_pred for r in found) == {"en": 7, "und": 4}
+
+
+def test_without_labels_no_language_is_known(odd_docs, spark):
+    model = language.fit(*language.training_rows(odd_docs.withColumn("lang", F.lit(None).cast("string"))))
+    found = odd_docs.select(language.language(spark, F.col("text"), model).alias("m")).select("m.*").collect()
+    assert {(r.lang_pred, r.score) for r in found} == {("und", 0.0)}
+
+
+def test_marginals_equal_the_sum_over_all_paths():
+    rng = np.random.default_rng(4)
+    counts, scores, transitions = np.array([3, 1, 0, 5]), rng.normal(size=(9, 3)), rng.normal(size=(3, 3))
+    each, _ = language.marginals(scores, transitions, language.Chains.of(counts))
+    start = 0
+    for n in counts[counts > 0]:
+        total, expected = 0.0, np.zeros((n, 3))
+        for path in itertools.product(range(3), repeat=int(n)):
+            weight = np.exp(sum(scores[start + i, x] for i, x in enumerate(path)) + sum(transitions[a, b] for a, b in itertools.pairwise(path)))
+            total += weight
+            expected[range(n), path] += weight
+        assert np.allclose(each[start:start + n], expected / total, atol=1e-6)
+        start += n
