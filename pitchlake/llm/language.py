@@ -179,7 +179,7 @@ def training_rows(docs: DataFrame, size: int = TRAINING_DOCUMENTS) -> tuple[list
     if not counts:
         return [], []
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, size / len(counts) / n)])
-    draw = F.xxhash64("text").cast("double") / 2 ** 64 + 0.5
+    draw = F.xxhash64("text").cast("double") / float(1 << 64) + 0.5
     rows = known.filter(draw < shares[F.col("lang")]).select("text", "lang").distinct().collect()
     rows.sort(key=lambda r: (r["lang"], r["text"]))
     return [r["text"] for r in rows], [r["lang"] for r in rows]
