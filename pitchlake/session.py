@@ -16,6 +16,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
     "spark.sql.files.maxPartitionBytes": "128MB",
+    # Small tables filed by date are written by all cores at once instead of one task, and
+    # listing their folders does not start a job; neither matters where dates are large.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
     "spark.ui.enabled": "false",
 }
 
