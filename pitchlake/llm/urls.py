@@ -19,7 +19,8 @@ from pitchlake.session import materialize
 
 #: (host and path, verdict)
 RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
-ROUNDS = 10
+#: Mass is passed on until this share of it is left.
+LEFT = 0.01
 DAMPING = 0.85
 #: A host is blocked when its distrust exceeds its trust so many times.
 EXCESS = 2.0
@@ -55,22 +56,25 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, [links, up, down]).filter("source <> '' and target <> '' and source <> target").distinct()
 
 
-def host_trust(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """(host, trust, distrust) after some rounds, from seeds (host, kind, weight).
+def host_trust(edges: DataFrame, seeds: DataFrame, left: float = LEFT) -> DataFrame:
+    """(host, trust, distrust) from seeds (host, kind, weight).
 
     kind is `allow` or `block`; a weight is a number of pages, so both kinds of mass compare.
+    In each round a host keeps a part of the mass that reached it and passes the rest on.  The ranks
+    have settled when no more than the share `left` of all mass is on its way.
     """
     ways = edges.select(F.lit("allow").alias("kind"), "source", "target").union(
         edges.select(F.lit("block"), F.col("target"), F.col("source")))
     degrees = ways.groupBy("kind", "source").agg(F.count("*").alias("degree"))
     ways = materialize(ways.join(degrees, ["kind", "source"]), "host-edges")
-    start = materialize(seeds.select("host", "kind", F.col("weight").cast("double").alias("mass")), "seeds")
-    ranks = start
-    for _ in range(rounds):
-        moved = ways.join(ranks.withColumnRenamed("host", "source"), ["kind", "source"]).select(
+    moving = materialize(seeds.select("host", "kind", F.col("weight").cast("double").alias("mass")), "ranks")
+    ranks, total = moving, moving.agg(F.sum("mass")).first()[0] or 0.0
+    while (moving.agg(F.sum("mass")).first()[0] or 0.0) > left * total:
+        passed = ways.join(moving.withColumnRenamed("host", "source"), ["kind", "source"]).select(
             F.col("target").alias("host"), "kind", (DAMPING * F.col("mass") / F.col("degree")).alias("mass"))
-        kept = start.select("host", "kind", ((1 - DAMPING) * F.col("mass")).alias("mass"))
-        ranks = materialize(moved.union(kept).groupBy("host", "kind").agg(F.sum("mass").alias("mass")), "ranks")
+        moving = materialize(passed.groupBy("host", "kind").agg(F.sum("mass").alias("mass")), "ranks")
+        ranks = ranks.union(moving)
+    ranks = ranks.withColumn("mass", (1 - DAMPING) * F.col("mass"))
     return ranks.groupBy("host").agg(*[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("mass"))), F.lit(0.0)).alias(name)
                                        for kind, name in (("allow", "trust"), ("block", "distrust"))])
 

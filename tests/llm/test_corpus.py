@@ -216,3 +216,23 @@ def test_urls(spark):
         (4, "friend.net", "/", None, "block"), (5, "other.net", "", None, "allow"), (6, "", "", None, "allow"), (6, "", "", None, "allow"),
         (None, "notorg", "/fr/", None, "allow")], key=str)
     assert urls.judged_pages(pages.limit(0)).count() == 0
+
+
+def test_trust_equals_the_settled_ranks(spark):
+    rng = np.random.default_rng(11)
+    pairs = sorted({(int(a), int(b)) for a, b in rng.integers(0, 12, (40, 2)) if a != b})
+    seeds = [("0", "allow", 5), ("3", "allow", 1), ("7", "block", 4)]
+    found = urls.host_trust(spark.createDataFrame([(str(a), str(b)) for a, b in pairs], "source string, target string"),
+                            spark.createDataFrame(seeds, "host string, kind string, weight bigint"), left=1e-4)
+    expected = {}
+    for kind in ("allow", "block"):
+        steps = np.zeros((12, 12))
+        for a, b in pairs:
+            a, b = (a, b) if kind == "allow" else (b, a)
+            steps[b, a] = 1
+        steps /= np.maximum(steps.sum(0), 1)
+        start = np.array([sum(w for h, k, w in seeds if (h, k) == (str(i), kind)) for i in range(12)])
+        expected[kind] = (1 - urls.DAMPING) * np.linalg.solve(np.eye(12) - urls.DAMPING * steps, start)
+    for r in found.collect():
+        assert math.isclose(r.trust, expected["allow"][int(r.host)], abs_tol=1e-3)
+        assert math.isclose(r.distrust, expected["block"][int(r.host)], abs_tol=1e-3)
