@@ -51,11 +51,12 @@ def silver_commentary(docs: DataFrame, lookup: DataFrame, distinct_teams: bool =
     return canonical_names(silver, ["team_name"], lookup)
 
 
-def match_timeline(docs: DataFrame) -> DataFrame:
+def match_timeline(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each match's raw comments in timeline order.
 
     Minutes like `45+2` keep their stoppage time as extra_minute.  Ordering
     happens inside each match's own comment array, so no shuffle is needed.
+    Each comment also gets the columns of its document named in `keep`.
     """
     minute_re = r"^([0-9]+)(\+([0-9]+))?$"
 
@@ -72,14 +73,14 @@ def match_timeline(docs: DataFrame) -> DataFrame:
             second.isNull().alias("k3"), second.alias("second"),
             i.alias("position"), c["text"].alias("text"))
 
-    matches = docs.select("doc_id", F.posexplode("matches").alias("match_index", "m"))
+    matches = docs.select("doc_id", *keep, F.posexplode("matches").alias("match_index", "m"))
     ordered = matches.select(
-        "doc_id", "match_index", F.col("m.match_id").alias("match_id"),
+        "doc_id", *keep, "match_index", F.col("m.match_id").alias("match_id"),
         F.array_sort(F.transform(F.col("m.comments"), keyed)).alias("timeline"))
-    rows = ordered.select("doc_id", "match_index", "match_id",
+    rows = ordered.select("doc_id", *keep, "match_index", "match_id",
                           F.posexplode("timeline").alias("pos", "c"))
     return rows.select(
         "doc_id", F.col("match_index").cast("int").alias("match_index"),
         (F.col("pos") + 1).cast("int").alias("seq"), "match_id",
         F.col("c.base_minute").alias("base_minute"), F.col("c.extra_minute").alias("extra_minute"),
-        F.col("c.second").alias("second"), F.col("c.text").alias("text"))
+        F.col("c.second").alias("second"), F.col("c.text").alias("text"), *keep)

@@ -13,13 +13,33 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.plans.silver import ALIASES_SQL
 from pitchlake.session import fresh_folder
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.schemas import GOLD_MATCHES
 from pitchlake.sources.tables import read_table
-from pitchlake.streaming import alerts
+from pitchlake.streaming import alerts, closing
 from pitchlake.streaming import jobs as stream_jobs
 
+STREAM_CLOSING_ODDS_SQL = f"""
+WITH e AS (SELECT response_id, captured_at, unnest(response) AS f, generate_subscripts(response, 1) AS i FROM fixture_responses),
+r AS (SELECT f.fixture.id AS id, TRY_CAST(f.fixture.date AS TIMESTAMPTZ) AS kickoff, f.league.id AS league_id, f.league.season AS season,
+             f.teams.home.name AS home, f.teams.away.name AS away, captured_at, response_id, i
+      FROM e WHERE f.fixture.status = 'FT' AND f.fixture.id IS NOT NULL),
+m AS (SELECT r.* FROM r WHERE captured_at > kickoff AND captured_at <= kickoff + INTERVAL 14 DAY
+      QUALIFY row_number() OVER (PARTITION BY id, kickoff ORDER BY captured_at, response_id, i) = 1),
+n AS (SELECT m.id, m.kickoff, league_id, season, coalesce(ah.canonical, home) AS home_team, coalesce(aa.canonical, away) AS away_team
+      FROM m LEFT JOIN {ALIASES_SQL} ah ON ah.alias = home LEFT JOIN {ALIASES_SQL} aa ON aa.alias = away),
+k AS (SELECT DISTINCT o.* REPLACE (coalesce(ah.canonical, o.home_team) AS home_team, coalesce(aa.canonical, o.away_team) AS away_team)
+      FROM odds_captures o LEFT JOIN {ALIASES_SQL} ah ON ah.alias = o.home_team LEFT JOIN {ALIASES_SQL} aa ON aa.alias = o.away_team
+      WHERE captured_at < o.kickoff AND regexp_matches(odd_home, '^[0-9]+(\\.[0-9]+)?$') AND regexp_matches(odd_draw, '^[0-9]+(\\.[0-9]+)?$')
+        AND regexp_matches(odd_away, '^[0-9]+(\\.[0-9]+)?$') AND least(odd_home::DOUBLE, odd_draw::DOUBLE, odd_away::DOUBLE) > 0)
+SELECT n.id, n.kickoff, any_value(league_id), any_value(season), any_value(n.home_team), any_value(n.away_team), count(k.game_id),
+       arg_max(odd_home, (k.captured_at, game_id)), arg_max(odd_draw, (k.captured_at, game_id)), arg_max(odd_away, (k.captured_at, game_id))
+FROM n LEFT JOIN k ON k.league = league_id AND k.kickoff = n.kickoff AND k.home_team = n.home_team AND k.away_team = n.away_team
+GROUP BY n.id, n.kickoff
+"""
+
 
 def _twice(run) -> None:
     """Run a stream, then restart it from the same checkpoint."""
@@ -127,3 +147,26 @@ def missing_payload_alerts(spark: SparkSession, tables_dir: str, start: str = "2
     _twice(lambda: alerts.watch_payloads(
         stream_jobs.read_stream(spark, tables_dir, "captured_payloads"), lake, dt.date.fromisoformat(start), checkpoint))
     return alerts.read_alerts(lake)
+
+
+def stream_closing_odds(spark: SparkSession, tables_dir: str, parts: int = 3) -> DataFrame:
+    """Every finished match with its closing odds, found while odds and results stream in.
+
+    Both tables arrive in `parts` pieces in the order of their captures, the results one
+    piece ahead, and the stream is restarted for each piece and once more at the end.
+    """
+    folder, arrivals = fresh_folder(spark, "stream-closing"), fresh_folder(spark, "arrivals")
+    inputs = {source: read_table(spark, tables_dir, source) for source in ("odds_captures", "fixture_responses")}
+    at = F.unix_micros("captured_at")
+    low, high = inputs["odds_captures"].agg(F.min(at), F.max(at)).first()
+    part = F.greatest(F.least(F.floor((at - (low or 0)) * parts / ((high or 0) - (low or 0) + 1)), F.lit(parts - 1)), F.lit(0))
+
+    def arrive(source: str, pieces: list[int]) -> None:
+        inputs[source].where(part.isin(pieces)).write.mode("append").parquet(f"{arrivals}/{source}.parquet")
+
+    for i in range(parts):
+        arrive("odds_captures", [i])
+        arrive("fixture_responses", [0, 1] if i == 0 else [i + 1])
+        _twice(lambda: closing.stream_closing(
+            *[stream_jobs.read_stream(spark, arrivals, source) for source in inputs], read_table(spark, tables_dir, "team_aliases"), folder))
+    return closing.read_closing(spark, folder)
