@@ -16,37 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.llm.license_texts import TEMPLATES
 from pitchlake.llm.words import ALPHANUMERIC, slices, split_words, sums
 
 #: Phrases whose every place is counted, and the label each stands for.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-#: License notices and texts.  Each opens with at least two mandatory words.
-TEMPLATES = {
-    "apache-2.0": ["licensed under the apache license version 2 0"],
-    "mit": [
-        "released under the mit license", "licensed under the mit license",
-        """permission is hereby granted free of charge to any person obtaining a copy of this software and
-        associated documentation files the software to deal in the software without restriction including without
-        limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the
-        software and to permit persons to whom the software is furnished to do so subject to the following conditions
-        the above copyright notice and this permission notice [[including the next paragraph]] shall be included in
-        all copies or substantial portions of the software""",
-    ],
-    "isc": ["""permission to use copy modify and [[or]] distribute this software for any purpose with or without fee is
-            hereby granted provided that the above copyright notice and this permission notice appear in all copies"""],
-    "bsd": ["""redistribution and use in source and binary forms with or without modification are permitted provided that
-            the following conditions are met [[1]] redistributions of source code must retain the above copyright
-            notice this list of conditions and the following disclaimer"""],
-    "gpl-3.0": ["licensed under the gnu general public license version 3 [[or later]]",
-                "licensed under the terms of the gnu general public license [[as published by the free software foundation]] version 3"],
-    "gpl-2.0": ["licensed under the gnu general public license version 2 [[or later]]"],
-    "cc-by-4.0": ["licensed under [[a]] [[the]] [[creative commons]] cc by 4 0",
-                  "licensed under a creative commons attribution 4 0 international license"],
-    "cc-by-nc-4.0": ["licensed under [[a]] [[the]] [[creative commons]] cc by nc 4 0"],
-    "cc-by-sa-4.0": ["licensed under [[a]] [[the]] [[creative commons]] cc by sa 4 0"],
-    "all-rights-reserved": ["copyright c <<8>> all rights reserved"],
-}
+#: A template is looked for where its first mandatory words stand, up to so many.
+OPENING = 4
 
 RESULT = {"n_words": pa.int64(), "n_base": pa.int64(), "first_word": pa.int64(), "last_word": pa.int64(),
           "base_labels": pa.string(), "labels": pa.string(), "score": pa.float64()}
@@ -76,6 +53,8 @@ class Automaton:
                 skips += [(i, len(self.steps)) for i in range(here, len(self.steps))]
             else:
                 self.steps += hashed(part)
+        fixed = min([len(self.steps), OPENING, *[start for start, _ in skips]])
+        self.opening = tuple(self.steps[:fixed])
         self.open = [{i} for i in range(len(self.steps) + 1)]
         for start, end in sorted(skips, reverse=True):
             self.open[start] |= self.open[end]
@@ -94,13 +73,13 @@ class Automaton:
 
 
 @cache
-def automata() -> dict[tuple[int, int], list[tuple[str, Automaton]]]:
-    """All templates by the hashes of their two opening words."""
-    found: dict[tuple[int, int], list[tuple[str, Automaton]]] = {}
+def automata() -> dict[tuple[int, ...], list[tuple[str, Automaton]]]:
+    """All templates by the hashes of their opening words."""
+    found: dict[tuple[int, ...], list[tuple[str, Automaton]]] = {}
     for label, templates in TEMPLATES.items():
         for template in templates:
             automaton = Automaton(template)
-            found.setdefault((automaton.steps[0], automaton.steps[1]), []).append((label, automaton))
+            found.setdefault(automaton.opening, []).append((label, automaton))
     return found
 
 

@@ -47,6 +47,21 @@ def test_license_templates():
     assert (rows[4]["n_base"], rows[4]["first_word"], rows[4]["score"]) == (0, None, 0)
 
 
+def test_each_license_needs_all_its_mandatory_words():
+    for label, templates in licenses.TEMPLATES.items():
+        for template in templates:
+            named = re.sub(r"<<\d+>>", "Someone Else", template)
+            whole, short = re.sub(r"\[\[|\]\]", " ", named), re.sub(r"\[\[.*?\]\]", " ", named, flags=re.DOTALL)
+            mandatory = re.findall(r"[A-Za-z0-9]+", re.sub(r"<<\d+>>", "", re.sub(r"\[\[.*?\]\]", " ", template, flags=re.DOTALL)))
+            changed = []
+            for word in {w for w in mandatory if mandatory.count(w) == 1}:
+                changed.append(re.sub(rf"\b{word}\b", "changed", short))
+            rows = licenses.scan(pa.array([f"Start. {whole} End.", short.upper(), *changed])).to_pylist()
+            assert all(label in r["labels"].split(",") for r in rows[:2]), (label, template)
+            # What the fixed phrases find does not come from the template.
+            assert changed and not any(label in {*r["labels"].split(",")} - {*r["base_labels"].split(",")} for r in rows[2:]), (label, template)
+
+
 def test_encoding_equals_the_tokenizer(odd_docs, spark):
     codec = bpe.Codec(spark)
     rows = odd_docs.select("text", codec.encode(F.col("text")).alias("ids")).withColumn("back", codec.decode(F.col("ids"))).collect()
