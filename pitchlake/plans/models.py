@@ -95,8 +95,8 @@ def fitted_goals(home: np.ndarray, away: np.ndarray, goals_home: np.ndarray, goa
         mean_home, mean_away = factor * attack[home] * defence[away], attack[away] * defence[home]
         off = np.abs(np.bincount(home, mean_home, n) + np.bincount(away, mean_away, n) - scored).max()
         if max(off, np.abs(np.bincount(away, mean_home, n) + np.bincount(home, mean_away, n) - conceded).max()) < tolerance:
-            break
-    return mean_home, mean_away
+            return mean_home, mean_away
+    raise RuntimeError(f"goal means of {len(home)} matches have not settled after {most_rounds} rounds")
 
 
 def _fit_league(matches: pd.DataFrame) -> pd.DataFrame:

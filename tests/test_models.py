@@ -114,3 +114,9 @@ def test_a_corrected_range_reports_what_changed(spark, small_dir):
     assert {day for _, day, *_, changed in changes if changed and day} <= reruns
     assert all(changed for *_, before, after, changed in changes if before != after)
     assert [name for name, day, *_ in changes if day is None] == ["gold"]
+
+
+def test_goals_that_do_not_settle_are_an_error():
+    home, away, scored = np.array([0, 1, 2]), np.array([1, 2, 0]), np.array([1.0, 2.0, 5.0])
+    with pytest.raises(RuntimeError, match="not settled"):
+        models.fitted_goals(home, away, scored, scored[::-1], most_rounds=1)
