@@ -1,38 +1,45 @@
 """Scores of texts under a hierarchical Pitman-Yor language model.
 
-A word is seated in the restaurant of its context: the nearest earlier word of
-the text that belongs to the corpus's most common words, which tells language and
-register.  All context restaurants share one parent, the restaurant of words
-without context, whose own parent is the uniform distribution over the known
-words and one unknown word.  A context restaurant serves a word either from a
-table that has it or from its parent; how many tables each word has is sampled by
-Gibbs sweeps over the levels, and predictive probabilities average the samples.
-
-The counts cover all training texts.  They are summed by word: blocks of texts
-send their counts to buckets of words, a bucket samples the seating of its words
-and answers each block with what its own words need.
+A word is seated in the restaurant of the word before it; a text's first word in that
+of the end of a text.  A restaurant serves a word either from a table that has it or
+from the parent that all restaurants share, and the parent's own parent is the uniform
+distribution over the known words and one unknown word.  How many tables each word has
+is sampled by Gibbs, first in the restaurants and then in the parent, and predictive
+probabilities average the samples.
+
+The counts cover all training texts.  Blocks of texts send their counts of word pairs
+to buckets, dealt by a hash of the pair, so that no frequent word fills a bucket.  A
+bucket seats its pairs and answers each block with what its own pairs need.  From the
+answers the blocks sum up the tables of each word, and a second exchange, by word,
+seats the parent.  A restaurant draws its tables before the parent's are known; until
+then the parent is estimated from each block, which is a random part of the corpus.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm.blocks import cuts, in_blocks
-from pitchlake.llm.words import Words, slices, split_words
+from pitchlake.llm.words import STEP, Words, mixed, split_words
 
-#: Common words with a restaurant of their own; a text's start has one too.
-CONTEXTS = 15
-STRENGTH = 10.0
-SWEEPS, BURN_IN = 8, 3
+STRENGTH = 1.0
+DRAWS = 5
 #: Up to this many customers, a word's tables are drawn from their exact distribution.
 EXACT = 64
 END = np.uint64(0xE4D0F7E87A11)
-
-SENT = "bucket int, block int, words binary, sizes binary, contexts binary, counts binary"
-ANSWER = SENT + ", totals array<double>"
+#: Bits that tell the keys of one bucket apart.
+KEY_BITS = 40
+#: Steps in which the logarithm of a new table's weight is sent.
+WEIGHT_STEPS = 4
+
+PAIRS = "bucket int, block int, keys binary, counts binary, weights binary"
+SEATED = "bucket int, block int, counts binary, tables binary, discount double"
+WORDS = "bucket int, block int, keys binary, counts binary, tables binary, opening binary"
+SERVED = "bucket int, block int, counts binary, tables binary, opening binary, totals array<double>"
 RESULT = ("held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 
@@ -46,42 +53,54 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def common_words(texts: DataFrame, n: int = CONTEXTS) -> np.ndarray:
-    """Hashes of the n most common words, from the most common words of every batch."""
+def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([unpacked(x, kind) for x in column.to_pylist()])
+
+
+def dealt(block: int, keys: np.ndarray, n: int, **columns: np.ndarray) -> pa.Table:
+    """One row for each of n buckets that holds some of the sorted keys, with its part of each column.
+
+    Within its bucket a key is told by KEY_BITS bits, however many buckets there are.
+    """
+    at, step = cuts(keys, n), np.uint64(max((1 << 64) // n >> KEY_BITS, 1))
+    full = [b for b in range(n) if at[b + 1] > at[b]]
+    parts = {"keys": [packed((keys[at[b]:at[b + 1]] - np.uint64((b << 64) // n)) // step) for b in full]}
+    parts |= {name: [packed(values[at[b]:at[b + 1]]) for b in full] for name, values in columns.items()}
+    return pa.table({"bucket": pa.array(full, pa.int32()), "block": pa.array([block] * len(full), pa.int32()), **parts})
 
-    def tops(batches):
-        for batch in batches:
-            for part in slices(batch.column(0)):
-                words, counts = np.unique(split_words(part).hashes(fold_case=True), return_counts=True)
-                top = np.argsort(-counts, kind="stable")[:8 * n]
-                yield pa.record_batch({"word": words[top].view(np.int64), "n": counts[top].astype(np.int64)})
 
-    found = texts.mapInArrow(tops, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    rows = found.orderBy(F.desc("n"), "word").limit(n).collect()
-    return np.sort(np.array([r["word"] for r in rows], np.int64).view(np.uint64))
+def parts_of(table: pa.Table, values: np.ndarray, which: np.ndarray) -> list[bytes]:
+    """For each row of `table`, the values that belong to its keys."""
+    sizes = [len(x) // 8 for x in table["keys"].to_pylist()]
+    return [packed(values[x]) for x in np.split(which, np.cumsum(sizes)[:-1])]
 
 
 class Tokens:
-    """The words of a block's texts, each text closed by an end token, with their contexts."""
+    """The words of a block's texts, each text closed by an end token, and their pairs with the word before."""
 
-    def __init__(self, table: pa.Table, common: np.ndarray) -> None:
+    def __init__(self, table: pa.Table) -> None:
         words: Words = split_words(table["text"])
-        hashes, counts = words.hashes(fold_case=True), words.counts
+        counts = words.counts
         self.bounds = words.bounds + np.arange(len(words.bounds))
         self.text_of = np.repeat(np.arange(len(counts)), counts + 1)
         is_end = np.zeros(self.bounds[-1], bool)
         is_end[self.bounds[1:] - 1] = True
         tokens = np.full(len(is_end), END, np.uint64)
-        tokens[~is_end] = hashes
-        place = np.searchsorted(common, tokens)
-        known = np.append(common, 0)[place] == tokens if len(common) else is_end & False
-        marks = np.where(known, np.arange(len(tokens)), -1)
-        before = np.concatenate([[-1], np.maximum.accumulate(marks)[:-1]]) if len(tokens) else marks
-        context = np.where(before >= self.bounds[self.text_of], place[before] + 1, 0)
-        self.words, which = np.unique(tokens, return_inverse=True)
-        #: Distinct pairs of word and context, by word; and each token's pair.
-        self.pairs, self.pair_of = np.unique(which * (CONTEXTS + 1) + context, return_inverse=True)
-        self.training = np.repeat(~np.array(table["held_out"].to_pylist(), bool), counts + 1)
+        tokens[~is_end] = words.hashes(fold_case=True)
+        before = np.concatenate([[END], tokens[:-1]])
+        self.words, word_of = np.unique(tokens, return_inverse=True)
+        self.pairs, first, self.pair_of = np.unique(mixed(mixed(before) * STEP + tokens), return_index=True, return_inverse=True)
+        #: Of each distinct pair: the places of its word and of its context among the words.
+        self.word = word_of[first]
+        self.context = np.searchsorted(self.words, before[first])
+        training = np.repeat(~np.array(table["held_out"].to_pylist(), bool), counts + 1)
+        self.counts = np.bincount(self.pair_of, training, len(self.pairs)).astype(np.uint32)
+
+    def by_word(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.word, values, len(self.words))
+
+    def by_context(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.context, values, len(self.words))
 
 
 def stirling(discount: float, n: int) -> np.ndarray:
@@ -125,51 +144,52 @@ def discount_of(counts: np.ndarray) -> float:
     return float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.95))
 
 
-def seated(word: np.ndarray, context: np.ndarray, counts: np.ndarray, n_words: int, scale: int, seed: int):
-    """Gibbs sweeps over the seating of one bucket's words.
+def opening_weights(tokens: Tokens, n_blocks: int) -> np.ndarray:
+    """What a new table weighs for each pair, as far as one of n random parts of the corpus tells.
 
-    Returns, averaged over the samples: customers less discounts for each pair and
-    for each word in the parent, and the totals that all buckets' sums need.  The
-    bucket holds a random 1/scale of all words, so its sums stand for the rest.
+    The tables of a restaurant grow as its customers to the power of the discount.
     """
-    k, rng = CONTEXTS + 1, np.random.default_rng(seed)
-    discounts = np.array([discount_of(counts[(context == c) & (counts > 0)]) for c in range(k)])
-    tables_of = [stirling(d, EXACT) for d in discounts]
-    known = np.bincount(word, counts, n_words) > 0
-    parent = np.full(n_words, 1 / max(known.sum() * scale, 1))
-    tables = np.minimum(counts, 1).astype(np.int64)
-    pair_sum, word_sum, totals = np.zeros(len(word)), np.zeros(n_words), np.zeros(k + 2)
-    for sweep in range(SWEEPS):
-        for c in range(k):
-            own = np.flatnonzero((context == c) & (counts > 0))
-            opening = (STRENGTH + discounts[c] * tables[own].sum() * scale) * parent[word[own]]
-            tables[own] = seat(counts[own], opening, discounts[c], tables_of[c], rng)
-        customers = np.bincount(word, tables, n_words).astype(np.int64)
-        top = discount_of(customers[known])
-        new = (STRENGTH + top * known.sum() * scale) / (known.sum() * scale + 1)
-        above = seat(customers, np.full(n_words, new), top, stirling(top, EXACT), rng)
-        rest = customers - top * above
-        parent = (rest + new) / (STRENGTH + customers.sum() * scale)
-        if sweep >= BURN_IN:
-            pair_sum += counts - discounts[context] * tables
-            word_sum += rest
-            totals[:k] += np.bincount(context, discounts[context] * tables, k)
-            totals[k:] += customers.sum(), (top * above).sum()
-    n = SWEEPS - BURN_IN
-    return pair_sum / n, word_sum / n, totals / n
-
-
-def predictive(word: np.ndarray, context: np.ndarray, pair_rest: np.ndarray, word_rest: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Probability of each pair's word in its context.
-
-    totals: discounts by context; the parent's customers and discounts; customers
-    by context; training tokens and distinct words.
+    discount = discount_of(tokens.counts)
+    tables = tokens.by_context(tokens.counts > 0) * n_blocks ** discount
+    share = np.maximum(tokens.by_word(tokens.counts), 1) / max(tokens.counts.sum(), 1)
+    return (STRENGTH + discount * tables[tokens.context]) * share[tokens.word]
+
+
+def seat_pairs(counts: np.ndarray, opening: np.ndarray, seed: int) -> tuple[np.ndarray, float]:
+    """The tables of each pair, summed over the draws, and the discount."""
+    discount, rng = discount_of(counts), np.random.default_rng(seed)
+    table = stirling(discount, EXACT)
+    return sum(seat(counts, opening, discount, table, rng) for _ in range(DRAWS)), discount
+
+
+def seat_parent(customers: np.ndarray, scale: int, seed: int) -> tuple[np.ndarray, float]:
+    """Of each word in the parent: customers less discounts, averaged over the draws; and the sum of the discounts.
+
+    The words are a random 1/scale of all.  Their tables depend on how many all words
+    have, so each draw starts from the tables of the one before.
+    """
+    known, rng = customers > 0, np.random.default_rng(seed)
+    discount, n_words = discount_of(customers), known.sum() * scale
+    ways, tables, drawn = stirling(discount, EXACT), known.astype(np.int64), np.zeros(len(customers))
+    for _ in range(DRAWS):
+        new = (STRENGTH + discount * tables.sum() * scale) / (n_words + 1)
+        tables = seat(customers, np.full(len(customers), new), discount, ways, rng)
+        drawn += tables / DRAWS
+    return customers - discount * drawn, float(discount * drawn.sum())
+
+
+def parent_chance(rest: np.ndarray, discounts: float, customers: float, n_words: float) -> np.ndarray:
+    """Each word's probability in the parent, from its customers less discounts and the sums over all words."""
+    return (rest + (STRENGTH + discounts) / (n_words + 1)) / (STRENGTH + customers)
+
+
+def predictive(rest: np.ndarray, opening: np.ndarray, customers: np.ndarray, parent: np.ndarray) -> np.ndarray:
+    """Each pair's probability of its word after its context.
+
+    rest: the pair's customers less discounts; opening, customers: the restaurant's
+    sum of discounts and of customers; parent: the word's probability in the parent.
     """
-    k = CONTEXTS + 1
-    discounted, (customers, top_discounted) = totals[:k], totals[k:k + 2]
-    context_counts, n_words = totals[k + 2:2 * k + 2], totals[2 * k + 3]
-    parent = (word_rest + (STRENGTH + top_discounted) / (n_words + 1)) / (STRENGTH + customers)
-    return (pair_rest + (STRENGTH + discounted[context]) * parent[word]) / (STRENGTH + context_counts[context])
+    return (rest + (STRENGTH + opening) * parent) / (STRENGTH + customers)
 
 
 def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -182,71 +202,81 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     training text all words are unknown and share one uniform probability.
     """
     marked = docs.select(F.struct(F.col(key).alias("key"), held_out.alias("held_out")).alias("row"), F.col(text).alias("text"))
-    common = common_words(marked.filter("not row.held_out").select("text"))
-    dealt, n = in_blocks(marked, "row", "text")
-    blocks = dealt.select("block", "key.key", "key.held_out", "text").groupBy("block")
+    in_parts, n = in_blocks(marked, "row", "text")
+    blocks = in_parts.select("block", "key.key", "key.held_out", "text").groupBy("block")
     key_type = docs.schema[key].dataType.simpleString()
-    k = CONTEXTS + 1
 
     def count(table: pa.Table) -> pa.Table:
-        tokens = Tokens(table, common)
-        counts = np.bincount(tokens.pair_of, tokens.training, len(tokens.pairs)).astype(np.uint32)
-        word, context = np.divmod(tokens.pairs, k)
-        sizes = np.bincount(word, minlength=len(tokens.words)).astype(np.uint8)
-        at = cuts(tokens.words, n)
-        pair_at = np.searchsorted(word, at)
-        full = [b for b in range(n) if at[b + 1] > at[b]]
+        tokens = Tokens(table)
+        weights = np.clip(np.rint(WEIGHT_STEPS * np.log2(opening_weights(tokens, n))), -127, 127).astype(np.int8)
+        return dealt(table["block"][0].as_py(), tokens.pairs, n, counts=tokens.counts, weights=np.where(tokens.counts > 0, weights, np.int8(0)))
+
+    def seat_bucket(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        _, which = np.unique(joined(table["keys"], np.uint64), return_inverse=True)
+        own = joined(table["counts"], np.uint32)
+        counts = np.bincount(which, own).astype(np.int64)
+        weights = np.bincount(which, own * joined(table["weights"], np.int8).astype(float)) / np.maximum(counts, 1)
+        tables, discount = seat_pairs(counts, 2 ** (weights / WEIGHT_STEPS), table["bucket"][0].as_py())
+        tables = np.where(counts > 0, tables, 0)
         return pa.table({
-            "bucket": pa.array(full, pa.int32()), "block": pa.array([table["block"][0].as_py()] * len(full), pa.int32()),
-            "words": [tokens.words[at[b]:at[b + 1]].tobytes() for b in full],
-            "sizes": [sizes[at[b]:at[b + 1]].tobytes() for b in full],
-            "contexts": [context[pair_at[b]:pair_at[b + 1]].astype(np.uint8).tobytes() for b in full],
-            "counts": [packed(counts[pair_at[b]:pair_at[b + 1]]) for b in full]})
-
-    def sample(table: pa.Table) -> pa.Table:
-        words = [np.frombuffer(x, np.uint64) for x in table["words"].to_pylist()]
-        sizes = [np.frombuffer(x, np.uint8) for x in table["sizes"].to_pylist()]
-        contexts = [np.frombuffer(x, np.uint8) for x in table["contexts"].to_pylist()]
-        distinct, which = np.unique(np.concatenate(words), return_inverse=True)
-        pairs, pair_of = np.unique(np.repeat(which, np.concatenate(sizes)) * k + np.concatenate(contexts), return_inverse=True)
-        counts = np.bincount(pair_of, np.concatenate([unpacked(x, np.uint32) for x in table["counts"].to_pylist()])).astype(np.int64)
-        word, context = np.divmod(pairs, k)
-        rest, word_rest, totals = seated(word, context, counts, len(distinct), n, table["bucket"][0].as_py())
-        word_counts = np.bincount(word, counts, len(distinct))
-        totals = np.concatenate([totals, np.bincount(context, counts, k), [word_counts.sum(), (word_counts > 0).sum()]])
-        ends, pair_ends = np.cumsum([len(x) for x in words]), np.cumsum([len(x) for x in contexts])
+            "bucket": table["bucket"], "block": table["block"], "counts": parts_of(table, counts.astype(np.uint64), which),
+            "tables": parts_of(table, tables.astype(np.uint64), which), "discount": np.full(len(table), discount)})
+
+    def of_pairs(answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Customers, tables and discounts of each of a block's pairs."""
+        counts = joined(answers["counts"], np.uint64).astype(float)
+        discounts = np.repeat(answers["discount"].to_numpy(), [len(x) // 8 for x in answers["counts"].to_pylist()])
+        tables = joined(answers["tables"], np.uint64) / DRAWS
+        return counts, tables, discounts * tables
+
+    def sum_words(table: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens = Tokens(table)
+        counts, tables, discounted = of_pairs(answers.sort_by("bucket"))
+        share = tokens.counts / np.maximum(counts, 1)
+        return dealt(table["block"][0].as_py(), tokens.words, n, counts=tokens.by_word(tokens.counts).astype(np.uint32),
+                     tables=tokens.by_word(share * tables).astype(np.float32),
+                     opening=tokens.by_context(share * discounted).astype(np.float32))
+
+    def seat_words(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        _, which = np.unique(joined(table["keys"], np.uint64), return_inverse=True)
+        counts, tables, opening = (np.bincount(which, joined(table[name], kind)) for name, kind in (
+            ("counts", np.uint32), ("tables", np.float32), ("opening", np.float32)))
+        customers = np.where(counts > 0, np.maximum(np.rint(tables), 1), 0).astype(np.int64)
+        rest, discounts = seat_parent(customers, n, table["bucket"][0].as_py())
+        totals = [float(customers.sum()), discounts, float(counts.sum()), float((counts > 0).sum())]
         return pa.table({
-            "bucket": table["bucket"], "block": table["block"],
-            "words": [packed(word_rest[x].astype(np.float32)) for x in np.split(which, ends[:-1])],
-            "sizes": [packed(word_counts[x].astype(np.uint64)) for x in np.split(which, ends[:-1])],
-            "contexts": pa.array([b""] * len(words), pa.binary()),
-            "counts": [packed(rest[x].astype(np.float32)) for x in np.split(pair_of, pair_ends[:-1])],
-            "totals": pa.array([totals if i == 0 else None for i in range(len(words))], pa.list_(pa.float64()))})
+            "bucket": table["bucket"], "block": table["block"], "counts": parts_of(table, counts.astype(np.uint64), which),
+            "tables": parts_of(table, rest.astype(np.float32), which), "opening": parts_of(table, opening.astype(np.float32), which),
+            "totals": pa.array([totals if i == 0 else None for i in range(len(table))], pa.list_(pa.float64()))})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, answers = Tokens(table, common), answers.sort_by("bucket")
-        totals = np.array(answers["sums"][0].as_py())
-        n_tokens, n_words = totals[2 * k + 2:]
-        rest, seen, pair_rest = (np.concatenate([unpacked(x, kind) for x in answers[name].to_pylist()])
-                                 for name, kind in (("words", np.float32), ("sizes", np.uint64), ("counts", np.float32)))
-        word, context = np.divmod(tokens.pairs, k)
-        chance = predictive(word, context, pair_rest, rest, totals)
+        tokens, answers = Tokens(table), answers.sort_by("bucket")
+        counts, _, discounted = of_pairs(answers.filter(pc.is_valid(answers["discount"])))
+        told = answers.filter(pc.is_null(answers["discount"]))
+        seen, rest, opening = (joined(told[name], kind) for name, kind in (
+            ("counts", np.uint64), ("tables", np.float32), ("opening", np.float32)))
+        customers, discounts, n_tokens, n_words = told["sums"][0].as_py()
+        parent = parent_chance(rest, discounts, customers, n_words)[tokens.word]
+        chance = predictive(counts - discounted, opening[tokens.context], seen[tokens.context], parent)
         base = np.log10((seen + 1.0) / (n_tokens + n_words + 1))
-        size = len(table)
 
         def summed(by_pair: np.ndarray) -> np.ndarray:
-            return np.bincount(tokens.text_of, by_pair[tokens.pair_of], size)
+            return np.bincount(tokens.text_of, by_pair[tokens.pair_of], len(table))
 
         return pa.table({
             "key": table["key"], "held_out": table["held_out"], "n_tokens": np.diff(tokens.bounds),
-            "n_known": summed(seen[word] > 0).astype(np.int64), "train_tokens": np.full(size, int(n_tokens)),
-            "base_score": summed(base[word]), "score": summed(np.log10(chance))})
-
-    answers = blocks.applyInArrow(count, SENT).groupBy("bucket").applyInArrow(sample, ANSWER)
-    totals = answers.filter("totals is not null").agg(
-        F.array(*[F.sum(F.col("totals")[i]) for i in range(2 * k + 4)]).alias("sums")).select(F.lit(1).alias("one"), "sums")
-    told = answers.drop("totals").withColumn("one", F.lit(1)).join(F.broadcast(totals), "one")
-    result = blocks.cogroup(told.groupBy("block")).applyInArrow(score, f"key {key_type}, {RESULT}")
+            "n_known": summed(seen[tokens.word] > 0).astype(np.int64), "train_tokens": np.full(len(table), int(n_tokens)),
+            "base_score": summed(base[tokens.word]), "score": summed(np.log10(chance))})
+
+    pairs = blocks.applyInArrow(count, PAIRS).groupBy("bucket").applyInArrow(seat_bucket, SEATED)
+    words = blocks.cogroup(pairs.groupBy("block")).applyInArrow(sum_words, WORDS).groupBy("bucket").applyInArrow(seat_words, SERVED)
+    totals = words.filter("totals is not null").agg(
+        F.array(*[F.sum(F.col("totals")[i]) for i in range(4)]).alias("sums")).select(F.lit(1).alias("one"), "sums")
+    told = words.drop("totals").withColumn("one", F.lit(1)).join(F.broadcast(totals), "one").drop("one")
+    answers = pairs.unionByName(told, allowMissingColumns=True)
+    result = blocks.cogroup(answers.groupBy("block")).applyInArrow(score, f"key {key_type}, {RESULT}")
     return result.withColumnRenamed("key", key)
 
 

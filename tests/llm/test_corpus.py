@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from pitchlake.llm import decontaminate, lines, near_copies, pitman_yor, substrings, urls
+from pitchlake.llm import blocks, decontaminate, lines, near_copies, pitman_yor, substrings, urls
 from pitchlake.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -170,18 +170,44 @@ def test_model_counts_and_beats_the_unigram(spark, odd_docs):
 
 def test_model_probabilities_sum_to_one():
     """Over all known words and the unknown one, in every context."""
-    rng, k, n = np.random.default_rng(5), pitman_yor.CONTEXTS + 1, 200
+    rng, k, n = np.random.default_rng(5), 12, 200
     word, context = (x.ravel() for x in np.meshgrid(np.arange(n + 1), np.arange(k), indexing="ij"))
     counts = np.where(word < n, rng.zipf(1.6, len(word)) % 500, 0)
-    rest, word_rest, sums = pitman_yor.seated(word, context, counts, n + 1, 1, 7)
-    known = (np.bincount(word, counts) > 0).sum()
-    assert known == n
-    totals = np.concatenate([sums, np.bincount(context, counts, k), [counts.sum(), known]])
-    chance = pitman_yor.predictive(word, context, rest, word_rest, totals)
+    tables, discount = pitman_yor.seat_pairs(counts, np.full(len(counts), 0.3), 7)
+    tables = tables / pitman_yor.DRAWS
+    assert (tables <= counts).all() and (tables[counts > 0] >= 1).all()
+    customers = np.rint(np.bincount(word, tables)).astype(int)
+    rest, discounts = pitman_yor.seat_parent(customers, 1, 7)
+    parent = pitman_yor.parent_chance(rest, discounts, customers.sum(), (customers > 0).sum())
+    assert np.isclose(parent.sum(), 1)
+    opening = np.bincount(context, discount * tables)
+    chance = pitman_yor.predictive(counts - discount * tables, opening[context], np.bincount(context, counts)[context], parent[word])
     assert (chance > 0).all()
     assert np.allclose(np.bincount(context, chance), 1)
 
 
+def test_model_learns_word_order(spark, monkeypatch):
+    """Held-out texts score far better than the same words shuffled, also when many blocks share the counts."""
+    rng = random.Random(8)
+    # A made-up language in which three words can follow each word.
+    follow = {i: [rng.randrange(300) for _ in range(3)] for i in range(300)}
+
+    def text() -> str:
+        words = [rng.randrange(300)]
+        while len(words) < 60:
+            words.append(rng.choice(follow[words[-1]]))
+        return " ".join(f"w{w}" for w in words)
+
+    held = [text() for _ in range(20)]
+    shuffled = [" ".join(rng.sample(t.split(), 60)) for t in held]
+    docs = frame(spark, held + shuffled + [text() for _ in range(400)]).cache()
+    scores = {r.doc_id: r.score for r in pitman_yor.score_texts(docs, F.col("doc_id") < 40).collect()}
+    assert all(scores[i] > scores[i + 20] + 40 for i in range(20))
+    monkeypatch.setattr(pitman_yor, "in_blocks", lambda *a: blocks.in_blocks(*a, size=20_000))
+    parted = {r.doc_id: r.score for r in pitman_yor.score_texts(docs, F.col("doc_id") < 40).collect()}
+    assert all(abs(parted[i] - scores[i]) < 0.03 * abs(scores[i]) for i in scores)
+
+
 def test_leaks_are_found_and_clean_texts_left(spark, odd_docs):
     rng = random.Random(6)
     items = [" ".join(f"{rng.choice('klmn')}{rng.randrange(400)}" for _ in range(rng.randrange(12, 90))) for _ in range(25)]
