@@ -44,13 +44,18 @@ RESULT = ("held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigin
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Bytes of numbers with equal places together, which compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    """Numbers as compressed bytes, equal places together, after the size of the plain ones."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return np.int64(planes.size).tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def length(data: bytes, kind: type) -> int:
+    return int(np.frombuffer(data, np.int64, 1)[0]) // np.dtype(kind).itemsize
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
+    planes = np.frombuffer(pa.decompress(data[8:], length(data, np.uint8), "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -60,18 +65,25 @@ def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 def dealt(block: int, keys: np.ndarray, n: int, **columns: np.ndarray) -> pa.Table:
     """One row for each of n buckets that holds some of the sorted keys, with its part of each column.
 
-    Within its bucket a key is told by KEY_BITS bits, however many buckets there are.
+    Within its bucket a key is told by KEY_BITS bits, however many buckets there are, and
+    sent as its distance from the key before.
     """
     at, step = cuts(keys, n), np.uint64(max((1 << 64) // n >> KEY_BITS, 1))
     full = [b for b in range(n) if at[b + 1] > at[b]]
-    parts = {"keys": [packed((keys[at[b]:at[b + 1]] - np.uint64((b << 64) // n)) // step) for b in full]}
+    short = [(keys[at[b]:at[b + 1]] - np.uint64((b << 64) // n)) // step for b in full]
+    parts = {"keys": [packed(np.diff(x, prepend=np.uint64(0))) for x in short]}
     parts |= {name: [packed(values[at[b]:at[b + 1]]) for b in full] for name, values in columns.items()}
     return pa.table({"bucket": pa.array(full, pa.int32()), "block": pa.array([block] * len(full), pa.int32()), **parts})
 
 
+def same_keys(table: pa.Table) -> np.ndarray:
+    """Numbers for the keys of all rows of a bucket, equal for equal keys."""
+    return np.unique(np.concatenate([np.cumsum(unpacked(x, np.uint64)) for x in table["keys"].to_pylist()]), return_inverse=True)[1]
+
+
 def parts_of(table: pa.Table, values: np.ndarray, which: np.ndarray) -> list[bytes]:
     """For each row of `table`, the values that belong to its keys."""
-    sizes = [len(x) // 8 for x in table["keys"].to_pylist()]
+    sizes = [length(x, np.uint64) for x in table["keys"].to_pylist()]
     return [packed(values[x]) for x in np.split(which, np.cumsum(sizes)[:-1])]
 
 
@@ -213,7 +225,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
 
     def seat_bucket(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
-        _, which = np.unique(joined(table["keys"], np.uint64), return_inverse=True)
+        which = same_keys(table)
         own = joined(table["counts"], np.uint32)
         counts = np.bincount(which, own).astype(np.int64)
         weights = np.bincount(which, own * joined(table["weights"], np.int8).astype(float)) / np.maximum(counts, 1)
@@ -226,7 +238,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     def of_pairs(answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Customers, tables and discounts of each of a block's pairs."""
         counts = joined(answers["counts"], np.uint64).astype(float)
-        discounts = np.repeat(answers["discount"].to_numpy(), [len(x) // 8 for x in answers["counts"].to_pylist()])
+        discounts = np.repeat(answers["discount"].to_numpy(), [length(x, np.uint64) for x in answers["counts"].to_pylist()])
         tables = joined(answers["tables"], np.uint64) / DRAWS
         return counts, tables, discounts * tables
 
@@ -240,7 +252,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
 
     def seat_words(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
-        _, which = np.unique(joined(table["keys"], np.uint64), return_inverse=True)
+        which = same_keys(table)
         counts, tables, opening = (np.bincount(which, joined(table[name], kind)) for name, kind in (
             ("counts", np.uint32), ("tables", np.float32), ("opening", np.float32)))
         customers = np.where(counts > 0, np.maximum(np.rint(tables), 1), 0).astype(np.int64)
