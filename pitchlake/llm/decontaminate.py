@@ -35,9 +35,10 @@ KEPT = 0.9
 #: Bytes of benchmark text that are searched for in one pass over the documents.
 PART_BYTES = 4 << 20
 ITEM_WORDS = 64
-#: Items with fewer words do not identify a leak.
+#: Items with fewer words are found only word for word.
 LEAST_WORDS = 8
-NEAR = 0.33
+#: The cosine that a passage needs, but no more than EXACT of what a copy of the item has at least.
+NEAR, EXACT = 0.33, 0.8
 COVERED = 0.7
 TELLING, TOLD = 6, 0.5
 
@@ -82,7 +83,8 @@ class Space:
     """Pieces of items in a latent space over the words of these pieces.
 
     matrix: the unit vector of each piece; basis: turns products with the pieces into
-    places in the space; pieces: each piece's direction there; item_of: its item.
+    places in the space; pieces: each piece's direction there; item_of: its item;
+    near: the cosine that a passage needs with it.
     """
 
     vocabulary: np.ndarray
@@ -90,6 +92,7 @@ class Space:
     basis: np.ndarray
     pieces: np.ndarray
     item_of: np.ndarray
+    near: np.ndarray
 
     def axes(self, weights: np.ndarray) -> np.ndarray:
         """For each word its weighted place in the space, and zeros for all other words.
@@ -109,6 +112,10 @@ def fitted(pieces: list[np.ndarray], item_of: list[int], weights: np.ndarray) ->
     for row, piece in enumerate(pieces):
         np.add.at(matrix[row], np.searchsorted(vocabulary, piece), weights[terms(piece)])
     matrix /= np.sqrt((matrix ** 2).sum(1, keepdims=True))
+    # A passage that holds all of a short piece has this many other words, of any weight.
+    own = np.array([(weights[terms(x)] ** 2).sum() for x in pieces])
+    others = np.maximum(2 * BLOCK - np.array([len(x) for x in pieces]), 0) * float(weights.max()) ** 2
+    near = np.minimum(NEAR, EXACT * np.sqrt(own / (own + others)))
     values, vectors = np.linalg.eigh(matrix @ matrix.T)
     scale, vectors = np.sqrt(np.maximum(values[::-1], 1e-12)), vectors[:, ::-1]
     places = vectors * scale
@@ -116,7 +123,7 @@ def fitted(pieces: list[np.ndarray], item_of: list[int], weights: np.ndarray) ->
     places = places[:, :n] / np.linalg.norm(places[:, :n], axis=1, keepdims=True)
     rows, columns = np.nonzero(matrix)
     return Space(vocabulary, (rows, columns, matrix[rows, columns].astype(np.float32)),
-                 (vectors[:, :n] / scale[:n]).astype(np.float32), places.astype(np.float32), np.array(item_of))
+                 (vectors[:, :n] / scale[:n]).astype(np.float32), places.astype(np.float32), np.array(item_of), near)
 
 
 @dataclass
@@ -156,15 +163,18 @@ class Items:
                 pairs = joined[np.searchsorted(joined, low):np.searchsorted(joined, low + len(latent) - 1)] - low
                 latent[pairs] += latent[pairs + 1]
                 latent = latent[:ROWS]
-                near = np.flatnonzero(np.sqrt((latent ** 2).sum(1)) >= NEAR * norm[low:low + ROWS])
+                near = np.flatnonzero(np.sqrt((latent ** 2).sum(1)) >= space.near.min() * norm[low:low + ROWS])
                 cosine = latent[near] @ space.pieces.T / norm[low + near][:, None]
-                for row, piece in zip(*np.nonzero(cosine >= NEAR), strict=True):
+                for row, piece in zip(*np.nonzero(cosine >= space.near), strict=True):
                     block, item = low + near[row], space.item_of[piece]
                     text, start, size = text_of[block], starts[block], len(self.words[item])
                     region = hashes[max(words.bounds[text], start - size):min(words.bounds[text + 1], start + 2 * BLOCK + size)].tolist()
                     if len(self.telling[item].intersection(region)) < TOLD * len(self.telling[item]):
                         continue
-                    covered = common_subsequence(self.words[item], region) / size
+                    if size < LEAST_WORDS:
+                        covered = float(any(region[i:i + size] == self.words[item] for i in range(len(region) - size + 1)))
+                    else:
+                        covered = common_subsequence(self.words[item], region) / size
                     if covered >= COVERED:
                         best[text, item] = max(best.get((text, item), (0.0, 0.0)), (covered, float(cosine[row, piece])))
         for (text, item), (covered, near_by) in sorted(best.items()):
@@ -210,8 +220,9 @@ def searched(text: Column, items: Broadcast) -> Column:
 def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Column:
     """A column for `docs`: the benchmark items (item_id, text) that a text holds, as an array.
 
-    Null and empty texts hold none.  Items with fewer than LEAST_WORDS words and
-    null items are not searched for; an item given twice is found twice.
+    Null and empty texts hold none.  Items with fewer than LEAST_WORDS words are found
+    where they stand word for word.  Null items and those without words are not searched
+    for; an item given twice is found twice.
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", F.col("text").alias("item")).filter("item_id is not null and item is not null")
@@ -222,7 +233,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Column:
     for part in range(n_parts):
         own = items.filter(F.pmod(F.xxhash64("item_id", "item"), F.lit(n_parts)) == part).orderBy("item_id", "item").collect()
         counts = split_words(pa.array([r["item"] for r in own], pa.large_string()), ALPHANUMERIC).counts
-        kept = [(r["item_id"], r["item"]) for r, n in zip(own, counts, strict=True) if n >= LEAST_WORDS]
+        kept = [(r["item_id"], r["item"]) for r, n in zip(own, counts, strict=True) if n]
         if not kept:
             continue
         parts.append(searched(F.col(text), spark.sparkContext.broadcast(latent_items(kept, frequencies, n_texts))))

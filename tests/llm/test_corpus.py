@@ -232,6 +232,26 @@ def test_exact_copies_are_found_in_a_large_benchmark(spark):
     assert {(r.doc_id, r.item_id) for r in found.select("doc_id", "leak.item_id").collect()} == {(i, i) for i in range(3000)}
 
 
+def test_exact_copies_of_short_items_are_found(spark):
+    """Items of 1 to 14 words amid rare words, on either side of a block's end, and no item with its words apart."""
+    rng = random.Random(9)
+    items = [" ".join(f"{rng.choice('kl')}{rng.randrange(200)}" for _ in range(1 + i % 14)) for i in range(140)]
+    fill = iter(range(10 ** 6))
+
+    def rare(n: int) -> str:
+        return " ".join(f"z{next(fill)}" for _ in range(n))
+
+    texts = [f"{rare(rng.randrange(40))} {item} {rare(30)}" for item in items]
+    apart = [" between ".join(item.split()) for item in items if 1 < len(item.split()) < 8]
+    docs = frame(spark, texts + apart)
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id bigint, text string")
+    found = {(r.doc_id, r.leak.item_id) for r in docs.select("doc_id", F.explode(decontaminate.leaks(docs, benchmark)).alias("leak")).collect()}
+    assert {(i, i) for i in range(140)} <= found
+    for doc, item in found:
+        n = len(items[item].split())
+        assert n >= 8 or f" {items[item]} " in f" {(texts + apart)[doc]} "
+
+
 def test_urls(spark):
     pages = spark.createDataFrame([
         (1, "http://WWW.a.org/x?q", ""), (2, "http://x.example.org/es/1#f", ""), (3, "https://bad.com/de/1", ""), (4, "http://friend.net/", '<a href="http://bad.com/z">'),
