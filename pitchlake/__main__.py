@@ -5,6 +5,7 @@
     python -m pitchlake refresh --src TABLES --dest LAKE --process-date 2022-04-10
     python -m pitchlake bronze-to-silver --src TABLES --dest LAKE --process-date 2022-04-10
     python -m pitchlake gold --dest LAKE
+    python -m pitchlake rebuild --src TABLES --dest LAKE --start 2022-04-01 --end 2022-06-15
     python -m pitchlake backfill --src TABLES --dest LAKE --start 2022-04-01 --end 2022-06-15
 """
 

@@ -223,3 +223,21 @@ def test_command_line_runs_the_daily_transform_and_gold(spark, scratch, capsys):
     out = capsys.readouterr().out
     assert "fixtures" in out and "gold" in out
     assert Lake(spark, f"{scratch}/lake").read_gold(jobs.GOLD_MATCHES).count() == 2
+
+
+def test_command_line_rebuilds_a_range_of_landed_days(spark, scratch, small_dir, capsys):
+    """Only the days in the range get silver, the same as when each is refreshed on its own."""
+    from pitchlake.__main__ import main
+    days = [D(2022, 4, 9), D(2022, 4, 10), D(2022, 4, 11)]
+    for day in days:
+        main(["land", "--src", small_dir, "--dest", f"{scratch}/lake", "--process-date", str(day)])
+    main(["rebuild", "--src", small_dir, "--dest", f"{scratch}/lake", "--start", str(days[1]), "--end", str(days[2])])
+    capsys.readouterr()
+    rebuilt, daily = Lake(spark, f"{scratch}/lake"), Lake(spark, f"{scratch}/daily")
+    for day in days[1:]:
+        jobs.refresh(daily, read_table(spark, small_dir, "captured_payloads"), read_table(spark, small_dir, "team_aliases"), day)
+    for name in ("fixtures", "odds"):
+        found = rebuilt.read_silver(name)
+        assert {r[0] for r in found.select("process_date").distinct().collect()} <= set(days[1:])
+        assert rows(found) == rows(daily.read_silver(name).select(found.columns)) != []
+    assert rows(rebuilt.read_gold(jobs.GOLD_MATCHES)) == rows(daily.read_gold(jobs.GOLD_MATCHES))
