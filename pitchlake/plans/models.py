@@ -72,13 +72,34 @@ def match_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("sign") > 0, "H").when(F.col("sign") == 0, "D").otherwise("A").alias("outcome"))
 
 
+def limit_means(scorer: np.ndarray, conceder: np.ndarray, at_home: np.ndarray, goals: np.ndarray, means: np.ndarray,
+                tolerance: float, most_steps: int) -> np.ndarray | None:
+    """Goal means at the maximum of the likelihood, from near ones by Newton's method; None if they do not settle.
+
+    The maximum may be a limit, where some means vanish while strengths grow without
+    end.  Each step divides such means by e.
+    """
+    means, some = means.copy(), means > 0
+    teams = np.arange(scorer.max() + 1)
+    terms = np.column_stack([scorer[some, None] == teams, conceder[some, None] == teams, at_home[some]]).astype(float)
+    for _ in range(most_steps):
+        weight = np.sqrt(means[some])
+        move = terms @ np.linalg.lstsq(terms * weight[:, None], (goals[some] - means[some]) / weight)[0]
+        if np.abs(means[some] * move).max() < tolerance:
+            return means
+        # No mean grows by more than e at once, so that every step raises the likelihood.
+        means[some] *= np.exp(move / max(1.0, move.max()))
+    return None
+
+
 def fitted_goals(home: np.ndarray, away: np.ndarray, goals_home: np.ndarray, goals_away: np.ndarray,
-                 tolerance: float = 1e-6, most_rounds: int = 200_000) -> tuple[np.ndarray, np.ndarray]:
+                 tolerance: float = 1e-6, most_rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Maximum-likelihood goal means of matches between numbered teams.
 
     The home side's mean is factor * attack[home] * defence[away], the away side's
     attack[away] * defence[home].  Each step sets one group of values to its best
-    given the others, until fitted and actual totals agree for every team.
+    given the others, until fitted and actual totals agree for every team.  Means that
+    near their limit too slowly that way are carried on by `limit_means`.
     """
     n = int(max(home.max(), away.max())) + 1
     scored = np.bincount(home, goals_home, n) + np.bincount(away, goals_away, n)
@@ -96,6 +117,10 @@ def fitted_goals(home: np.ndarray, away: np.ndarray, goals_home: np.ndarray, goa
         off = np.abs(np.bincount(home, mean_home, n) + np.bincount(away, mean_away, n) - scored).max()
         if max(off, np.abs(np.bincount(away, mean_home, n) + np.bincount(home, mean_away, n) - conceded).max()) < tolerance:
             return mean_home, mean_away
+    means = limit_means(np.append(home, away), np.append(away, home), np.repeat([True, False], len(home)),
+                        np.append(goals_home, goals_away), np.append(mean_home, mean_away), tolerance, most_rounds)
+    if means is not None:
+        return means[:len(home)], means[len(home):]
     raise RuntimeError(f"goal means of {len(home)} matches have not settled after {most_rounds} rounds")
 
 

@@ -120,3 +120,11 @@ def test_goals_that_do_not_settle_are_an_error():
     home, away, scored = np.array([0, 1, 2]), np.array([1, 2, 0]), np.array([1.0, 2.0, 5.0])
     with pytest.raises(RuntimeError, match="not settled"):
         models.fitted_goals(home, away, scored, scored[::-1], most_rounds=1)
+
+
+def test_goal_means_that_vanish_only_in_the_limit():
+    # Team 1 scores against team 0 all that team 0 concedes, so team 2 should never score against it.
+    home, away = np.array([0, 2, 2, 3]), np.array([1, 0, 3, 2])
+    means = models.fitted_goals(home, away, np.array([1.0, 0.0, 2.0, 1.0]), np.array([2.0, 1.0, 1.0, 1.0]))
+    assert means[0] == pytest.approx([1, 0, 1.8, 1.2], abs=1e-4)
+    assert means[1] == pytest.approx([2, 1, 0.8, 1.2], abs=1e-4)
