@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
+from collections import defaultdict
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,11 @@ NEVER = 1 << 60
 #: regex engines disagree on rare and recent characters.
 USUAL = regex.compile("[\x00-\u012f\u0131-\u024f\u03b1-\u03ce\u0410-\u044f\u2013-\u2026\u3041-\u3096\u4e00-\u9fa5]*")
 #: Words whose tokens a worker remembers between batches.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
+#: Letters at a token's end by which the sizes of possible tokens are looked up.
+TAIL = 3
+#: Prefixes of long words are worked out in steps of so many letters, which bounds the recursion.
+STRIDE = 200
 
 
 def byte_letters() -> dict[int, str]:
@@ -47,15 +53,15 @@ class Encoder:
         self.end = model["model"]["end_of_word_suffix"] or ""
         self.vocab: dict[str, int] = model["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
-        self.normalizer = Tokenizer.from_str(definition).normalizer
         pattern = model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(pattern).findall
-        splitter = model | {"pre_tokenizer": model["pre_tokenizer"]["pretokenizers"][0]}
-        self.splitter = Tokenizer.from_str(json.dumps(splitter)).pre_tokenizer
+        splitter = model | {"pre_tokenizer": model["pre_tokenizer"]["pretokenizers"][0], "added_tokens": [],
+                            "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        splitter = Tokenizer.from_str(json.dumps(splitter))
+        self.normalizer, self.splitter = splitter.normalizer, splitter.pre_tokenizer
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.letters = byte_letters()
+        self.letters = str.maketrans({chr(b): letter for b, letter in byte_letters().items()})
         self.names = {i: t for t, i in [*self.vocab.items(), *self.special.items()]}
-        self.longest = max(map(len, self.vocab))
         self.ranks: dict[tuple[int, int], int] = {}
         self.left: dict[int, list[tuple[int, int]]] = {}
         self.right: dict[int, list[tuple[int, int]]] = {}
@@ -65,9 +71,26 @@ class Encoder:
             self.ranks[pair] = rank
             parts.setdefault(self.vocab[a + b], (*pair, rank))
         self.parts = parts
-        self.stable = {t: self._stable(t) for t in self.vocab.values()}
+        self.stable = {name: t for name, t in self.vocab.items() if self._stable(t)}
+        sizes: dict[str, set[int]] = {}
+        for name in self.stable:
+            text = name.removesuffix(self.end)
+            if len(text) >= TAIL:
+                sizes.setdefault(text[-TAIL:] + name[len(text):], set()).add(len(text))
+        self.short = tuple(range(TAIL - 1, 0, -1))
+        self.sizes = {tail: (*sorted(found, reverse=True), *self.short) for tail, found in sizes.items()}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew with the special tokens as the only known words."""
         self.fits_seen: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        #: Each word's number; a new word gets the next one.
+        self.known: dict[str, int] = defaultdict(count().__next__)
+        #: The tokens of all words by number, and where each word's tokens end.
+        self.tokens, self.ends = array("i"), array("i", [0])
+        for text, token in self.special.items():
+            self.tokens.append(token)
+            self.ends.append(self.known[text] + 1)
 
     def edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stand at one edge of `token` while it is merged, and the rank that ends each."""
@@ -108,36 +131,57 @@ class Encoder:
             self.fits_seen[key] = not self._border_merge(a, b, NEVER)
         return self.fits_seen[key]
 
-    def last_token(self, text: str, suffix: str, states: list[tuple[int, int]]) -> tuple[int, int]:
-        """The last token of text + suffix, and how many characters it takes.
+    def last_token(self, text: str, n: int, suffix: str, states: list[tuple[int, int] | None]) -> tuple[int, int]:
+        """The last token of the first n characters + suffix, and how many characters it takes.
 
-        states[i] is the same for the first i characters.  One and only one
-        token fits what stands before it.
+        states[i] is the same for the first i characters without a suffix, once it was
+        needed.  One and only one token fits what stands before it.
         """
-        get, n = self.vocab.get, len(text)
-        for size in range(min(n, self.longest), 0, -1):
-            token = get(text[n - size:] + suffix)
-            if token is not None and self.stable[token] and (size == n or self.fits(states[n - size][0], token)):
-                return token, size
+        get, seen = self.stable.get, self.fits_seen
+        for size in self.sizes.get(text[max(0, n - TAIL):n] + suffix, self.short):
+            if size > n:
+                continue
+            token = get(text[n - size:n] + suffix)
+            if token is None:
+                continue
+            if size < n:
+                state = states[n - size]
+                if state is None:
+                    state = states[n - size] = self.last_token(text, n - size, "", states)
+                fits = seen.get((state[0], token))
+                if not (self.fits(state[0], token) if fits is None else fits):
+                    continue
+            return token, size
         raise ValueError(f"the vocabulary cannot encode {text!r}")
 
-    def learn(self, words: set[str]) -> None:
-        """Encode new words: sorted, they visit their trie depth first."""
-        states: list[tuple[int, int]] = [(-1, 0)]
+    def learn(self, words: list[str]) -> None:
+        """Encode new words, numbered in this order: sorted, they visit their trie depth first."""
+        texts = [w.encode().decode("latin-1").translate(self.letters) for w in words]
+        found: list[list[int]] = [[]] * len(words)
+        states: list[tuple[int, int] | None] = []
         before = ""
-        for text, word in sorted(("".join(map(self.letters.__getitem__, w.encode())), w) for w in words):
-            shared = len(os.path.commonprefix((before, text)))
+        for number in sorted(range(len(words)), key=texts.__getitem__):
+            text, shared = texts[number], 0
+            for a, b in zip(before, text, strict=False):
+                if a != b:
+                    break
+                shared += 1
             del states[shared + 1:]
-            for i in range(len(states), len(text)):
-                states.append(self.last_token(text[:i], "", states))
-            token, size = self.last_token(text, self.end, states)
+            states.extend([None] * (len(text) - len(states)))
+            for i in range(STRIDE, len(text), STRIDE):
+                states[i] = states[i] or self.last_token(text, i, "", states)
+            token, size = self.last_token(text, len(text), self.end, states)
             tokens, at = [token], len(text) - size
             while at:
                 token, size = states[at]
                 tokens.append(token)
                 at -= size
-            self.known[word] = tuple(reversed(tokens))
-            before = text[:len(states) - 1]
+            tokens.reverse()
+            found[number] = tokens
+            before = text
+        for tokens in found:
+            self.tokens.extend(tokens)
+            self.ends.append(len(self.tokens))
 
     def plain_words(self, text: str) -> list[str]:
         """Words of a text without special tokens, in lower case."""
@@ -154,16 +198,20 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Token ids of each text; null counts as empty."""
-        if len(self.known) > REMEMBERED or not self.known:
-            self.known = {t: (i,) for t, i in self.special.items()}
-        split = [self.split(text) if text else [] for text in texts.to_pylist()]
-        new = set().union(*split) - self.known.keys()
-        self.learn(new)
-        get = self.known.__getitem__
-        encoded = [list(chain.from_iterable(map(get, words))) for words in split]
-        offsets = np.concatenate([[0], np.cumsum([len(x) for x in encoded])]).astype(np.int32)
-        ids = np.fromiter(chain.from_iterable(encoded), np.int32, int(offsets[-1]))
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
+        # The numbers differ only after an error while words were learned.
+        if len(self.known) > REMEMBERED or len(self.known) != len(self.ends) - 1:
+            self.forget()
+        before, words, bounds = len(self.known), array("i"), [0]
+        for text in texts.to_pylist():
+            if text:
+                words.extend(map(self.known.__getitem__, self.split(text)))
+            bounds.append(len(words))
+        self.learn(list(islice(self.known, before, None)))
+        words, ends = np.array(words), np.array(self.ends)
+        sizes = np.diff(ends)[words]
+        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        places = np.repeat(ends[words] - offsets[:-1], sizes) + np.arange(offsets[-1], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets[bounds]), pa.array(np.array(self.tokens)[places]))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The tokens' strings joined by spaces, as a tokenizer without decoder gives them."""

@@ -76,11 +76,24 @@ def test_encoding_of_hard_words():
     with open(bpe.default_tokenizer(), encoding="utf-8") as file:
         definition = file.read()
     tokenizer = Tokenizer.from_str(definition)
-    texts = ["a" * n for n in range(1, 40)] + ["abab" * 9, "<|endoftext|>x<|startoftext|>", "ΑΣ ΣΑΣ İI ǅ", "don't WE'LL 12a3", "ẹ́ \u0085x"]
+    texts = ["a" * n for n in range(1, 40)] + ["abab" * 9, "th" * 2000 + "e", "<|endoftext|>x<|startoftext|>", "ΑΣ ΣΑΣ İI ǅ", "don't WE'LL 12a3", "ẹ́ \u0085x"]
     assert bpe.Encoder(definition).encode(pa.array(texts)).to_pylist() == [
         tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_an_encoder_forgets_words_when_it_knows_many():
+    with open(bpe.default_tokenizer(), encoding="utf-8") as file:
+        encoder = bpe.Encoder(file.read())
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(x) for x in itertools.islice(itertools.product(letters, repeat=4), 350_000)]
+    first = pa.array([" ".join(words[:100])])
+    before = encoder.encode(first)
+    for i in range(0, len(words), 50_000):
+        encoder.encode(pa.array([" ".join(words[i:i + 50_000])]))
+    assert encoder.encode(first).equals(before)
+    assert len(encoder.known) < len(words)
+
+
 def test_language_of_held_out_texts(spark):
     # Made-up vocabularies stand for two languages.
     first, second = [f"ka{x}lo" for x in "bcdfgh"], [f"{x}ertsch" for x in "bcdfgh"]
