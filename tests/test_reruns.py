@@ -51,7 +51,7 @@ def test_streams_read_tables_stored_as_folders(spark, small_dir, scratch):
         read_table(spark, small_dir, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
     lake = Lake(spark, f"{scratch}/lake")
     stream_jobs.stream_silver(stream_jobs.read_stream(spark, scratch, "odds_rows"), lake, "odds", read_table(spark, scratch, "team_aliases"), f"{scratch}/progress")
-    streamed, batch = stream_jobs.read_stream_silver(lake, "odds"), silver.build_silver(spark, small_dir, "odds").select(*stream_jobs.SILVER["odds"].fieldNames())
+    streamed, batch = lake.read_silver("odds"), silver.build_silver(spark, small_dir, "odds").select(*stream_jobs.SILVER["odds"].fieldNames())
     assert streamed.count() == batch.count() > 0
     assert streamed.exceptAll(batch).isEmpty()
 
