@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections import defaultdict
 from functools import lru_cache
@@ -30,6 +31,9 @@ NEVER = 1 << 60
 #: with others are normalised and split by the tokenizers library itself, since
 #: regex engines disagree on rare and recent characters.
 USUAL = regex.compile("[\x00-\u012f\u0131-\u024f\u03b1-\u03ce\u0410-\u044f\u2013-\u2026\u3041-\u3096\u4e00-\u9fa5]*")
+_COMPOSED = "".join(USUAL.findall("".join(map(chr, range(0xD800)))))
+#: All that usual texts can hold in lower case.
+USUAL_CHARACTERS = "".join(sorted({*_COMPOSED, *_COMPOSED.lower()}))
 #: Words whose tokens a worker remembers between batches.
 REMEMBERED = 300_000
 #: Letters at a token's end by which the sizes of possible tokens are looked up.
@@ -45,6 +49,19 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
+def usual_pattern(pattern: str) -> str:
+    """The same pattern for Python's own engine, twice as fast, on usual characters only.
+
+    Named classes, which that engine lacks or reads otherwise, are written out as ranges.
+    """
+    named = r"\\(?:[sSdDwW]|[pP]\{\w+\})"
+
+    def ranges(name: regex.Match) -> str:
+        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in regex.findall(f"{name[0]}+", USUAL_CHARACTERS))
+
+    return regex.sub(rf"\[[^\]]*\]|{named}", lambda part: regex.sub(named, ranges, part[0]) if part[0][0] == "[" else f"[{ranges(part)}]", pattern)
+
+
 class Encoder:
     """Encodes words with the vocabulary and merges of a tokenizer file."""
 
@@ -54,7 +71,7 @@ class Encoder:
         self.vocab: dict[str, int] = model["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         pattern = model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.pieces = regex.compile(pattern).findall
+        self.pieces = re.compile(usual_pattern(pattern)).findall
         splitter = model | {"pre_tokenizer": model["pre_tokenizer"]["pretokenizers"][0], "added_tokens": [],
                             "model": {"type": "BPE", "vocab": {}, "merges": []}}
         splitter = Tokenizer.from_str(json.dumps(splitter))

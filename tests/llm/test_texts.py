@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -81,6 +82,13 @@ def test_encoding_of_hard_words():
         tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_usual_texts_are_split_alike_by_both_engines():
+    characters = bpe.USUAL_CHARACTERS
+    text = characters + " ".join(characters) + "".join(f"{c}a{c}1{c}'s{c}.{c} " for c in characters)
+    for pattern in (r"'s|'t|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+", r"\p{L}+|\s+|\d|[^\s\w]"):
+        assert re.findall(bpe.usual_pattern(pattern), text) == regex.findall(pattern, text)
+
+
 def test_an_encoder_forgets_words_when_it_knows_many():
     with open(bpe.default_tokenizer(), encoding="utf-8") as file:
         encoder = bpe.Encoder(file.read())
