@@ -9,7 +9,8 @@
 4. Links grow to components by alternating large-star and small-star steps.
 5. Buckets that still hold several components are searched in blocks: signatures first, then
    the sets of what is left.  Each class gives its best link to another component at most, so a large
-   group never gives all its pairs.  This goes on until no component has a link to another.
+   group never gives all its pairs.  A class without such a link is done with the bucket; the others
+   search it again once components have grown, until no component has a link to another.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ LEAST_AGREEING = int(BANDS * ROWS * (0.85 - 6 * (0.85 * 0.15 / (BANDS * ROWS)) *
 CHUNK = 256
 BLOCK = 1000
 BOX = 64
+#: Words of 64 bits in the mask that holds back rows which need no comparison.
+MASK = 1 << 17
 
 _RANDOM = np.random.default_rng(20)
 FACTORS = _RANDOM.integers(0, 1 << 32, (BANDS * ROWS, 1), np.uint32) | np.uint32(1)
@@ -152,7 +155,7 @@ def shortened_bands(bands: np.ndarray) -> np.ndarray:
 def best_links(table: pa.Table) -> pa.Table:
     """For each probing class, the most similar indexed class of another component, if it is similar enough.
 
-    A pair counts only in the first band that it shares, so that it is compared once.
+    A pair counts only in the first band that it shares, so that it is compared in one bucket.
     """
     probe = np.array(table["probe"].to_pylist(), bool)
     ids, component, sizes = (table[c].to_numpy() for c in ("id", "component", "n"))
@@ -188,31 +191,53 @@ def best_links(table: pa.Table) -> pa.Table:
                 share = np.where(good, shared / (sizes[row] + sizes[others] - shared), 0)
                 found.append((ids[row], ids[others[share.argmax()]]))
     pairs = np.array(found, np.int64).reshape(-1, 2)
-    return pa.table({"a": pairs.min(1), "b": pairs.max(1)})
+    return pa.table({"bucket": np.full(len(pairs), table["bucket"][0].as_py(), np.int64), "id": pairs[:, 0], "partner": pairs[:, 1]})
 
 
-def open_links(members: DataFrame, known: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) between components that share a bucket, the best one for each class outside the bucket's largest component.
+def in_components(members: DataFrame, known: DataFrame) -> DataFrame:
+    """The members of each bucket with their component."""
+    return members.join(known.withColumnRenamed("node", "id"), "id", "left").select(
+        "band", "bucket", "id", F.coalesce("component", "id").alias("component"))
+
+
+def outside_largest(named: DataFrame) -> DataFrame:
+    """Mark as `probe` the classes outside their bucket's largest component: every link between components has one at an end."""
+    largest = named.groupBy("bucket", "component").count().groupBy("bucket").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"))
+    return named.join(largest, "bucket").select(*named.columns, (F.col("component") != F.col("largest")).alias("probe"))
+
+
+def open_links(marked: DataFrame, sets: DataFrame) -> DataFrame:
+    """(bucket, id, partner): the best link of each marked class to another component in its bucket.
 
-    Those classes probe all members.  Both sides are dealt into blocks, so no task holds a whole large bucket.
+    Marked classes probe all members.  Both sides are dealt into blocks, so no task holds a whole
+    large bucket; a class may have one link from each block.
     """
-    named = members.join(known.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "bucket", "id", F.coalesce("component", "id").alias("component"))
-    sizes = named.groupBy("bucket", "component").count().groupBy("bucket").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("total"),
-        F.max("count").alias("top")).filter("total > top")
+    sizes = marked.groupBy("bucket").agg(F.count_if("probe").alias("probes"), F.count(F.lit(1)).alias("total")).filter("probes > 0")
     short = sets.select("id", "n", "signature", "bands", F.arrow_udf(shortened, "binary")("shingles").alias("shingles"))
-    rows = named.join(sizes, "bucket").join(short, "id")
-    n_probe, n_index = (F.ceil(c / BLOCK).cast("int") for c in (F.col("total") - F.col("top"), F.col("total")))
+    rows = marked.join(sizes, "bucket").join(short, "id")
+    n_probe, n_index = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("probes", "total"))
     own = F.xxhash64("id")
     columns = ["band", "bucket", "id", "component", "n", "signature", "bands", "shingles"]
-    probes = rows.filter("component <> largest").select(
+    probes = rows.filter("probe").select(
         F.pmod(own, n_probe).cast("int").alias("probe_block"), F.explode(F.sequence(F.lit(0), n_index - 1)).alias("index_block"),
         F.lit(True).alias("probe"), *columns)
     indexed = rows.select(
         F.explode(F.sequence(F.lit(0), n_probe - 1)).alias("probe_block"), F.pmod(own, n_index).cast("int").alias("index_block"),
         F.lit(False).alias("probe"), *columns)
-    return probes.union(indexed).groupBy("bucket", "probe_block", "index_block").applyInArrow(best_links, "a bigint, b bigint").distinct()
+    return probes.union(indexed).groupBy("bucket", "probe_block", "index_block").applyInArrow(
+        best_links, "bucket bigint, id bigint, partner bigint")
+
+
+def possible(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of `table` whose `row` may be in `wanted`: all that are, and few others while `wanted` has few million rows.
+
+    The mask of bits is small however large the tables are, so rows are dropped where they are read.
+    """
+    word, bit = F.pmod("row", F.lit(MASK)).alias("word"), F.expr("shiftleft(1L, cast(pmod(shiftright(row, 32), 64) as int))").alias("bit")
+    mask = wanted.select(word, bit).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return table.withColumns({"word": word, "bit": bit}).join(F.broadcast(mask), "word").filter(
+        F.col("bits").bitwiseAND(F.col("bit")) != 0).select(*table.columns)
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -235,16 +260,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     distinct = shared.groupBy("size", "first", "content").agg(F.min(F.struct("band", "bucket")).alias("b")).select("b.bucket", "first")
     members = materialize(hashes.join(distinct, "bucket").select("band", "bucket", "id", "first"), "buckets")
 
-    compared = members.select("id").distinct().join(classes.select("id", "row"), "id")
+    compared = materialize(members.select("id").distinct().join(classes.select("id", "row"), "id"), "compared")
     signed = rows.select("row", "n", "signature", "bands").join(compared, "row").dropDuplicates(["id"])
-    texts = docs.select(F.xxhash64(key_column, text_column).alias("row"), text_column.alias("text")).dropDuplicates(["row"])
+    texts = docs.select(F.xxhash64(key_column, text_column).alias("row"), text_column.alias("text"))
+    texts = possible(texts, compared).dropDuplicates(["row"])
     sets = materialize(texts.join(signed, "row").select(
         "id", "n", "signature", "bands", F.arrow_udf(packed_sets, "binary")("text").alias("shingles")), "sets")
 
     stars = members.filter("id <> first").select(F.least("id", "first").alias("a"), F.greatest("id", "first").alias("b")).distinct()
     known = star_components(linked(stars, sets))
-    while not (more := materialize(linked(open_links(members, known, sets), sets), "links")).isEmpty():
+    marked = outside_largest(in_components(members, known))
+    while True:
+        best = materialize(open_links(marked, sets), "best")
+        pairs = best.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct()
+        more = materialize(linked(pairs, sets), "links")
+        if more.isEmpty():
+            break
         known = star_components(more.union(known.toDF("a", "b")))
+        again = best.select("bucket", "id", F.lit(True).alias("again")).distinct()
+        marked = in_components(members, known).join(again, ["bucket", "id"], "left").select(
+            "band", "bucket", "id", "component", F.col("again").isNotNull().alias("probe"))
 
     named = rows.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "key", "n", F.coalesce("component", "set_id").alias("group"))

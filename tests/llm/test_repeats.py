@@ -1,8 +1,12 @@
 """Near duplicates by MinHash, periodic runs and the prefix trie, against brute force."""
 
 import hashlib
+import json
+import os
 import random
 import re
+import uuid
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -44,6 +48,29 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs):
     assert minhash.near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_classes_without_links_search_a_bucket_once(spark, scratch, monkeypatch):
+    best_links = minhash.best_links
+
+    def logged(table):
+        found = best_links(table)
+        linked = {x for name in found.column_names for x in found[name].to_pylist()}
+        searched = {i for i, probe in zip(table["id"].to_pylist(), table["probe"].to_pylist()) if probe}
+        with open(f"{scratch}/{uuid.uuid4().hex}", "w") as file:
+            json.dump([table["bucket"][0].as_py(), sorted(searched), sorted(searched & linked)], file)
+        return found
+
+    monkeypatch.setattr(minhash, "best_links", logged)
+    assert minhash.near_duplicates(frame(spark, variants(random.Random(1), 12, 15))).count() == 180
+    searches, links = Counter(), Counter()
+    for name in os.listdir(scratch):
+        with open(f"{scratch}/{name}") as file:
+            bucket, searched, linked = json.load(file)
+        searches.update((bucket, i) for i in searched)
+        links.update((bucket, i) for i in linked)
+    assert links
+    assert all(times <= 1 + links[search] for search, times in searches.items())
+
+
 def test_a_chain_becomes_one_star(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(
         spark.createDataFrame([(901, 900), (5, 5)], "a bigint, b bigint"))
