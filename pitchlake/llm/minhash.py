@@ -1,16 +1,18 @@
 """Near-dedup by MinHash: documents whose sets of three-word shingles have a Jaccard similarity of 0.85 or more.
 
-1. Every text gets BANDS * ROWS minima of universal hashes of its shingles.  Texts with
-   equal sets form one class, and only classes go on.
-2. Classes that agree in all minima of a band share a bucket.  Of all pairs right at the
+1. Every text gets BANDS * ROWS minima of universal hashes of its shingles.  One byte of each
+   makes up its signature.  Texts with equal sets form one class, and only classes go on.
+2. Classes that agree in all bytes of a band share a bucket.  Of all pairs right at the
    limit one in 10^9 shares none.
-3. In each bucket every class is compared with the first one.  Signatures, the low bytes of all
-   minima, rule out pairs that agree too rarely; the others are confirmed on their whole sets.
+3. In each bucket every class is compared with the first one.  Signatures rule out pairs that
+   agree too rarely; the others are confirmed on the whole sets of their texts.
 4. Links grow to components by alternating large-star and small-star steps.
 5. Buckets that still hold several components are searched in blocks: signatures first, then
    the sets of what is left.  Each class gives its best link to another component at most, so a large
    group never gives all its pairs.  A class without such a link is done with the bucket; the others
    search it again once components have grown, until no component has a link to another.
+
+Texts are much larger than signatures, so only those of pairs with like signatures are moved.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from pitchlake.llm.words import rolling, slices, split_words
 from pitchlake.session import materialize
@@ -37,8 +40,11 @@ _RANDOM = np.random.default_rng(20)
 FACTORS = _RANDOM.integers(0, 1 << 32, (BANDS * ROWS, 1), np.uint32) | np.uint32(1)
 TERMS = _RANDOM.integers(0, 1 << 32, (BANDS * ROWS, 1), np.uint32)
 
-SKETCH = pa.struct([("n", pa.int64()), ("set_id", pa.int64()), ("bands", pa.list_(pa.int64())), ("signature", pa.binary())])
-SKETCH_DDL = "struct<n:bigint,set_id:bigint,bands:array<bigint>,signature:binary>"
+SKETCH = pa.struct([("n", pa.int64()), ("set_id", pa.int64()), ("signature", pa.binary())])
+SKETCH_DDL = "struct<n:bigint,set_id:bigint,signature:binary>"
+BUCKETS = ArrayType(LongType(), containsNull=False)
+MEMBER = {"bucket": "bigint", "probe_block": "int", "index_block": "int", "probe": "boolean", "id": "bigint", "component": "bigint",
+          "n": "bigint", "signature": "binary"}
 
 
 def shingle_sets(texts: pa.Array):
@@ -65,27 +71,33 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketch(texts: pa.Array) -> pa.Array:
-    """Size, identity, band hashes and signature of each text's set."""
-    sizes, names, least = [], [], []
+    """Size, identity and signature of each text's set."""
+    sizes, names, signatures = [], [], []
     for shingles in shingle_sets(texts):
         sizes.append(len(shingles))
         names.append(int(rolling(shingles, np.zeros(1, int), np.full(1, len(shingles))).view(np.int64)[0]) if len(shingles) else None)
-        least.append(minima(shingles))
-    if not sizes:
-        return pa.array([], SKETCH)
-    least = np.stack(least)
-    values = least.astype(np.uint64).ravel()
-    starts = np.arange(0, len(values), ROWS)
-    # The number of a band is part of its hash, so that bands do not mix.
-    bands = rolling(values + np.tile(np.repeat(np.arange(BANDS, dtype=np.uint64) << np.uint64(32), ROWS), len(sizes)), starts, starts + ROWS)
-    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * BANDS, pa.int32()), pa.array(bands.view(np.int64)))
+        # The highest byte of this product depends on all bits of the minimum.
+        signatures.append((minima(shingles) * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8).tobytes())
     return pa.StructArray.from_arrays(
-        [pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), lists, pa.array([row.tobytes() for row in least.astype(np.uint8)], pa.binary())],
-        fields=list(SKETCH))
+        [pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(signatures, pa.binary())], fields=list(SKETCH))
+
+
+def unpacked(signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Signatures as rows of bytes."""
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
 
 
-def packed_sets(texts: pa.Array) -> pa.Array:
-    return pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())
+def band_keys(signatures: np.ndarray) -> np.ndarray:
+    """The bucket of each band: the band's number, then its bytes."""
+    keys = np.tile(np.arange(BANDS), (len(signatures), 1))
+    for i in range(ROWS):
+        keys = keys << 8 | signatures[:, i::ROWS]
+    return keys
+
+
+def buckets(signatures: pa.Array) -> pa.Array:
+    keys = band_keys(unpacked(signatures))
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32()), pa.array(keys.ravel()))
 
 
 def similar(shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -95,29 +107,26 @@ def similar(shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.nd
 
 def agreeing(a: pa.Array, b: pa.Array) -> pa.Array:
     """Do pairs of signatures agree often enough?"""
-    x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for c in (a, b))
-    return pa.array((x == y).sum(1) >= LEAST_AGREEING)
+    return pa.array((unpacked(a) == unpacked(b)).sum(1) >= LEAST_AGREEING)
 
 
 def confirmed(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Compare pairs of whole sets."""
-    out = []
-    for x, y in zip(a, b, strict=True):
-        x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-        out.append(bool(similar(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y))))
-    return pa.array(out, pa.bool_())
+    """Compare the whole sets of pairs of texts."""
+    return pa.array([bool(similar(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y)))
+                     for x, y in zip(shingle_sets(a), shingle_sets(b), strict=True)], pa.bool_())
 
 
 def sided(table: DataFrame, side: str, column: str) -> DataFrame:
     return table.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}"))
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """Those pairs (a, b) that are similar."""
-    agree = pairs.join(sided(sets, "a", "signature"), "a").join(sided(sets, "b", "signature"), "b").filter(
-        F.arrow_udf(agreeing, "boolean")("signature_a", "signature_b")).select("a", "b")
-    return agree.join(sided(sets, "a", "shingles"), "a").join(sided(sets, "b", "shingles"), "b").filter(
-        F.arrow_udf(confirmed, "boolean")("shingles_a", "shingles_b")).select("a", "b")
+    agree = materialize(pairs.join(sided(classes, "a", "signature"), "a").join(sided(classes, "b", "signature"), "b").filter(
+        F.arrow_udf(agreeing, "boolean")("signature_a", "signature_b")).select("a", "b"), "agreeing")
+    whole = texts_of(texts, agree.select(F.explode(F.array("a", "b")).alias("id")))
+    return agree.join(sided(whole, "a", "text"), "a").join(sided(whole, "b", "text"), "b").filter(
+        F.arrow_udf(confirmed, "boolean")("text_a", "text_b")).select("a", "b")
 
 
 def star_components(links: DataFrame) -> DataFrame:
@@ -143,31 +152,16 @@ def star_components(links: DataFrame) -> DataFrame:
     return edges
 
 
-def shortened(column: pa.Array) -> pa.Array:
-    """Half of each hash of packed sets, enough to bound what two sets share."""
-    return pa.array([(np.frombuffer(x.as_py(), np.uint64) >> np.uint64(32)).astype(np.uint32).tobytes() for x in column], pa.binary())
-
-
-def shortened_bands(bands: np.ndarray) -> np.ndarray:
-    return (bands.view(np.uint64) >> np.uint64(32)).astype(np.uint32)
-
-
-def best_links(table: pa.Table) -> pa.Table:
-    """For each probing class, the most similar indexed class of another component, if it is similar enough.
+def candidates(table: pa.Table):
+    """For each probing class, its place and those of the indexed classes of other components that may be similar.
 
     A pair counts only in the first band that it shares, so that it is compared in one bucket.
     """
     probe = np.array(table["probe"].to_pylist(), bool)
-    ids, component, sizes = (table[c].to_numpy() for c in ("id", "component", "n"))
-    band = table["band"][0].as_py()
-    bands = shortened_bands(table["bands"].combine_chunks().flatten().to_numpy()).reshape(-1, BANDS)[:, :band]
-    signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
-    shingles = [np.frombuffer(x, np.uint32) for x in table["shingles"].to_pylist()]
-    lengths = np.array([len(x) for x in shingles])
-    starts = np.cumsum(lengths) - lengths
-    names, codes = np.unique(np.concatenate(shingles), return_inverse=True)
+    component, sizes = (table[c].to_numpy() for c in ("component", "n"))
+    signatures = unpacked(table["signature"])
+    earlier = band_keys(signatures)[:, :table["bucket"][0].as_py() >> 8 * ROWS]
     p, q = np.flatnonzero(probe), np.flatnonzero(~probe)
-    found = []
     for a in range(0, len(p), BOX):
         rows = p[a:a + BOX]
         near = np.zeros((len(rows), len(q)), bool)
@@ -178,18 +172,36 @@ def best_links(table: pa.Table) -> pa.Table:
         near &= similar(np.minimum(sizes[rows][:, None], sizes[q]), sizes[rows][:, None], sizes[q])
         for row, partners in zip(rows, near, strict=True):
             others = q[partners]
-            others = others[~(bands[others] == bands[row]).any(1)]
-            if not len(others):
-                continue
-            own = np.zeros(len(names), bool)
-            own[codes[starts[row]:starts[row] + lengths[row]]] = True
-            ends = np.cumsum(lengths[others])
-            places = np.arange(ends[-1]) + np.repeat(starts[others] - ends + lengths[others], lengths[others])
-            shared = np.add.reduceat(own[codes[places]], ends - lengths[others], dtype=np.int64)
-            good = similar(shared, sizes[row], sizes[others])
-            if good.any():
-                share = np.where(good, shared / (sizes[row] + sizes[others] - shared), 0)
-                found.append((ids[row], ids[others[share.argmax()]]))
+            others = others[~(earlier[others] == earlier[row]).any(1)]
+            if len(others):
+                yield row, others
+
+
+def promising(table: pa.Table) -> pa.Table:
+    """The rows of a block that are in a candidate pair."""
+    keep = np.zeros(len(table), bool)
+    for row, others in candidates(table):
+        keep[row] = keep[others] = True
+    return table.select(list(MEMBER)).filter(pa.array(keep))
+
+
+def best_links(table: pa.Table) -> pa.Table:
+    """For each probing class, the most similar indexed class of another component, if it is similar enough."""
+    ids, sizes = (table[c].to_numpy() for c in ("id", "n"))
+    shingles = list(shingle_sets(table["text"].combine_chunks()))
+    starts = np.cumsum(sizes) - sizes
+    names, codes = np.unique(np.concatenate(shingles), return_inverse=True)
+    found = []
+    for row, others in candidates(table):
+        own = np.zeros(len(names), bool)
+        own[codes[starts[row]:starts[row] + sizes[row]]] = True
+        ends = np.cumsum(sizes[others])
+        places = np.arange(ends[-1]) + np.repeat(starts[others] - ends + sizes[others], sizes[others])
+        shared = np.add.reduceat(own[codes[places]], ends - sizes[others], dtype=np.int64)
+        good = similar(shared, sizes[row], sizes[others])
+        if good.any():
+            share = np.where(good, shared / (sizes[row] + sizes[others] - shared), 0)
+            found.append((ids[row], ids[others[share.argmax()]]))
     pairs = np.array(found, np.int64).reshape(-1, 2)
     return pa.table({"bucket": np.full(len(pairs), table["bucket"][0].as_py(), np.int64), "id": pairs[:, 0], "partner": pairs[:, 1]})
 
@@ -197,7 +209,7 @@ def best_links(table: pa.Table) -> pa.Table:
 def in_components(members: DataFrame, known: DataFrame) -> DataFrame:
     """The members of each bucket with their component."""
     return members.join(known.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "bucket", "id", F.coalesce("component", "id").alias("component"))
+        "bucket", "id", F.coalesce("component", "id").alias("component"))
 
 
 def outside_largest(named: DataFrame) -> DataFrame:
@@ -207,39 +219,42 @@ def outside_largest(named: DataFrame) -> DataFrame:
     return named.join(largest, "bucket").select(*named.columns, (F.col("component") != F.col("largest")).alias("probe"))
 
 
-def open_links(marked: DataFrame, sets: DataFrame) -> DataFrame:
+def open_links(marked: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """(bucket, id, partner): the best link of each marked class to another component in its bucket.
 
     Marked classes probe all members.  Both sides are dealt into blocks, so no task holds a whole
     large bucket; a class may have one link from each block.
     """
     sizes = marked.groupBy("bucket").agg(F.count_if("probe").alias("probes"), F.count(F.lit(1)).alias("total")).filter("probes > 0")
-    short = sets.select("id", "n", "signature", "bands", F.arrow_udf(shortened, "binary")("shingles").alias("shingles"))
-    rows = marked.join(sizes, "bucket").join(short, "id")
+    rows = marked.join(sizes, "bucket").join(classes.select("id", "n", "signature"), "id")
     n_probe, n_index = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("probes", "total"))
     own = F.xxhash64("id")
-    columns = ["band", "bucket", "id", "component", "n", "signature", "bands", "shingles"]
-    probes = rows.filter("probe").select(
-        F.pmod(own, n_probe).cast("int").alias("probe_block"), F.explode(F.sequence(F.lit(0), n_index - 1)).alias("index_block"),
-        F.lit(True).alias("probe"), *columns)
-    indexed = rows.select(
-        F.explode(F.sequence(F.lit(0), n_probe - 1)).alias("probe_block"), F.pmod(own, n_index).cast("int").alias("index_block"),
-        F.lit(False).alias("probe"), *columns)
-    return probes.union(indexed).groupBy("bucket", "probe_block", "index_block").applyInArrow(
-        best_links, "bucket bigint, id bigint, partner bigint")
+    probes = rows.filter("probe").withColumns({
+        "probe_block": F.pmod(own, n_probe).cast("int"), "index_block": F.explode(F.sequence(F.lit(0), n_index - 1))})
+    indexed = rows.withColumns({
+        "probe_block": F.explode(F.sequence(F.lit(0), n_probe - 1)), "index_block": F.pmod(own, n_index).cast("int"), "probe": F.lit(False)})
+    block = ["bucket", "probe_block", "index_block"]
+    left = materialize(probes.select(*MEMBER).union(indexed.select(*MEMBER)).groupBy(*block).applyInArrow(
+        promising, ", ".join(f"{name} {kind}" for name, kind in MEMBER.items())), "promising")
+    return left.join(texts_of(texts, left), "id").groupBy(*block).applyInArrow(best_links, "bucket bigint, id bigint, partner bigint")
 
 
 def possible(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows of `table` whose `row` may be in `wanted`: all that are, and few others while `wanted` has few million rows.
+    """Rows of `table` whose `id` may be in `wanted`: all that are, and few others while `wanted` has few million rows.
 
     The mask of bits is small however large the tables are, so rows are dropped where they are read.
     """
-    word, bit = F.pmod("row", F.lit(MASK)).alias("word"), F.expr("shiftleft(1L, cast(pmod(shiftright(row, 32), 64) as int))").alias("bit")
+    word, bit = F.pmod("id", F.lit(MASK)).alias("word"), F.expr("shiftleft(1L, cast(pmod(shiftright(id, 32), 64) as int))").alias("bit")
     mask = wanted.select(word, bit).groupBy("word").agg(F.bit_or("bit").alias("bits"))
     return table.withColumns({"word": word, "bit": bit}).join(F.broadcast(mask), "word").filter(
         F.col("bits").bitwiseAND(F.col("bit")) != 0).select(*table.columns)
 
 
+def texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(id, text) for the classes in `wanted`, each once, and few others."""
+    return possible(texts, wanted).dropDuplicates(["id"])
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For each row: key, n_shingles, component_id (the smallest key that links lead to), and kept.
 
@@ -249,40 +264,38 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     alike, and a component whose keys are all null has a null component_id and is kept.
     """
     key_column, text_column = F.col(f"`{key}`"), F.col(f"`{text}`")
-    rows = docs.select(key_column.alias("key"), F.xxhash64(key_column, text_column).alias("row"),
-                       F.arrow_udf(sketch, SKETCH_DDL)(text_column).alias("s"))
+    row = F.xxhash64(key_column, text_column)
+    rows = docs.select(key_column.alias("key"), row.alias("row"), F.arrow_udf(sketch, SKETCH_DDL)(text_column).alias("s"))
     rows = materialize(rows.select("key", "row", "s.*"), "signatures")
-    classes = rows.filter("n > 0").groupBy(F.col("set_id").alias("id")).agg(F.min("row").alias("row"), F.first("bands").alias("bands"))
-    hashes = classes.select("id", F.posexplode("bands").alias("band", "bucket"))
-    shared = hashes.groupBy("band", "bucket").agg(
+    # A class goes by one of its rows, so that its text is found without a further table.
+    classes = materialize(rows.filter("n > 0").groupBy("set_id").agg(
+        F.min("row").alias("id"), F.first("n").alias("n"), F.first("signature").alias("signature")), "classes")
+    texts = docs.select(row.alias("id"), text_column.alias("text"))
+
+    # Dealt by bucket once, both for counting and for looking up the members.
+    hashes = classes.select("id", F.explode(F.arrow_udf(buckets, BUCKETS)("signature")).alias("bucket")).repartition("bucket")
+    shared = hashes.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("size"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("content")).filter("size > 1")
     # Of buckets with the same members the first band's will do.
-    distinct = shared.groupBy("size", "first", "content").agg(F.min(F.struct("band", "bucket")).alias("b")).select("b.bucket", "first")
-    members = materialize(hashes.join(distinct, "bucket").select("band", "bucket", "id", "first"), "buckets")
-
-    compared = materialize(members.select("id").distinct().join(classes.select("id", "row"), "id"), "compared")
-    signed = rows.select("row", "n", "signature", "bands").join(compared, "row").dropDuplicates(["id"])
-    texts = docs.select(F.xxhash64(key_column, text_column).alias("row"), text_column.alias("text"))
-    texts = possible(texts, compared).dropDuplicates(["row"])
-    sets = materialize(texts.join(signed, "row").select(
-        "id", "n", "signature", "bands", F.arrow_udf(packed_sets, "binary")("text").alias("shingles")), "sets")
+    distinct = shared.groupBy("size", "first", "content").agg(F.min("bucket").alias("bucket")).select("bucket", "first")
+    members = materialize(hashes.join(distinct, "bucket").select("bucket", "id", "first"), "buckets")
+    compared = possible(classes, members)
 
     stars = members.filter("id <> first").select(F.least("id", "first").alias("a"), F.greatest("id", "first").alias("b")).distinct()
-    known = star_components(linked(stars, sets))
+    known = star_components(linked(stars, compared, texts))
     marked = outside_largest(in_components(members, known))
     while True:
-        best = materialize(open_links(marked, sets), "best")
-        pairs = best.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct()
-        more = materialize(linked(pairs, sets), "links")
-        if more.isEmpty():
+        best = materialize(open_links(marked, compared, texts), "best")
+        if best.isEmpty():
             break
-        known = star_components(more.union(known.toDF("a", "b")))
+        known = star_components(best.select("id", "partner").union(known).toDF("a", "b"))
         again = best.select("bucket", "id", F.lit(True).alias("again")).distinct()
         marked = in_components(members, known).join(again, ["bucket", "id"], "left").select(
-            "band", "bucket", "id", "component", F.col("again").isNotNull().alias("probe"))
+            "bucket", "id", "component", F.col("again").isNotNull().alias("probe"))
 
-    named = rows.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "key", "n", F.coalesce("component", "set_id").alias("group"))
+    groups = classes.select("set_id", "id").join(known.withColumnRenamed("node", "id"), "id", "left").select(
+        "set_id", F.coalesce("component", "id").alias("group"))
+    named = rows.select("key", "n", "set_id").join(groups, "set_id", "left").select("key", "n", "group")
     smallest = named.filter("group is not null").groupBy("group").agg(F.min("key").alias("smallest"))
     component = F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("key"))
     return named.join(smallest, "group", "left").select(

@@ -71,6 +71,28 @@ def test_classes_without_links_search_a_bucket_once(spark, scratch, monkeypatch)
     assert all(times <= 1 + links[search] for search, times in searches.items())
 
 
+def test_only_texts_with_like_signatures_are_moved(spark, monkeypatch):
+    # Made-up texts: 150 pairs that share a bucket by a common opening but are not similar, and one pair of near copies.
+    rng = random.Random(2)
+    texts = []
+    for family in range(150):
+        opening = " ".join(f"{family}o{i}" for i in range(60))
+        texts += [f"{opening} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(2)]
+    near = " ".join(f"n{i}" for i in range(100))
+    texts += [near, f"{near} end"]
+    moved, texts_of = [], minhash.texts_of
+
+    def logged(table, wanted):
+        found = texts_of(table, wanted)
+        moved.append(found.count())
+        return found
+
+    monkeypatch.setattr(minhash, "texts_of", logged)
+    kept = minhash.near_duplicates(frame(spark, texts)).filter("kept").count()
+    assert kept == 301
+    assert max(moved) <= 4
+
+
 def test_a_chain_becomes_one_star(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(
         spark.createDataFrame([(901, 900), (5, 5)], "a bigint, b bigint"))
